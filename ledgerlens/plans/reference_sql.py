@@ -1,0 +1,509 @@
+"""DuckDB SQL that states what each job returns, for testing the Spark jobs.
+
+Each constant is a standalone query over views named after the tables
+(``sale_records``, ``product_catalog``, ``growth_estimates``). The SQL takes
+the direct route a reviewer can check by eye: window functions without
+partitions, rank-based quintiles, exact decimal threshold tests. The Spark
+jobs compute the same results with distributed plans. ``BY_QUERY`` maps job
+names to their SQL.
+"""
+
+from __future__ import annotations
+
+_ANALYSIS_DATE = "(SELECT max(transaction_date) FROM sale_records)"
+
+# Per-customer recency (whole 24-hour periods), frequency and monetary value.
+_METRICS = f"""
+metrics AS (
+    SELECT customer_id,
+           CAST((epoch_us({_ANALYSIS_DATE}) - epoch_us(max(transaction_date))) // 86400000000 AS BIGINT) AS recency,
+           CAST(count(*) AS BIGINT) AS frequency,
+           CAST(coalesce(sum(total_amount), 0) AS DECIMAL(28,2)) AS monetary
+    FROM sale_records
+    WHERE customer_id IS NOT NULL
+    GROUP BY customer_id
+)"""
+
+
+def _bin(rank: str) -> str:
+    """max(1, ceil(5 (rank - 1) / (n - 1))), 1 when n = 1, in integer arithmetic."""
+    return f"(CASE WHEN n = 1 THEN 1 ELSE greatest(1, (5 * ({rank} - 1) + n - 2) // (n - 1)) END)"
+
+
+_SCORED = f"""
+{_METRICS},
+ranked AS (
+    SELECT *, count(*) OVER () AS n,
+           rank() OVER (ORDER BY recency) AS rr,
+           rank() OVER (ORDER BY frequency) AS rf,
+           rank() OVER (ORDER BY monetary) AS rm
+    FROM metrics
+),
+scores AS (
+    SELECT customer_id, recency, frequency, monetary,
+           CAST(6 - {_bin('rr')} AS INTEGER) AS r_score,
+           CAST({_bin('rf')} AS INTEGER) AS f_score,
+           CAST({_bin('rm')} AS INTEGER) AS m_score
+    FROM ranked
+),
+scored AS (
+    SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score,
+           CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code,
+           CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+                WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Leales'
+                WHEN r_score >= 3 AND f_score >= 1 AND m_score >= 2 THEN 'Potenciales'
+                WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'En riesgo'
+                WHEN r_score <= 1 AND f_score <= 1 AND m_score <= 1 THEN 'Perdidos'
+                ELSE 'Regular' END AS segment
+    FROM scores
+)"""
+
+_SEGMENT_STATS = f"""
+{_SCORED},
+stats AS (
+    SELECT segment,
+           round_even(avg(recency) * 100, 0) / 100 AS recency,
+           round_even(avg(frequency) * 100, 0) / 100 AS frequency,
+           round_even(CAST(avg(monetary) AS DOUBLE) * 100, 0) / 100 AS monetary
+    FROM scored
+    GROUP BY segment
+)"""
+
+ANALYSIS_DATE = "SELECT max(transaction_date) AS analysis_date FROM sale_records"
+
+RFM_METRICS = f"WITH {_METRICS} SELECT * FROM metrics"
+
+RFM_METRICS_AS_OF = """
+SELECT customer_id,
+       CAST((epoch_us(TIMESTAMP '2024-07-01 00:00:00') - epoch_us(max(transaction_date))) // 86400000000 AS BIGINT) AS recency,
+       CAST(count(*) AS BIGINT) AS frequency,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(28,2)) AS monetary
+FROM sale_records
+WHERE customer_id IS NOT NULL AND transaction_date <= TIMESTAMP '2024-07-01 00:00:00'
+GROUP BY customer_id
+"""
+
+
+def _edges(metric: str) -> str:
+    cuts = ", ".join(
+        f"quantile_cont(CAST({metric} AS DOUBLE), {k / 5}) AS edge_{k}" for k in range(6)
+    )
+    return f"SELECT '{metric}' AS metric, {cuts} FROM metrics"
+
+
+QUANTILE_EDGES = f"""
+WITH {_METRICS}
+{_edges('recency')}
+UNION ALL {_edges('frequency')}
+UNION ALL {_edges('monetary')}
+"""
+
+QUANTILE_SCORES = f"WITH {_SCORED} SELECT customer_id, r_score, f_score, m_score FROM scored"
+
+RFM_SEGMENTATION = f"WITH {_SCORED} SELECT * FROM scored"
+
+RFM_CODE_COUNTS = f"""
+WITH {_SCORED}
+SELECT rfm_code, min(segment) AS segment, count(*) AS customers FROM scored GROUP BY rfm_code
+"""
+
+SEGMENT_COUNTS = f"""
+WITH {_SCORED}
+SELECT segment, count(*) AS customers FROM scored GROUP BY segment ORDER BY customers DESC, segment
+"""
+
+SEGMENT_STATS = f"WITH {_SEGMENT_STATS} SELECT * FROM stats"
+
+SEGMENT_REPORT = f"""
+WITH {_SEGMENT_STATS}
+SELECT segment,
+       round_even(recency * 10, 0) / 10 AS recency,
+       round_even(frequency * 10, 0) / 10 AS frequency,
+       round_even(monetary * 100, 0) / 100 AS monetary
+FROM stats
+"""
+
+
+def _normalised(metric: str, invert: bool) -> str:
+    scaled = (
+        f"({metric} - min({metric}) OVER ()) / nullif(max({metric}) OVER () - min({metric}) OVER (), 0)"
+    )
+    value = f"1 - {scaled}" if invert else scaled
+    return f"SELECT segment, '{metric}' AS metric, CAST({value} AS DOUBLE) AS value FROM stats"
+
+
+SEGMENT_PROFILE = f"""
+WITH {_SEGMENT_STATS}
+{_normalised('recency', True)}
+UNION ALL {_normalised('frequency', False)}
+UNION ALL {_normalised('monetary', False)}
+"""
+
+DISTINCT_SEGMENTS = f"""
+WITH {_SCORED}
+SELECT segment, min(customer_id) AS first_customer_id,
+       CAST(row_number() OVER (ORDER BY min(customer_id)) AS INTEGER) AS position
+FROM scored GROUP BY segment
+"""
+
+CUSTOMER_KPIS = f"""
+WITH {_SCORED}
+SELECT count(*) AS customers,
+       CAST(coalesce(sum(monetary), 0) AS DECIMAL(38,2)) AS total_value,
+       CAST(coalesce(sum(monetary), 0) AS DOUBLE) / count(*) AS mean_value
+FROM scored
+"""
+
+SEGMENT_DRILLDOWN = f"WITH {_SCORED} SELECT * FROM scored WHERE segment = 'Champions'"
+
+SEGMENT_REVENUE_SHARE = f"""
+WITH {_SCORED}
+SELECT segment, count(*) AS customers,
+       CAST(sum(monetary) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(monetary) AS DOUBLE) * 100 / CAST(sum(sum(monetary)) OVER () AS DOUBLE) AS revenue_pct
+FROM scored GROUP BY segment
+"""
+
+# Per-product sums over all rows, customerless and repeated ones included.
+_PRODUCTS = f"""
+products AS (
+    SELECT product_id,
+           CAST(coalesce(sum(total_amount), 0) AS DECIMAL(28,2)) AS total_amount,
+           CAST(coalesce(sum(margin), 0) AS DECIMAL(28,2)) AS margin,
+           CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+           CAST(count(*) AS BIGINT) AS num_sales,
+           CAST(coalesce(sum(total_amount) FILTER (
+               WHERE transaction_date > {_ANALYSIS_DATE} - INTERVAL 365 DAY
+                 AND transaction_date <= {_ANALYSIS_DATE}), 0) AS DECIMAL(28,2)) AS current_revenue,
+           CAST(coalesce(sum(total_amount) FILTER (
+               WHERE transaction_date > {_ANALYSIS_DATE} - INTERVAL 730 DAY
+                 AND transaction_date <= {_ANALYSIS_DATE} - INTERVAL 365 DAY), 0) AS DECIMAL(28,2)) AS prior_revenue
+    FROM sale_records
+    GROUP BY product_id
+)"""
+
+# Quantity-weighted average price, rounded to cents half to even, exactly.
+_SUMMARY = f"""
+{_PRODUCTS},
+cents AS (
+    SELECT *, CAST(total_amount * 100 AS HUGEINT) * sign(quantity) AS c, abs(quantity) AS q FROM products
+),
+split AS (
+    SELECT *, ((c % q) + q) % q AS rem FROM cents WHERE q > 0
+),
+rounded AS (
+    SELECT product_id, (c - rem) // q + CASE WHEN 2 * rem > q OR (2 * rem = q AND ((c - rem) // q) % 2 <> 0)
+                                             THEN 1 ELSE 0 END AS price_cents
+    FROM split
+),
+summary AS (
+    SELECT p.product_id, p.quantity, p.total_amount, p.num_sales,
+           CAST(r.price_cents AS DOUBLE) / 100 AS avg_price
+    FROM products p LEFT JOIN rounded r USING (product_id)
+)"""
+
+PRODUCT_METRICS = f"WITH {_PRODUCTS} SELECT product_id, total_amount, margin, quantity FROM products"
+
+PRODUCT_SUMMARY = f"WITH {_SUMMARY} SELECT * FROM summary"
+
+PRODUCT_KPIS = f"""
+WITH {_SUMMARY}
+SELECT count(*) AS products, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS revenue
+FROM summary
+"""
+
+
+def _top(by: str) -> str:
+    return f"""
+WITH {_SUMMARY}
+SELECT CAST(row_number() OVER (ORDER BY {by} DESC, product_id) AS INTEGER) AS rank,
+       product_id, total_amount, quantity
+FROM summary
+QUALIFY rank <= 10
+"""
+
+
+TOP_PRODUCTS_BY_REVENUE = _top("total_amount")
+TOP_PRODUCTS_BY_UNITS = _top("quantity")
+
+SORTED_PRODUCT_PAGE = f"""
+WITH {_SUMMARY}
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, product_id) AS BIGINT) AS position,
+       product_id, quantity, total_amount, num_sales, avg_price
+FROM summary
+QUALIFY position BETWEEN 31 AND 40
+"""
+
+EARLIEST_TRANSACTIONS = """
+SELECT CAST(row_number() OVER (ORDER BY transaction_date, transaction_id, loaded_at) AS INTEGER) AS position,
+       transaction_id, customer_id, transaction_date, product_id, quantity, unit_price, unit_cost,
+       category, total_amount, total_cost, margin
+FROM sale_records
+QUALIFY position <= 5
+"""
+
+UNSOLD_PRODUCTS = """
+SELECT product_id, product_name, category, unit_price, listed_at
+FROM product_catalog c
+WHERE NOT EXISTS (SELECT 1 FROM sale_records s WHERE s.product_id = c.product_id)
+"""
+
+ENRICH_WITH_CATALOG = """
+SELECT s.transaction_id, s.customer_id, s.transaction_date, s.product_id, s.quantity, s.unit_price,
+       s.unit_cost, s.category, s.total_amount, s.total_cost, s.margin,
+       c.unit_price AS list_price, c.unit_cost AS catalog_cost, c.category AS catalog_category
+FROM sale_records s LEFT JOIN product_catalog c ON s.product_id = c.product_id
+"""
+
+# Pareto classes: running revenue including the product, exact thresholds.
+_ABC = f"""
+{_PRODUCTS},
+totals AS (SELECT sum(total_amount) AS t FROM products),
+running AS (
+    SELECT products.*, totals.t,
+           sum(total_amount) OVER (ORDER BY total_amount DESC, product_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM products, totals
+),
+abc AS (
+    SELECT product_id, total_amount, margin, quantity,
+           CASE WHEN t > 0 THEN CAST(total_amount AS DOUBLE) * 100 / CAST(t AS DOUBLE) END AS revenue_pct,
+           CASE WHEN t > 0 THEN CAST(run AS DOUBLE) * 100 / CAST(t AS DOUBLE) END AS cumulative_pct,
+           CASE WHEN t <= 0 THEN 'C'
+                WHEN run * 100 <= t * 80 THEN 'A'
+                WHEN run * 100 <= t * 95 THEN 'B'
+                ELSE 'C' END AS abc_class
+    FROM running
+)"""
+
+ABC_ANALYSIS = f"WITH {_ABC} SELECT * FROM abc"
+
+ABC_REVENUE_MIX = f"""
+WITH {_ABC}
+SELECT abc_class, count(*) AS products,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount,
+       CAST(sum(margin) AS DECIMAL(38,2)) AS margin,
+       CASE WHEN sum(sum(total_amount)) OVER () = 0 THEN NULL
+            ELSE CAST(sum(total_amount) AS DOUBLE) * 100 / CAST(sum(sum(total_amount)) OVER () AS DOUBLE) END
+           AS revenue_pct
+FROM abc GROUP BY abc_class
+"""
+
+ABC_BY_CATEGORY = f"""
+WITH {_PRODUCTS},
+tagged AS (
+    SELECT p.*, upper(trim(c.category)) AS category
+    FROM products p LEFT JOIN product_catalog c ON p.product_id = c.product_id
+),
+running AS (
+    SELECT *,
+           sum(total_amount) OVER (PARTITION BY category) AS t,
+           sum(total_amount) OVER (PARTITION BY category ORDER BY total_amount DESC, product_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM tagged
+)
+SELECT category, product_id, total_amount,
+       CASE WHEN t > 0 THEN CAST(run AS DOUBLE) * 100 / CAST(t AS DOUBLE) END AS cumulative_pct,
+       CASE WHEN t <= 0 THEN 'C' WHEN run * 100 <= t * 80 THEN 'A' WHEN run * 100 <= t * 95 THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM running
+"""
+
+_GROWTH = "CASE WHEN prior_revenue > 0 THEN CAST(current_revenue - prior_revenue AS DOUBLE) * 100 / CAST(prior_revenue AS DOUBLE) END"
+
+PRODUCT_GROWTH = f"""
+WITH {_PRODUCTS}
+SELECT product_id, current_revenue, prior_revenue, {_GROWTH} AS growth_rate FROM products
+"""
+
+
+def _bcg(high_share: str) -> str:
+    return f"""
+{_PRODUCTS},
+share_base AS (SELECT sum(total_amount) AS t, count(*) AS n FROM products),
+bcg AS (
+    SELECT product_id, total_amount, margin, quantity,
+           CASE WHEN t = 0 THEN NULL ELSE CAST(total_amount AS DOUBLE) / CAST(t AS DOUBLE) END AS market_share,
+           {_GROWTH} AS growth_rate,
+           CASE WHEN {high_share} AND prior_revenue > 0
+                     AND (current_revenue - prior_revenue) * 100 >= prior_revenue * 20 THEN 'Estrella'
+                WHEN {high_share} AND prior_revenue > 0
+                     AND (current_revenue - prior_revenue) * 100 < prior_revenue * 10 THEN 'Vaca'
+                WHEN NOT ({high_share}) AND prior_revenue > 0
+                     AND (current_revenue - prior_revenue) * 100 >= prior_revenue * 20 THEN 'Interrogante'
+                ELSE 'Perro' END AS bcg_category
+    FROM products, share_base
+)"""
+
+
+_BCG_FIXED = _bcg("total_amount * 100 >= t * 3")
+BCG_ANALYSIS = f"WITH {_BCG_FIXED} SELECT * FROM bcg"
+BCG_ANALYSIS_MEAN_SHARE = f"WITH {_bcg('total_amount * n >= t')} SELECT * FROM bcg"
+
+BCG_WITH_SUPPLIED_GROWTH = f"""
+WITH {_PRODUCTS},
+totals AS (SELECT sum(total_amount) AS t FROM products),
+rated AS (
+    SELECT p.*, t,
+           CASE WHEN isnan(g.growth_rate) THEN NULL ELSE g.growth_rate END AS growth_rate
+    FROM products p CROSS JOIN totals LEFT JOIN growth_estimates g ON p.product_id = g.product_id
+)
+SELECT product_id, total_amount, margin, quantity,
+       CASE WHEN t = 0 THEN NULL ELSE CAST(total_amount AS DOUBLE) / CAST(t AS DOUBLE) END AS market_share,
+       growth_rate,
+       CASE WHEN total_amount * 100 >= t * 3 AND growth_rate >= 20 THEN 'Estrella'
+            WHEN total_amount * 100 >= t * 3 AND growth_rate < 10 THEN 'Vaca'
+            WHEN total_amount * 100 < t * 3 AND growth_rate >= 20 THEN 'Interrogante'
+            ELSE 'Perro' END AS bcg_category
+FROM rated
+"""
+
+BCG_QUADRANT_SUMMARY = f"""
+WITH {_BCG_FIXED}
+SELECT bcg_category, count(*) AS products,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount,
+       CASE WHEN sum(sum(total_amount)) OVER () = 0 THEN NULL
+            ELSE CAST(sum(total_amount) AS DOUBLE) * 100 / CAST(sum(sum(total_amount)) OVER () AS DOUBLE) END
+           AS revenue_pct
+FROM bcg GROUP BY bcg_category
+"""
+
+_PORTFOLIO = f"""
+{_ABC},
+{_BCG_FIXED.replace(_PRODUCTS + ",", "", 1)},
+portfolio AS (
+    SELECT a.product_id, a.total_amount, a.margin, a.quantity, a.revenue_pct, a.cumulative_pct, a.abc_class,
+           round_even(b.market_share * 10000, 0) / 10000 AS market_share,
+           round_even(b.growth_rate * 10, 0) / 10 AS growth_rate,
+           b.bcg_category
+    FROM abc a JOIN bcg b ON a.product_id = b.product_id
+)"""
+
+PRODUCT_PORTFOLIO = f"WITH {_PORTFOLIO} SELECT * FROM portfolio"
+
+ABC_BCG_MATRIX = f"""
+WITH {_PORTFOLIO}
+SELECT abc_class, bcg_category, count(*) AS products,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount
+FROM portfolio GROUP BY abc_class, bcg_category
+"""
+
+GROWTH_BAND_DISAGREEMENTS = f"""
+WITH {_PRODUCTS},
+banded AS (
+    SELECT p.product_id, {_GROWTH} AS measured_growth,
+           CASE WHEN isnan(g.growth_rate) THEN NULL ELSE g.growth_rate END AS supplied_growth,
+           CASE WHEN prior_revenue <= 0 THEN 'none'
+                WHEN (current_revenue - prior_revenue) * 100 >= prior_revenue * 20 THEN 'high'
+                WHEN (current_revenue - prior_revenue) * 100 >= prior_revenue * 10 THEN 'mid'
+                ELSE 'low' END AS measured_band
+    FROM products p LEFT JOIN growth_estimates g ON p.product_id = g.product_id
+)
+SELECT product_id, measured_growth, supplied_growth, measured_band,
+       CASE WHEN supplied_growth IS NULL THEN 'none' WHEN supplied_growth >= 20 THEN 'high'
+            WHEN supplied_growth >= 10 THEN 'mid' ELSE 'low' END AS supplied_band
+FROM banded
+WHERE measured_band <> supplied_band
+"""
+
+VALIDATE_LINE_TOTALS = """
+SELECT DISTINCT transaction_id, loaded_at, field, recorded, expected FROM (
+    SELECT transaction_id, loaded_at, 'total_amount' AS field, total_amount AS recorded,
+           CAST(quantity * unit_price AS DECIMAL(38,2)) AS expected
+    FROM sale_records
+    WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND total_amount IS NOT NULL
+      AND total_amount <> quantity * unit_price
+    UNION ALL
+    SELECT transaction_id, loaded_at, 'total_cost', total_cost, CAST(quantity * unit_cost AS DECIMAL(38,2))
+    FROM sale_records
+    WHERE quantity IS NOT NULL AND unit_cost IS NOT NULL AND total_cost IS NOT NULL
+      AND total_cost <> quantity * unit_cost
+    UNION ALL
+    SELECT transaction_id, loaded_at, 'margin', margin, CAST(total_amount - total_cost AS DECIMAL(38,2))
+    FROM sale_records
+    WHERE total_amount IS NOT NULL AND total_cost IS NOT NULL AND margin IS NOT NULL
+      AND margin <> total_amount - total_cost
+)
+"""
+
+TRANSACTIONS_QUALITY_PROFILE = """
+SELECT count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM sale_records)) AS distinct_rows,
+       count(DISTINCT transaction_id) AS distinct_transaction_ids,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_customer_rows,
+       count(*) FILTER (WHERE quantity IS NULL) AS null_quantity_rows,
+       count(*) FILTER (WHERE unit_cost IS NULL) AS null_cost_rows,
+       count(*) FILTER (WHERE loaded_at > transaction_date + INTERVAL 24 HOUR) AS late_rows,
+       count(*) FILTER (WHERE quantity IS NOT NULL AND total_amount <> quantity * unit_price) AS amount_mismatch_rows,
+       min(transaction_date) AS first_sale,
+       max(transaction_date) AS last_sale
+FROM sale_records
+"""
+
+REPEATED_TRANSACTION_ROWS = """
+SELECT transaction_id, count(*) AS copies, count(DISTINCT loaded_at) AS loads,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       count(DISTINCT (customer_id, transaction_date, product_id, quantity, unit_price, unit_cost,
+                       category, total_amount, total_cost, margin)) = 1 AS identical
+FROM sale_records
+GROUP BY transaction_id
+HAVING count(*) >= 2
+"""
+
+DISTINCT_TRANSACTIONS = """
+SELECT * FROM sale_records
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at) = 1
+"""
+
+EXPORT_TRANSACTIONS_CSV = """
+SELECT transaction_id, customer_id, transaction_date, product_id, quantity, unit_price, unit_cost,
+       category, total_amount, total_cost, margin
+FROM sale_records
+"""
+
+BY_QUERY = {
+    "analysis_date": ANALYSIS_DATE,
+    "rfm_metrics": RFM_METRICS,
+    "rfm_metrics_as_of": RFM_METRICS_AS_OF,
+    "quantile_edges": QUANTILE_EDGES,
+    "quantile_scores": QUANTILE_SCORES,
+    "rfm_segmentation": RFM_SEGMENTATION,
+    "rfm_segmentation_keep_ties": RFM_SEGMENTATION,
+    "rfm_code_counts": RFM_CODE_COUNTS,
+    "segment_counts": SEGMENT_COUNTS,
+    "segment_stats": SEGMENT_STATS,
+    "segment_report": SEGMENT_REPORT,
+    "segment_profile": SEGMENT_PROFILE,
+    "distinct_segments": DISTINCT_SEGMENTS,
+    "customer_kpis": CUSTOMER_KPIS,
+    "segment_drilldown": SEGMENT_DRILLDOWN,
+    "segment_revenue_share": SEGMENT_REVENUE_SHARE,
+    "scores_csv_round_trip": RFM_SEGMENTATION,
+    "product_metrics": PRODUCT_METRICS,
+    "product_summary": PRODUCT_SUMMARY,
+    "product_kpis": PRODUCT_KPIS,
+    "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE,
+    "top_products_by_units": TOP_PRODUCTS_BY_UNITS,
+    "sorted_product_page": SORTED_PRODUCT_PAGE,
+    "earliest_transactions": EARLIEST_TRANSACTIONS,
+    "unsold_products": UNSOLD_PRODUCTS,
+    "enrich_with_catalog": ENRICH_WITH_CATALOG,
+    "abc_analysis": ABC_ANALYSIS,
+    "abc_revenue_mix": ABC_REVENUE_MIX,
+    "abc_by_category": ABC_BY_CATEGORY,
+    "product_growth": PRODUCT_GROWTH,
+    "bcg_analysis": BCG_ANALYSIS,
+    "bcg_analysis_mean_share": BCG_ANALYSIS_MEAN_SHARE,
+    "bcg_with_supplied_growth": BCG_WITH_SUPPLIED_GROWTH,
+    "bcg_quadrant_summary": BCG_QUADRANT_SUMMARY,
+    "product_portfolio": PRODUCT_PORTFOLIO,
+    "dashboard_refresh": PRODUCT_PORTFOLIO,
+    "abc_bcg_matrix": ABC_BCG_MATRIX,
+    "growth_band_disagreements": GROWTH_BAND_DISAGREEMENTS,
+    "validate_line_totals": VALIDATE_LINE_TOTALS,
+    "transactions_quality_profile": TRANSACTIONS_QUALITY_PROFILE,
+    "repeated_transaction_rows": REPEATED_TRANSACTION_ROWS,
+    "distinct_transactions": DISTINCT_TRANSACTIONS,
+    "export_transactions_csv": EXPORT_TRANSACTIONS_CSV,
+}
