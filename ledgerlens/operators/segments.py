@@ -113,3 +113,47 @@ def rfm_code_counts(scored: DataFrame) -> DataFrame:
     return scored.groupBy("rfm_code").agg(
         F.min("segment").alias("segment"), F.count(F.lit(1)).alias("customers")
     )
+
+
+def customer_product_sums(tx: DataFrame) -> DataFrame:
+    """Lines and revenue per (customer, product), rows without a customer left out.
+
+    Reducing sales to customer-product pairs before joining segments keeps a
+    customer with a large share of all sales from flooding one join task:
+    the pair table holds at most one row per product for that customer.
+    """
+    return (
+        tx.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_TOTAL).alias("revenue"),
+        )
+    )
+
+
+def segment_top_products(tx: DataFrame, scored: DataFrame, k: int = 10) -> DataFrame:
+    """The k products with the most revenue within each segment; ties to the lower ID."""
+    pairs = customer_product_sums(tx).join(scored.select("customer_id", "segment"), "customer_id")
+    per_segment = pairs.groupBy("segment", "product_id").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue")
+    )
+    order = Window.partitionBy("segment").orderBy(F.desc("revenue"), F.asc("product_id"))
+    ranked = per_segment.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("segment", "rank", "product_id", "revenue")
+
+
+def segment_class_revenue(tx: DataFrame, scored: DataFrame, classes: DataFrame) -> DataFrame:
+    """Lines and revenue per (customer segment, product class).
+
+    ``classes`` maps product_id to abc_class (one row per product).
+    """
+    pairs = (
+        customer_product_sums(tx)
+        .join(scored.select("customer_id", "segment"), "customer_id")
+        .join(classes.select("product_id", "abc_class"), "product_id")
+    )
+    return pairs.groupBy("segment", "abc_class").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+    )

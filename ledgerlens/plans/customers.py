@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import quantiles, rfm, segments
+from ledgerlens.operators import portfolio, products, quantiles, rfm, segments
 from ledgerlens.sources.tables import read_sale_records
 
 # The drill-down shows this segment unless another is chosen.
@@ -95,3 +95,14 @@ def segment_drilldown(spark: SparkSession, data_dir: str, segment: str | None =
 
 def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_revenue_share(scored_customers(spark, data_dir))
+
+
+def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = read_sale_records(spark, data_dir)
+    return segments.segment_top_products(tx, rfm.rfm_segmentation(tx))
+
+
+def segment_abc_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = read_sale_records(spark, data_dir)
+    classes = portfolio.abc_classify(products.product_metrics(tx))
+    return segments.segment_class_revenue(tx, rfm.rfm_segmentation(tx), classes)

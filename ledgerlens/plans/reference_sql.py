@@ -462,6 +462,27 @@ SELECT transaction_id, customer_id, transaction_date, product_id, quantity, unit
 FROM sale_records
 """
 
+SEGMENT_TOP_PRODUCTS = f"""
+WITH {_SCORED}
+SELECT segment, CAST(row_number() OVER (PARTITION BY segment ORDER BY revenue DESC, product_id) AS INTEGER) AS rank,
+       product_id, revenue
+FROM (
+    SELECT c.segment, s.product_id, CAST(coalesce(sum(s.total_amount), 0) AS DECIMAL(28,2)) AS revenue
+    FROM sale_records s JOIN scored c ON s.customer_id = c.customer_id
+    GROUP BY c.segment, s.product_id
+)
+QUALIFY rank <= 10
+"""
+
+SEGMENT_ABC_REVENUE = f"""
+WITH {_SCORED},
+{_ABC}
+SELECT c.segment, a.abc_class, count(*) AS lines,
+       CAST(coalesce(sum(s.total_amount), 0) AS DECIMAL(38,2)) AS revenue
+FROM sale_records s JOIN scored c ON s.customer_id = c.customer_id JOIN abc a ON s.product_id = a.product_id
+GROUP BY c.segment, a.abc_class
+"""
+
 BY_QUERY = {
     "analysis_date": ANALYSIS_DATE,
     "rfm_metrics": RFM_METRICS,
@@ -479,6 +500,8 @@ BY_QUERY = {
     "customer_kpis": CUSTOMER_KPIS,
     "segment_drilldown": SEGMENT_DRILLDOWN,
     "segment_revenue_share": SEGMENT_REVENUE_SHARE,
+    "segment_top_products": SEGMENT_TOP_PRODUCTS,
+    "segment_abc_revenue": SEGMENT_ABC_REVENUE,
     "scores_csv_round_trip": RFM_SEGMENTATION,
     "product_metrics": PRODUCT_METRICS,
     "product_summary": PRODUCT_SUMMARY,
