@@ -491,6 +491,7 @@ BY_QUERY = {
     "quantile_scores": QUANTILE_SCORES,
     "rfm_segmentation": RFM_SEGMENTATION,
     "rfm_segmentation_keep_ties": RFM_SEGMENTATION,
+    "rfm_incremental_refresh": RFM_SEGMENTATION,
     "rfm_code_counts": RFM_CODE_COUNTS,
     "segment_counts": SEGMENT_COUNTS,
     "segment_stats": SEGMENT_STATS,
