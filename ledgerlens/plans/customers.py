@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import portfolio, products, quantiles, rfm, segments
+from ledgerlens.plans.sql_parts import ABC_CTE, METRICS_CTE, SCORED_CTE, SEGMENT_STATS_CTE
 from ledgerlens.sources.tables import read_sale_records
 
 # The drill-down shows this segment unless another is chosen.
@@ -106,3 +107,124 @@ def segment_abc_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = read_sale_records(spark, data_dir)
     classes = portfolio.abc_classify(products.product_metrics(tx))
     return segments.segment_class_revenue(tx, rfm.rfm_segmentation(tx), classes)
+
+
+# DuckDB statements of what the jobs above return, over views named after the
+# tables; tests compare each job with its statement.
+
+ANALYSIS_DATE_SQL = "SELECT max(transaction_date) AS analysis_date FROM sale_records"
+
+RFM_METRICS_SQL = f"WITH {METRICS_CTE} SELECT * FROM metrics"
+
+RFM_METRICS_AS_OF_SQL = """
+SELECT customer_id,
+       CAST((epoch_us(TIMESTAMP '2024-07-01 00:00:00') - epoch_us(max(transaction_date))) // 86400000000 AS BIGINT) AS recency,
+       CAST(count(*) AS BIGINT) AS frequency,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(28,2)) AS monetary
+FROM sale_records
+WHERE customer_id IS NOT NULL AND transaction_date <= TIMESTAMP '2024-07-01 00:00:00'
+GROUP BY customer_id
+"""
+
+
+def _edges(metric: str) -> str:
+    cuts = ", ".join(
+        f"quantile_cont(CAST({metric} AS DOUBLE), {k / 5}) AS edge_{k}" for k in range(6)
+    )
+    return f"SELECT '{metric}' AS metric, {cuts} FROM metrics"
+
+
+QUANTILE_EDGES_SQL = f"""
+WITH {METRICS_CTE}
+{_edges('recency')}
+UNION ALL {_edges('frequency')}
+UNION ALL {_edges('monetary')}
+"""
+
+QUANTILE_SCORES_SQL = f"WITH {SCORED_CTE} SELECT customer_id, r_score, f_score, m_score FROM scored"
+
+RFM_SEGMENTATION_SQL = f"WITH {SCORED_CTE} SELECT * FROM scored"
+
+RFM_CODE_COUNTS_SQL = f"""
+WITH {SCORED_CTE}
+SELECT rfm_code, min(segment) AS segment, count(*) AS customers FROM scored GROUP BY rfm_code
+"""
+
+SEGMENT_COUNTS_SQL = f"""
+WITH {SCORED_CTE}
+SELECT segment, count(*) AS customers FROM scored GROUP BY segment ORDER BY customers DESC, segment
+"""
+
+SEGMENT_STATS_SQL = f"WITH {SEGMENT_STATS_CTE} SELECT * FROM stats"
+
+SEGMENT_REPORT_SQL = f"""
+WITH {SEGMENT_STATS_CTE}
+SELECT segment,
+       round_even(recency * 10, 0) / 10 AS recency,
+       round_even(frequency * 10, 0) / 10 AS frequency,
+       round_even(monetary * 100, 0) / 100 AS monetary
+FROM stats
+"""
+
+
+def _normalised(metric: str, invert: bool) -> str:
+    scaled = (
+        f"({metric} - min({metric}) OVER ()) / nullif(max({metric}) OVER () - min({metric}) OVER (), 0)"
+    )
+    value = f"1 - {scaled}" if invert else scaled
+    return f"SELECT segment, '{metric}' AS metric, CAST({value} AS DOUBLE) AS value FROM stats"
+
+
+SEGMENT_PROFILE_SQL = f"""
+WITH {SEGMENT_STATS_CTE}
+{_normalised('recency', True)}
+UNION ALL {_normalised('frequency', False)}
+UNION ALL {_normalised('monetary', False)}
+"""
+
+DISTINCT_SEGMENTS_SQL = f"""
+WITH {SCORED_CTE}
+SELECT segment, min(customer_id) AS first_customer_id,
+       CAST(row_number() OVER (ORDER BY min(customer_id)) AS INTEGER) AS position
+FROM scored GROUP BY segment
+"""
+
+CUSTOMER_KPIS_SQL = f"""
+WITH {SCORED_CTE}
+SELECT count(*) AS customers,
+       CAST(coalesce(sum(monetary), 0) AS DECIMAL(38,2)) AS total_value,
+       CAST(coalesce(sum(monetary), 0) AS DOUBLE) / count(*) AS mean_value
+FROM scored
+"""
+
+SEGMENT_DRILLDOWN_SQL = f"WITH {SCORED_CTE} SELECT * FROM scored WHERE segment = 'Champions'"
+
+SEGMENT_REVENUE_SHARE_SQL = f"""
+WITH {SCORED_CTE}
+SELECT segment, count(*) AS customers,
+       CAST(sum(monetary) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(monetary) AS DOUBLE) * 100 / CAST(sum(sum(monetary)) OVER () AS DOUBLE) AS revenue_pct
+FROM scored GROUP BY segment
+"""
+
+
+SEGMENT_TOP_PRODUCTS_SQL = f"""
+WITH {SCORED_CTE}
+SELECT segment, CAST(row_number() OVER (PARTITION BY segment ORDER BY revenue DESC, product_id) AS INTEGER) AS rank,
+       product_id, revenue
+FROM (
+    SELECT c.segment, s.product_id, CAST(coalesce(sum(s.total_amount), 0) AS DECIMAL(28,2)) AS revenue
+    FROM sale_records s JOIN scored c ON s.customer_id = c.customer_id
+    GROUP BY c.segment, s.product_id
+)
+QUALIFY rank <= 10
+"""
+
+SEGMENT_ABC_REVENUE_SQL = f"""
+WITH {SCORED_CTE},
+{ABC_CTE}
+SELECT c.segment, a.abc_class, count(*) AS lines,
+       CAST(coalesce(sum(s.total_amount), 0) AS DECIMAL(38,2)) AS revenue
+FROM sale_records s JOIN scored c ON s.customer_id = c.customer_id JOIN abc a ON s.product_id = a.product_id
+GROUP BY c.segment, a.abc_class
+"""

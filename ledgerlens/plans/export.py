@@ -22,3 +22,13 @@ def scores_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "scores_csv")
     csv_files.write_scores_csv(rfm.rfm_segmentation(read_sale_records(spark, data_dir)), path)
     return csv_files.read_scores_csv(spark, path)
+
+
+# DuckDB statements of what the jobs above return, over views named after the
+# tables; tests compare each job with its statement.
+
+EXPORT_TRANSACTIONS_CSV_SQL = """
+SELECT transaction_id, customer_id, transaction_date, product_id, quantity, unit_price, unit_cost,
+       category, total_amount, total_cost, margin
+FROM sale_records
+"""

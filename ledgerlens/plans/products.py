@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import portfolio, products
+from ledgerlens.plans.sql_parts import (
+    ABC_CTE,
+    BCG_CTE,
+    GROWTH_EXPR,
+    PORTFOLIO_CTE,
+    PRODUCTS_CTE,
+    SUMMARY_CTE,
+    bcg_cte,
+)
 from ledgerlens.sources.tables import (
     read_growth_estimates,
     read_product_catalog,
@@ -118,3 +127,178 @@ def abc_bcg_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_band_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = _period_metrics(spark, data_dir).withColumn("growth_rate", portfolio.growth_rate())
     return portfolio.growth_band_disagreements(metrics, read_growth_estimates(spark, data_dir))
+
+
+# DuckDB statements of what the jobs above return, over views named after the
+# tables; tests compare each job with its statement.
+
+PRODUCT_METRICS_SQL = f"WITH {PRODUCTS_CTE} SELECT product_id, total_amount, margin, quantity FROM products"
+
+PRODUCT_SUMMARY_SQL = f"WITH {SUMMARY_CTE} SELECT * FROM summary"
+
+PRODUCT_KPIS_SQL = f"""
+WITH {SUMMARY_CTE}
+SELECT count(*) AS products, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS revenue
+FROM summary
+"""
+
+
+def _top(by: str) -> str:
+    return f"""
+WITH {SUMMARY_CTE}
+SELECT CAST(row_number() OVER (ORDER BY {by} DESC, product_id) AS INTEGER) AS rank,
+       product_id, total_amount, quantity
+FROM summary
+QUALIFY rank <= 10
+"""
+
+
+TOP_PRODUCTS_BY_REVENUE_SQL = _top("total_amount")
+TOP_PRODUCTS_BY_UNITS_SQL = _top("quantity")
+
+SORTED_PRODUCT_PAGE_SQL = f"""
+WITH {SUMMARY_CTE}
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, product_id) AS BIGINT) AS position,
+       product_id, quantity, total_amount, num_sales, avg_price
+FROM summary
+QUALIFY position BETWEEN 31 AND 40
+"""
+
+EARLIEST_TRANSACTIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY transaction_date, transaction_id, loaded_at) AS INTEGER) AS position,
+       transaction_id, customer_id, transaction_date, product_id, quantity, unit_price, unit_cost,
+       category, total_amount, total_cost, margin
+FROM sale_records
+QUALIFY position <= 5
+"""
+
+UNSOLD_PRODUCTS_SQL = """
+SELECT product_id, product_name, category, unit_price, listed_at
+FROM product_catalog c
+WHERE NOT EXISTS (SELECT 1 FROM sale_records s WHERE s.product_id = c.product_id)
+"""
+
+ENRICH_WITH_CATALOG_SQL = """
+SELECT s.transaction_id, s.customer_id, s.transaction_date, s.product_id, s.quantity, s.unit_price,
+       s.unit_cost, s.category, s.total_amount, s.total_cost, s.margin,
+       c.unit_price AS list_price, c.unit_cost AS catalog_cost, c.category AS catalog_category
+FROM sale_records s LEFT JOIN product_catalog c ON s.product_id = c.product_id
+"""
+
+ABC_ANALYSIS_SQL = f"WITH {ABC_CTE} SELECT * FROM abc"
+
+ABC_REVENUE_MIX_SQL = f"""
+WITH {ABC_CTE}
+SELECT abc_class, count(*) AS products,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount,
+       CAST(sum(margin) AS DECIMAL(38,2)) AS margin,
+       CASE WHEN sum(sum(total_amount)) OVER () = 0 THEN NULL
+            ELSE CAST(sum(total_amount) AS DOUBLE) * 100 / CAST(sum(sum(total_amount)) OVER () AS DOUBLE) END
+           AS revenue_pct
+FROM abc GROUP BY abc_class
+"""
+
+ABC_BY_CATEGORY_SQL = f"""
+WITH {PRODUCTS_CTE},
+tagged AS (
+    SELECT p.*, upper(trim(c.category)) AS category
+    FROM products p LEFT JOIN product_catalog c ON p.product_id = c.product_id
+),
+running AS (
+    SELECT *,
+           sum(total_amount) OVER (PARTITION BY category) AS t,
+           sum(total_amount) OVER (PARTITION BY category ORDER BY total_amount DESC, product_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM tagged
+)
+SELECT category, product_id, total_amount,
+       CASE WHEN t > 0 THEN CAST(run AS DOUBLE) * 100 / CAST(t AS DOUBLE) END AS cumulative_pct,
+       CASE WHEN t <= 0 THEN 'C' WHEN run * 100 <= t * 80 THEN 'A' WHEN run * 100 <= t * 95 THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM running
+"""
+
+PRODUCT_GROWTH_SQL = f"""
+WITH {PRODUCTS_CTE}
+SELECT product_id, current_revenue, prior_revenue, {GROWTH_EXPR} AS growth_rate FROM products
+"""
+
+
+def bcg_cte(high_share: str) -> str:
+    return f"""
+{PRODUCTS_CTE},
+share_base AS (SELECT sum(total_amount) AS t, count(*) AS n FROM products),
+bcg AS (
+    SELECT product_id, total_amount, margin, quantity,
+           CASE WHEN t = 0 THEN NULL ELSE CAST(total_amount AS DOUBLE) / CAST(t AS DOUBLE) END AS market_share,
+           {GROWTH_EXPR} AS growth_rate,
+           CASE WHEN {high_share} AND prior_revenue > 0
+                     AND (current_revenue - prior_revenue) * 100 >= prior_revenue * 20 THEN 'Estrella'
+                WHEN {high_share} AND prior_revenue > 0
+                     AND (current_revenue - prior_revenue) * 100 < prior_revenue * 10 THEN 'Vaca'
+                WHEN NOT ({high_share}) AND prior_revenue > 0
+                     AND (current_revenue - prior_revenue) * 100 >= prior_revenue * 20 THEN 'Interrogante'
+                ELSE 'Perro' END AS bcg_category
+    FROM products, share_base
+)"""
+
+
+BCG_CTE = bcg_cte("total_amount * 100 >= t * 3")
+BCG_ANALYSIS_SQL = f"WITH {BCG_CTE} SELECT * FROM bcg"
+BCG_ANALYSIS_MEAN_SHARE_SQL = f"WITH {bcg_cte('total_amount * n >= t')} SELECT * FROM bcg"
+
+BCG_WITH_SUPPLIED_GROWTH_SQL = f"""
+WITH {PRODUCTS_CTE},
+totals AS (SELECT sum(total_amount) AS t FROM products),
+rated AS (
+    SELECT p.*, t,
+           CASE WHEN isnan(g.growth_rate) THEN NULL ELSE g.growth_rate END AS growth_rate
+    FROM products p CROSS JOIN totals LEFT JOIN growth_estimates g ON p.product_id = g.product_id
+)
+SELECT product_id, total_amount, margin, quantity,
+       CASE WHEN t = 0 THEN NULL ELSE CAST(total_amount AS DOUBLE) / CAST(t AS DOUBLE) END AS market_share,
+       growth_rate,
+       CASE WHEN total_amount * 100 >= t * 3 AND growth_rate >= 20 THEN 'Estrella'
+            WHEN total_amount * 100 >= t * 3 AND growth_rate < 10 THEN 'Vaca'
+            WHEN total_amount * 100 < t * 3 AND growth_rate >= 20 THEN 'Interrogante'
+            ELSE 'Perro' END AS bcg_category
+FROM rated
+"""
+
+BCG_QUADRANT_SUMMARY_SQL = f"""
+WITH {BCG_CTE}
+SELECT bcg_category, count(*) AS products,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount,
+       CASE WHEN sum(sum(total_amount)) OVER () = 0 THEN NULL
+            ELSE CAST(sum(total_amount) AS DOUBLE) * 100 / CAST(sum(sum(total_amount)) OVER () AS DOUBLE) END
+           AS revenue_pct
+FROM bcg GROUP BY bcg_category
+"""
+
+PRODUCT_PORTFOLIO_SQL = f"WITH {PORTFOLIO_CTE} SELECT * FROM portfolio"
+
+ABC_BCG_MATRIX_SQL = f"""
+WITH {PORTFOLIO_CTE}
+SELECT abc_class, bcg_category, count(*) AS products,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount
+FROM portfolio GROUP BY abc_class, bcg_category
+"""
+
+GROWTH_BAND_DISAGREEMENTS_SQL = f"""
+WITH {PRODUCTS_CTE},
+banded AS (
+    SELECT p.product_id, {GROWTH_EXPR} AS measured_growth,
+           CASE WHEN isnan(g.growth_rate) THEN NULL ELSE g.growth_rate END AS supplied_growth,
+           CASE WHEN prior_revenue <= 0 THEN 'none'
+                WHEN (current_revenue - prior_revenue) * 100 >= prior_revenue * 20 THEN 'high'
+                WHEN (current_revenue - prior_revenue) * 100 >= prior_revenue * 10 THEN 'mid'
+                ELSE 'low' END AS measured_band
+    FROM products p LEFT JOIN growth_estimates g ON p.product_id = g.product_id
+)
+SELECT product_id, measured_growth, supplied_growth, measured_band,
+       CASE WHEN supplied_growth IS NULL THEN 'none' WHEN supplied_growth >= 20 THEN 'high'
+            WHEN supplied_growth >= 10 THEN 'mid' ELSE 'low' END AS supplied_band
+FROM banded
+WHERE measured_band <> supplied_band
+"""

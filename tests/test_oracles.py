@@ -5,66 +5,68 @@ from __future__ import annotations
 import pytest
 
 from comparison import compare
-from ledgerlens.plans import customers, dashboard, export, history, products, quality, reference_sql
+from ledgerlens.plans import customers, dashboard, export, history, products, quality
 
 JOBS = {
-    "analysis_date": customers.analysis_date,
-    "rfm_metrics": customers.rfm_metrics,
-    "rfm_metrics_as_of": customers.rfm_metrics_as_of,
-    "quantile_edges": customers.quantile_edges,
-    "quantile_scores": customers.quantile_scores,
-    "rfm_segmentation": customers.rfm_segmentation,
-    "rfm_segmentation_keep_ties": customers.rfm_segmentation_keep_ties,
-    "rfm_code_counts": customers.rfm_code_counts,
-    "segment_counts": customers.segment_counts,
-    "segment_stats": customers.segment_stats,
-    "segment_report": customers.segment_report,
-    "segment_profile": customers.segment_profile,
-    "distinct_segments": customers.distinct_segments,
-    "customer_kpis": customers.customer_kpis,
-    "segment_drilldown": customers.segment_drilldown,
-    "segment_revenue_share": customers.segment_revenue_share,
-    "segment_top_products": customers.segment_top_products,
-    "segment_abc_revenue": customers.segment_abc_revenue,
-    "product_metrics": products.product_metrics,
-    "product_summary": products.product_summary,
-    "product_kpis": products.product_kpis,
-    "top_products_by_revenue": products.top_products_by_revenue,
-    "top_products_by_units": products.top_products_by_units,
-    "sorted_product_page": products.sorted_product_page,
-    "earliest_transactions": products.earliest_transactions,
-    "unsold_products": products.unsold_products,
-    "enrich_with_catalog": products.enrich_with_catalog,
-    "abc_analysis": products.abc_analysis,
-    "abc_revenue_mix": products.abc_revenue_mix,
-    "abc_by_category": products.abc_by_category,
-    "product_growth": products.product_growth,
-    "bcg_analysis": products.bcg_analysis,
-    "bcg_analysis_mean_share": products.bcg_analysis_mean_share,
-    "bcg_with_supplied_growth": products.bcg_with_supplied_growth,
-    "bcg_quadrant_summary": products.bcg_quadrant_summary,
-    "product_portfolio": products.product_portfolio,
-    "abc_bcg_matrix": products.abc_bcg_matrix,
-    "growth_band_disagreements": products.growth_band_disagreements,
-    "dashboard_refresh": dashboard.dashboard_refresh,
-    "validate_line_totals": quality.validate_line_totals,
-    "transactions_quality_profile": quality.transactions_quality_profile,
-    "repeated_transaction_rows": quality.repeated_transaction_rows,
-    "distinct_transactions": quality.distinct_transactions,
-    "export_transactions_csv": export.export_transactions_csv,
-    "scores_csv_round_trip": export.scores_csv_round_trip,
+    "analysis_date": (customers.analysis_date, customers.ANALYSIS_DATE_SQL),
+    "rfm_metrics": (customers.rfm_metrics, customers.RFM_METRICS_SQL),
+    "rfm_metrics_as_of": (customers.rfm_metrics_as_of, customers.RFM_METRICS_AS_OF_SQL),
+    "quantile_edges": (customers.quantile_edges, customers.QUANTILE_EDGES_SQL),
+    "quantile_scores": (customers.quantile_scores, customers.QUANTILE_SCORES_SQL),
+    "rfm_segmentation": (customers.rfm_segmentation, customers.RFM_SEGMENTATION_SQL),
+    "rfm_segmentation_keep_ties": (customers.rfm_segmentation_keep_ties, customers.RFM_SEGMENTATION_SQL),
+    "rfm_code_counts": (customers.rfm_code_counts, customers.RFM_CODE_COUNTS_SQL),
+    "segment_counts": (customers.segment_counts, customers.SEGMENT_COUNTS_SQL),
+    "segment_stats": (customers.segment_stats, customers.SEGMENT_STATS_SQL),
+    "segment_report": (customers.segment_report, customers.SEGMENT_REPORT_SQL),
+    "segment_profile": (customers.segment_profile, customers.SEGMENT_PROFILE_SQL),
+    "distinct_segments": (customers.distinct_segments, customers.DISTINCT_SEGMENTS_SQL),
+    "customer_kpis": (customers.customer_kpis, customers.CUSTOMER_KPIS_SQL),
+    "segment_drilldown": (customers.segment_drilldown, customers.SEGMENT_DRILLDOWN_SQL),
+    "segment_revenue_share": (customers.segment_revenue_share, customers.SEGMENT_REVENUE_SHARE_SQL),
+    "segment_top_products": (customers.segment_top_products, customers.SEGMENT_TOP_PRODUCTS_SQL),
+    "segment_abc_revenue": (customers.segment_abc_revenue, customers.SEGMENT_ABC_REVENUE_SQL),
+    "product_metrics": (products.product_metrics, products.PRODUCT_METRICS_SQL),
+    "product_summary": (products.product_summary, products.PRODUCT_SUMMARY_SQL),
+    "product_kpis": (products.product_kpis, products.PRODUCT_KPIS_SQL),
+    "top_products_by_revenue": (products.top_products_by_revenue, products.TOP_PRODUCTS_BY_REVENUE_SQL),
+    "top_products_by_units": (products.top_products_by_units, products.TOP_PRODUCTS_BY_UNITS_SQL),
+    "sorted_product_page": (products.sorted_product_page, products.SORTED_PRODUCT_PAGE_SQL),
+    "earliest_transactions": (products.earliest_transactions, products.EARLIEST_TRANSACTIONS_SQL),
+    "unsold_products": (products.unsold_products, products.UNSOLD_PRODUCTS_SQL),
+    "enrich_with_catalog": (products.enrich_with_catalog, products.ENRICH_WITH_CATALOG_SQL),
+    "abc_analysis": (products.abc_analysis, products.ABC_ANALYSIS_SQL),
+    "abc_revenue_mix": (products.abc_revenue_mix, products.ABC_REVENUE_MIX_SQL),
+    "abc_by_category": (products.abc_by_category, products.ABC_BY_CATEGORY_SQL),
+    "product_growth": (products.product_growth, products.PRODUCT_GROWTH_SQL),
+    "bcg_analysis": (products.bcg_analysis, products.BCG_ANALYSIS_SQL),
+    "bcg_analysis_mean_share": (products.bcg_analysis_mean_share, products.BCG_ANALYSIS_MEAN_SHARE_SQL),
+    "bcg_with_supplied_growth": (products.bcg_with_supplied_growth, products.BCG_WITH_SUPPLIED_GROWTH_SQL),
+    "bcg_quadrant_summary": (products.bcg_quadrant_summary, products.BCG_QUADRANT_SUMMARY_SQL),
+    "product_portfolio": (products.product_portfolio, products.PRODUCT_PORTFOLIO_SQL),
+    "abc_bcg_matrix": (products.abc_bcg_matrix, products.ABC_BCG_MATRIX_SQL),
+    "growth_band_disagreements": (products.growth_band_disagreements, products.GROWTH_BAND_DISAGREEMENTS_SQL),
+    "dashboard_refresh": (dashboard.dashboard_refresh, products.PRODUCT_PORTFOLIO_SQL),
+    "validate_line_totals": (quality.validate_line_totals, quality.VALIDATE_LINE_TOTALS_SQL),
+    "transactions_quality_profile": (quality.transactions_quality_profile, quality.TRANSACTIONS_QUALITY_PROFILE_SQL),
+    "repeated_transaction_rows": (quality.repeated_transaction_rows, quality.REPEATED_TRANSACTION_ROWS_SQL),
+    "distinct_transactions": (quality.distinct_transactions, quality.DISTINCT_TRANSACTIONS_SQL),
+    "export_transactions_csv": (export.export_transactions_csv, export.EXPORT_TRANSACTIONS_CSV_SQL),
+    "scores_csv_round_trip": (export.scores_csv_round_trip, customers.RFM_SEGMENTATION_SQL),
 }
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, sf001, name):
-    problems = compare(JOBS[name](spark, sf001), sf001, reference_sql.BY_QUERY[name])
+    job, sql = JOBS[name]
+    problems = compare(job(spark, sf001), sf001, sql)
     assert not problems, "\n".join(problems)
 
 
 @pytest.mark.parametrize("name", ["rfm_segmentation", "product_portfolio", "transactions_quality_profile", "abc_by_category"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
-    problems = compare(JOBS[name](spark, odd), odd, reference_sql.BY_QUERY[name])
+    job, sql = JOBS[name]
+    problems = compare(job(spark, odd), odd, sql)
     assert not problems, "\n".join(problems)
 
 
