@@ -56,19 +56,29 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     text = _strip_line(F.col("line"))
     parts = F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
+    fields = {
+        name: _clean_field(F.try_element_at(F.col("__parts"), F.lit(i + 1)))
+        for i, name in enumerate(SALES_CSV_COLUMNS)
+    }
+    # The parse goes through a one-element inline, so each line is split
+    # and cleaned once. Without it the optimizer pushes a later filter on
+    # status down through the projections and repeats the regex split in
+    # every check of that filter.
     staged = lines.select(
         "file_name",
         "line_no",
         "line",
         "received_at",
-        text.alias("__text"),
-        parts.alias("__parts"),
+        F.inline(F.array(F.struct(text.alias("__text"), parts.alias("__parts")))),
+    ).select(
+        "file_name",
+        "line_no",
+        "line",
+        "received_at",
+        "__text",
+        "__parts",
+        F.inline(F.array(F.struct(*[expr.alias(f"__f_{name}") for name, expr in fields.items()]))),
     )
-    fields = {
-        name: _clean_field(F.try_element_at(F.col("__parts"), F.lit(i + 1)))
-        for i, name in enumerate(SALES_CSV_COLUMNS)
-    }
-    staged = staged.select("*", *[expr.alias(f"__f_{name}") for name, expr in fields.items()])
 
     def f(name: str) -> Column:
         return F.col(f"__f_{name}")
