@@ -1,16 +1,17 @@
 """Continuous ingestion of delivered sales CSV files with Structured Streaming.
 
 Files land under a folder; each arrives whole. The stream reads each file as
-one text value (``wholetext``), splits it into numbered lines and hands every
-micro-batch to ``FeedBatchProcessor``, which
-
-1. classifies the lines with the batch rules (``sources.feed``),
-2. keeps the first delivery of each transaction ID within the batch and
-   drops IDs already stored by earlier batches,
-3. writes the new sales and the rejected lines as partitions of two tables,
-4. folds the new sales into per-customer, per-product and per-day state and
+one text value (``wholetext``), splits it into numbered lines, classifies
+them with the batch rules (``sources.feed``) and passes the valid ones
+through ``dropDuplicates`` on the transaction ID. Spark's state store thus
+remembers every ID ever ingested, and a batch looks up only its own IDs
+instead of re-reading the stored sales. Each micro-batch then goes to
+``FeedBatchProcessor``, which
+
+1. writes the new sales and the rejected lines as partitions of two tables,
+2. folds the new sales into per-customer, per-product and per-day state and
    rescores all customers,
-5. appends the batch to a commit log.
+3. appends the batch to a commit log.
 
 Every write targets the partition of its own batch ID and overwrites it, and
 a batch already in the commit log is skipped, so a replay after a stop
@@ -98,19 +99,21 @@ QUARANTINE = StructType(
 SCORED = SCORED_CUSTOMERS
 
 
-def landing_lines(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def landing_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A stream of raw lines from files landing under ``landing_dir``.
 
     Columns: file_name (path relative to the landing folder), line_no
     (from 1), line (without its newline) and received_at (the file's arrival
-    time). A final newline does not make an extra empty line.
+    time). A final newline does not make an extra empty line. Files are
+    taken one per micro-batch, oldest first, and each file is read whole by
+    one task, so its lines stay in order up to the deduplication.
     """
     root = landing_dir.rstrip("/")
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFilesPerTrigger", 1)
         .load(root)
         .select(
             "value",
@@ -129,6 +132,31 @@ def landing_lines(spark: SparkSession, landing_dir: str, files_per_trigger: int
     ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "received_at")
 
 
+_SEEN_KIND, _SEEN_KEY = "__seen_valid", "__seen_key"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def first_delivered_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Classified landing lines in which each transaction ID appears once, ever.
+
+    Valid lines are deduplicated on their transaction ID in the streaming
+    state store; the state survives restarts through the checkpoint. The
+    first line that reaches the deduplication wins: files come one per
+    batch in arrival order, and a file's lines reach it in line order, so
+    that is the first delivery. Rejected and skipped lines are keyed by
+    file and line number, so every one of them passes.
+    """
+    classified = feed.classify_lines(landing_lines(spark, landing_dir))
+    valid = F.col("status") == F.lit(feed.VALID)
+    line_key = F.concat_ws(":", F.col("line_no").cast("string"), F.col("file_name"))
+    return (
+        classified.withColumn(_SEEN_KIND, valid)
+        .withColumn(_SEEN_KEY, F.when(valid, F.col("transaction_id")).otherwise(line_key))
+        .dropDuplicates([_SEEN_KIND, _SEEN_KEY])
+        .drop(_SEEN_KIND, _SEEN_KEY)
+    )
+
+
 def _escape(text: str) -> str:
     special = set(r"\.^$|?*+()[]{}")
     return "".join("\\" + ch if ch in special else ch for ch in text)
@@ -241,11 +269,8 @@ class FeedBatchProcessor:
             return
         previous, previous_date = log["previous"], log["previous_date"]
 
-        classified = feed.classify_lines(lines).persist()
-        candidates = feed.first_deliveries(classified)
-        stored = self._table(self.paths.sales, INGESTED).where(F.col(BATCH) < batch_id).select("transaction_id")
-        new_rows = candidates.join(stored.distinct(), "transaction_id", "left_anti")
-        _write_partition(new_rows, self.paths.sales, batch_id)
+        classified = lines.persist()
+        _write_partition(feed.first_deliveries(classified), self.paths.sales, batch_id)
         rejects = feed.rejected_lines(classified)
         _write_partition(rejects, self.paths.quarantine, batch_id)
         rejected = rejects.count()
@@ -353,13 +378,20 @@ def start_feed_stream(
     spark: SparkSession,
     landing_dir: str,
     work_dir: str,
-    files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start (or resume from its checkpoint) the ingestion stream."""
+    """Start (or resume from its checkpoint) the ingestion stream.
+
+    The seen-ID state grows with every sale ever ingested, so a session
+    still on the in-memory default state store is switched to RocksDB,
+    which keeps state on executor disk and in the checkpoint.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if "HDFSBackedStateStoreProvider" in (spark.conf.get(key, None) or "HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
     paths = FeedPaths(work_dir)
     writer = (
-        landing_lines(spark, landing_dir, files_per_trigger)
+        first_delivered_lines(spark, landing_dir)
         .writeStream.foreachBatch(FeedBatchProcessor(spark, paths))
         .option("checkpointLocation", paths.checkpoint)
     )
