@@ -36,7 +36,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     ordinary hash or sort-merge equi-join.
     """
     if not keys:
-        return left.crossJoin(right)
+        raise ValueError("join_on_keys needs at least one key")
     renamed = right.select(
         *[F.col(c).alias(f"__right_{c}") if c in keys else F.col(c) for c in right.columns]
     )
@@ -152,11 +152,14 @@ def minmax_normalize(
     Columns in ``invert`` become 1 minus that. A constant column (max = min)
     gives NULL. With ``by``, minimum and maximum are taken within each group.
     """
-    whole = Window.partitionBy(*by) if by else Window.partitionBy()
     out = df
     for c in cols:
-        lo = F.min(c).over(whole)
-        hi = F.max(c).over(whole)
+        if by:
+            group = Window.partitionBy(*by)
+            lo, hi = F.min(c).over(group), F.max(c).over(group)
+        else:
+            # Scalar subqueries: one pass for the extremes, no single-task window.
+            lo, hi = df.select(F.min(c)).scalar(), df.select(F.max(c)).scalar()
         scaled = safe_ratio(F.col(c) - lo, hi - lo)
         if c in invert:
             scaled = F.lit(1.0) - scaled
