@@ -153,15 +153,23 @@ def minmax_normalize(
     gives NULL. With ``by``, minimum and maximum are taken within each group.
     """
     out = df
+    if not by:
+        # One aggregate pass; its single row is broadcast to every row, so
+        # no window gathers the rows into one task.
+        extremes = df.agg(
+            *[F.min(c).alias(f"{c}__min") for c in cols], *[F.max(c).alias(f"{c}__max") for c in cols]
+        )
+        out = df.crossJoin(F.broadcast(extremes))
     for c in cols:
         if by:
             group = Window.partitionBy(*by)
             lo, hi = F.min(c).over(group), F.max(c).over(group)
         else:
-            # Scalar subqueries: one pass for the extremes, no single-task window.
-            lo, hi = df.select(F.min(c)).scalar(), df.select(F.max(c)).scalar()
+            lo, hi = F.col(f"{c}__min"), F.col(f"{c}__max")
         scaled = safe_ratio(F.col(c) - lo, hi - lo)
         if c in invert:
             scaled = F.lit(1.0) - scaled
         out = out.withColumn(c, scaled)
+    if not by:
+        out = out.drop(*[f"{c}__{end}" for c in cols for end in ("min", "max")])
     return out

@@ -73,9 +73,8 @@ def quality_profile(tx: DataFrame, late_after_hours: int = 24) -> DataFrame:
         F.coalesce(F.sum("loads"), F.lit(0)).cast("bigint").alias("distinct_rows"),
         F.count(F.lit(1)).alias("distinct_transaction_ids"),
     )
-    # Both sides are single aggregate rows; the distinct counts join the
-    # line counts as scalar subqueries.
-    return counts.withColumns({c: distinct.select(c).scalar() for c in distinct.columns}).select(
+    # Two single aggregate rows side by side.
+    return counts.crossJoin(distinct).select(
         "rows",
         "distinct_rows",
         "distinct_transaction_ids",

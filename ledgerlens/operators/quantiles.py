@@ -131,18 +131,6 @@ def approx_quantile_edges(metrics: DataFrame, cols: Sequence[str] = RFM_METRICS,
     return out
 
 
-def _attach(metrics: DataFrame, wide: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the order statistics in ``wide`` to every metrics row.
-
-    ``wide`` has one row per group (groups are snapshots, a few per job), so
-    it is broadcast; without groups its single row becomes scalar
-    subqueries, which Spark evaluates once and merges into one job.
-    """
-    if by:
-        return metrics.join(F.broadcast(wide), list(by))
-    return metrics.withColumns({c: wide.select(c).scalar() for c in wide.columns})
-
-
 def _bin(value: Column, cuts: Sequence[Column]) -> Column:
     """1 + the number of cut points strictly below the value."""
     total = F.lit(1)
@@ -196,7 +184,10 @@ def quantile_scores(
         wide_cols += [F.max(F.when(is_c, F.col(f"o_{k}"))).alias(f"{c}__o{k}") for k in range(1, QUINTILES)]
         wide_cols.append(F.max(F.when(is_c, F.col("repeated_edges"))).alias(f"{c}__repeated"))
     wide = stats.groupBy(*by).agg(*wide_cols)
-    joined = _attach(metrics, wide, by)
+    # One row per group (a single row without groups); groups are snapshots.
+    # Without groups every customer meets that one broadcast row: no pairs
+    # are formed, and the scoring stays in the scan's projection.
+    joined = metrics.join(F.broadcast(wide), list(by)) if by else metrics.crossJoin(F.broadcast(wide))
     scored = _score_columns(joined, "__o", on_duplicate_edges, reverse, cols)
     return scored.drop(*[c for c in wide.columns if c not in by])
 
@@ -212,6 +203,6 @@ def approx_quantile_scores(
     wide = row.select(
         *[F.col(f"{c}__mid")[k - 1].alias(f"{c}__e{k}") for c in cols for k in range(1, QUINTILES)]
     )
-    joined = _attach(metrics, wide, ())
+    joined = metrics.crossJoin(F.broadcast(wide))
     scored = _score_columns(joined, "__e", "keep", reverse, cols)
     return scored.drop(*wide.columns)
