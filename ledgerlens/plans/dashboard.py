@@ -7,6 +7,8 @@ as its own table and returns the product detail table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,13 +65,21 @@ def report_panels(tx: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def refresh_dashboard(spark: SparkSession, tx: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write every panel under ``out_dir``; returns panel name -> table path."""
-    paths = {}
-    for name, frame in report_panels(tx).items():
-        path = f"{out_dir}/{name}"
-        frame.write.mode("errorifexists").parquet(path)
-        paths[name] = path
+def refresh_dashboard(spark: SparkSession, tx: DataFrame, out_dir: str, parallel_writes: int = 4) -> dict[str, str]:
+    """Write every panel under ``out_dir``; returns panel name -> table path.
+
+    Most panels are small aggregates of the same cached inputs, so they are
+    written by several concurrent Spark jobs; a cached input is computed
+    once and read by every job that needs it.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in PANELS}
+    panels = report_panels(tx)
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        futures = [
+            pool.submit(frame.write.mode("errorifexists").parquet, paths[name]) for name, frame in panels.items()
+        ]
+        for future in futures:
+            future.result()
     return paths
 
 
