@@ -40,6 +40,7 @@ from pyspark.sql.types import (
 from ledgerlens.functions import whole_days_between
 from ledgerlens.operators.rfm import SCORED_COLUMNS, score_metrics
 from ledgerlens.schemas import MONEY_SUM, SALE_RECORDS, SCORED_CUSTOMERS
+from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import feed
 
 BATCH = "batch_id"
@@ -82,6 +83,9 @@ DAILY_STATE = StructType(
     ]
 )
 
+# Customers seen per sale day, for exact distinct counts without re-reading sales.
+DAY_CUSTOMERS = StructType([StructField("customer_id", StringType())])
+
 INGESTED = StructType(
     SALE_RECORDS.fields + [StructField("file_name", StringType()), StructField("line_no", LongType())]
 )
@@ -208,6 +212,10 @@ class FeedPaths:
     def daily(self) -> str:
         return f"{self.root}/daily_state"
 
+    @property
+    def day_customers(self) -> str:
+        return f"{self.root}/day_customers"
+
     @property
     def scored(self) -> str:
         return f"{self.root}/scored_customers"
@@ -225,6 +233,10 @@ def _with_batch(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(BATCH, LongType())])
 
 
+def _with_day_batch(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField("sale_date", DateType()), StructField(BATCH, LongType())])
+
+
 class FeedBatchProcessor:
     """The ``foreachBatch`` function of the feed stream; see the module docstring.
 
@@ -236,6 +248,7 @@ class FeedBatchProcessor:
         self.spark = spark
         self.paths = paths
         self.score_customers = score_customers
+        checkpoint_dir(spark)
         _ensure(spark, paths.commits, COMMITS, partition=None)
         for path, schema in (
             (paths.sales, INGESTED),
@@ -246,6 +259,8 @@ class FeedBatchProcessor:
             (paths.scored, SCORED),
         ):
             _ensure(spark, path, schema)
+        day_pairs = StructType(DAY_CUSTOMERS.fields + [StructField("sale_date", DateType())])
+        _ensure(spark, paths.day_customers, day_pairs)
 
     def _table(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(_with_batch(schema)).parquet(path)
@@ -343,24 +358,65 @@ class FeedBatchProcessor:
         _write_partition(merged, self.paths.products, batch_id)
 
     def _fold_days(self, added: DataFrame, batch_id: int, previous: int | None) -> None:
-        """Days touched by the batch are recounted from the stored sales, so
-        late lines correct the totals of the day they belong to and distinct
-        customers stay exact; other days carry over unchanged."""
-        touched = added.select(F.to_date("transaction_date").alias("sale_date")).distinct()
-        stored = (
-            self._table(self.paths.sales, INGESTED)
-            .where(F.col(BATCH) <= batch_id)
-            .withColumn("sale_date", F.to_date("transaction_date"))
-            .join(touched, "sale_date", "left_semi")
+        """Add the batch to the totals of the sale days it touches, late lines
+        included; other days carry over unchanged.
+
+        Lines, units and revenue simply add up. Distinct customers stay exact
+        through a table of (sale day, customer) pairs partitioned by day: the
+        batch reads only the days it touches and counts the pairs not seen
+        before. The pairs are written under (day, batch) partitions, so a
+        replay of the batch rewrites the same files.
+        """
+        sale_date = F.to_date("transaction_date").alias("sale_date")
+        # The distinct sale days of one delivered file: a short list.
+        touched = [r[0] for r in added.select(sale_date).distinct().collect()]
+        pairs = added.where(F.col("customer_id").isNotNull()).select(sale_date, "customer_id").distinct()
+        seen = (
+            self.spark.read.schema(_with_day_batch(DAY_CUSTOMERS))
+            .parquet(self.paths.day_customers)
+            .where(F.col("sale_date").isin(touched) & (F.col(BATCH) < batch_id))
+            .select("sale_date", "customer_id")
         )
-        recounted = stored.groupBy("sale_date").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
-            F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM).alias("total_amount"),
+        # Checkpointed, so the write below never reads the table it writes into.
+        first_seen = pairs.join(seen, ["sale_date", "customer_id"], "left_anti").checkpoint()
+        # One file per touched day: the pairs of one delivered file are few.
+        (
+            first_seen.repartition("sale_date")
+            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sale_date", BATCH)
+            .parquet(self.paths.day_customers)
+        )
+        new_customers = first_seen.groupBy("sale_date").agg(F.count(F.lit(1)).alias("customers"))
+        delta = (
+            added.groupBy(sale_date)
+            .agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
+                F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM).alias("total_amount"),
+            )
+            .join(new_customers, "sale_date", "left")
+            .select(
+                "sale_date",
+                "lines",
+                F.coalesce("customers", F.lit(0)).alias("customers"),
+                "quantity",
+                "total_amount",
+            )
+        )
+        merged = (
+            self._version(self.paths.daily, DAILY_STATE, previous)
+            .unionByName(delta)
+            .groupBy("sale_date")
+            .agg(
+                F.sum("lines").cast("long").alias("lines"),
+                F.sum("customers").cast("long").alias("customers"),
+                F.sum("quantity").cast("long").alias("quantity"),
+                F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"),
+            )
         )
-        kept = self._version(self.paths.daily, DAILY_STATE, previous).join(touched, "sale_date", "left_anti")
-        _write_partition(kept.unionByName(recounted), self.paths.daily, batch_id)
+        _write_partition(merged, self.paths.daily, batch_id)
 
     def _rescore(self, batch_id: int, analysis_date) -> None:
         state = self._version(self.paths.customers, CUSTOMER_STATE, batch_id)
