@@ -9,8 +9,9 @@ instead of re-reading the stored sales. Each micro-batch then goes to
 ``FeedBatchProcessor``, which
 
 1. writes the new sales and the rejected lines as partitions of two tables,
-2. folds the new sales into per-customer, per-product and per-day state and
-   rescores all customers,
+2. folds the new sales into per-customer, per-product and per-day state
+   (the day totals read only the sale days the batch touches) and rescores
+   all customers,
 3. appends the batch to a commit log.
 
 Every write targets the partition of its own batch ID and overwrites it, and
