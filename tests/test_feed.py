@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-import feed_reference as ref
+import feed_rules_in_python as ref
 from ledgerlens.plans import feed as feed_jobs
 from ledgerlens.schemas import TRANSACTION_FEED
 from ledgerlens.sources import feed
