@@ -74,11 +74,17 @@ def running_sum(
     ``inclusive`` the row's own value is included. ``order_key`` must be
     numeric; the result is exact for integer and decimal values.
 
-    Two passes run eagerly over ``df`` (a count, and split points when the
-    input is large), so persist ``df`` first if it is expensive to compute.
+    Two passes run eagerly over ``df`` (a count, and split points when a
+    group is large), so persist ``df`` first if it is expensive to compute.
+    With ``by`` groups the window already runs per group, so the input is
+    split into key ranges only when the largest group is too big for a task.
     """
-    rows = df.count()
-    splits = _key_ranges(df, order_key, rows) if rows > SINGLE_TASK_ROWS else []
+    if by:
+        sizes = df.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
+        largest, rows = sizes[0] or 0, sizes[1] or 0
+    else:
+        largest = rows = df.count()
+    splits = _key_ranges(df, order_key, rows) if largest > SINGLE_TASK_ROWS else []
 
     if splits:
         bucketizer = Bucketizer(

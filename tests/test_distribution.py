@@ -50,3 +50,14 @@ def test_running_sum_ignores_partitioning(spark, monkeypatch):
     a = distribution.running_sum(df.repartition(7), "value", "value", tiebreak=["key"], out="r")
     b = distribution.running_sum(df.coalesce(1), "value", "value", tiebreak=["key"], out="r")
     assert sorted(a.select("key", "r").collect()) == sorted(b.select("key", "r").collect())
+
+
+def test_small_groups_of_a_large_input_need_no_split(spark, monkeypatch):
+    df = _frame(spark).persist()
+    monkeypatch.setattr(distribution, "SINGLE_TASK_ROWS", 2000)
+    monkeypatch.setattr(distribution, "ROWS_PER_RANGE", 150)
+    got = distribution.running_sum(df, "value", "value", tiebreak=["key"], by=["grp"], out="got")
+    want = _plain(df, False, ("grp",), True).select("key", "expected")
+    joined = got.join(want, "key")
+    assert joined.count() == df.count()
+    assert joined.where(F.col("got") != F.col("expected")).count() == 0
