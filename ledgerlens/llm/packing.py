@@ -29,14 +29,30 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+def separate_words(texts: T.Texts) -> tuple[T.Texts, T.Spans]:
+    """The texts in lower case, and the stretches that the tokenizer treats on their own.
+
+    These end at white space, and where a sign other than an apostrophe follows
+    a letter. Names of special tokens are case-sensitive, so texts that may have
+    one keep their capitals.
+    """
+    if b"<|" not in texts.data.tobytes():
+        texts = T.Texts(texts.first_row, T.ASCII_LOWER[texts.data], texts.offsets)
+    words, data = T.words(texts), texts.data
+    letter, sign = (data >= 97) & (data <= 122), (data > 32) & (data < 48) & (data != 39)
+    cut = np.flatnonzero(sign[1:] & letter[:-1]) + 1
+    starts = np.sort(np.append(words.starts, cut))
+    return texts, T.Spans(starts, np.sort(np.append(words.ends, cut)), np.searchsorted(starts, texts.offsets))
+
+
 class WordTokenizer:
-    """Token ids of whole texts, where white space separates what the tokenizer sees.
+    """Token ids of whole texts.
 
     The ids of the first words seen are kept, up to ``most_words`` of them;
     frequent words come early.
     """
 
-    def __init__(self, path: str, end_id: int, most_words: int = 400_000):
+    def __init__(self, path: str, end_id: int, most_words: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
@@ -50,7 +66,7 @@ class WordTokenizer:
 
     def __call__(self, texts: T.Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and where each text begins."""
-        words = T.words(texts)
+        texts, words = separate_words(texts)
         keys, first, which = np.unique(T.SpanHasher(texts.data)(words.starts, words.ends), return_index=True, return_inverse=True)
         place = np.fromiter((self.known.get(key, 0) for key in keys.tolist()), dtype=np.int64, count=len(keys))
         ids, bounds = self.ids, self.bounds

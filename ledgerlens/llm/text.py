@@ -160,6 +160,12 @@ def window_hashes(values: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     return mix(total)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order. Sorting is several times faster here than numpy's hashing ``unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def windows_inside(spans: Spans, size: int) -> np.ndarray:
     """Indices of the words at which a window of ``size`` words of one row begins."""
     if len(spans.starts) < size:
