@@ -1,9 +1,11 @@
 """Removes passages that an earlier document has, comparing all windows of words.
 
 Consecutive windows that share their minimiser, the phrase of smallest hash in
-them, travel as one packed string to the task that has that minimiser. Equal
-windows have equal minimisers, so they meet there, the earliest document first.
-A task holds the distinct windows of one minimiser at a time, not their copies.
+them, travel as one packed string to the bucket of that minimiser. Equal windows
+have equal minimisers, so they meet there, and sorting a bucket's windows shows
+which document has each first. What a batch of documents sends to a bucket is
+compressed together. There are several buckets for each shuffle partition, and a
+task holds one of them at a time.
 """
 
 from __future__ import annotations
@@ -21,8 +23,11 @@ from ledgerlens.llm.documents import read_documents, stored
 WINDOW_WORDS = 13
 PHRASE_WORDS = 3
 
+BUCKETS_A_PARTITION = 8
+
 #: number orders the documents; tag tells those apart that share one. A stretch without a string is known to be repeated.
-PACKED = "minimiser bigint, number bigint, tag int, start int, stop int, string binary"
+PACKED = "number bigint, tag int, start int, stop int, string binary"
+SENT = "bucket int, packed binary"
 MARKS = "number bigint, tag int, start int, stop int"
 
 
@@ -32,11 +37,18 @@ def numbered(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("number"), tag.alias("tag"), "text", "doc_id")
 
 
-def packed_windows(documents: DataFrame, size: int, phrase: int) -> DataFrame:
-    """Runs of windows that share a minimiser. Of equal runs in a batch only the earliest document's carries its string."""
+def compressed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def packed_windows(documents: DataFrame, size: int, phrase: int, buckets: int) -> DataFrame:
+    """Runs of windows that share a minimiser, by bucket. Of equal runs in a batch only the earliest document's carries its string."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = T.arrow_schema(PACKED)
+        schema, sent = T.arrow_schema(PACKED), T.arrow_schema(SENT)
         for rows in batches:
             numbers, tags = (np.asarray(rows.column(i)) for i in (0, 1))
             found = [runs(texts, size, phrase) for texts in T.grouped_texts(rows.column(2))]
@@ -49,9 +61,14 @@ def packed_windows(documents: DataFrame, size: int, phrase: int) -> DataFrame:
             earliest = np.empty_like(number)
             earliest[order] = np.repeat(number[order[head]], np.diff(np.append(head, len(order))))
             string[number > earliest] = None
-            yield T.batch(schema, minimiser, number, tags[row], first, last, pa.array(string, pa.binary()))
+            bucket = (minimiser % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            packed = T.batch(schema, *(x[order] for x in (number, tags[row], first, last)), pa.array(string[order], pa.binary()))
+            there, begins = np.unique(bucket[order], return_index=True)
+            parts = [compressed(packed.slice(a, b - a)) for a, b in zip(begins, np.append(begins[1:], len(order)))]
+            yield T.batch(sent, there, pa.array(parts, pa.binary()))
 
-    return documents.select("number", "tag", "text").mapInArrow(pack, PACKED)
+    return documents.select("number", "tag", "text").mapInArrow(pack, SENT)
 
 
 def runs(texts: T.Texts, size: int, phrase: int) -> tuple[np.ndarray, ...]:
@@ -72,37 +89,35 @@ def runs(texts: T.Texts, size: int, phrase: int) -> tuple[np.ndarray, ...]:
 
 
 def repeated_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The stretches whose windows an earlier document has. Rows come by minimiser, then number."""
+    """The stretches whose windows an earlier document has. Rows come by bucket."""
     schema = T.arrow_schema(MARKS)
-    seen, seen_check, seen_number, seen_for = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), None
-    for rows in batches:
-        known = np.asarray(rows.column(5).is_null())
-        if known.any():
-            yield rows.filter(pa.array(known)).select(schema.names)
-        rows = rows.filter(pa.array(~known))
-        for texts in T.grouped_texts(rows.column(5), 4 * T.GROUP_BYTES):
-            part = rows.slice(texts.first_row, len(texts))
-            minimiser, number, tag, start = (np.asarray(part.column(i)) for i in range(4))
-            words = T.words(texts)
-            hashes, at = T.SpanHasher(texts.data)(words.starts, words.ends), T.windows_inside(words, size)
-            row = words.rows[at]
-            if minimiser[0] != seen_for:
-                seen, seen_check, seen_number = seen[:0], seen_check[:0], seen_number[:0]
-            windows = np.concatenate([seen, T.window_hashes(hashes, size)[at]])
-            check = np.concatenate([seen_check, T.window_hashes(hashes, size, 1)[at]])
-            numbers = np.concatenate([seen_number, number[row]])
-            _, first, which = np.unique(windows, return_index=True, return_inverse=True)
-            earliest = first[which]
-            gone = ((numbers > numbers[earliest]) & (check == check[earliest]))[len(seen) :]
-            of_last = np.concatenate([np.full(len(seen), minimiser[0]), minimiser[row]])[first] == minimiser[-1]
-            first, seen_for = first[of_last], minimiser[-1]
-            seen, seen_check, seen_number = windows[first], check[first], numbers[first]
-            at, row = at[gone], row[gone]
-            begins = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0))
-            ends = np.append(begins[1:], len(at)) - 1
-            row, begin, end = row[begins], at[begins], at[ends] + size if len(at) else at
-            shift = start[row] - words.first[row]
-            yield T.batch(schema, number[row], tag[row], begin + shift, end + shift)
+    for sent in T.whole_groups(batches, "bucket"):
+        bucket = np.asarray(sent.column(0))
+        heads = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        for a, b in zip(heads, np.append(heads[1:], len(bucket))):
+            rows = pa.Table.from_batches([pa.ipc.open_stream(x.as_buffer()).read_next_batch() for x in sent.column(1)[a:b]])
+            yield from rows.filter(rows["string"].is_null()).select(schema.names).to_batches()
+            rows = rows.filter(rows["string"].is_valid()).sort_by("number")
+            if len(rows):
+                yield later_windows(rows, size, schema)
+
+
+def later_windows(rows: pa.Table, size: int, schema: pa.Schema) -> pa.RecordBatch:
+    """Sort the windows of a bucket, whose rows come by number, and mark those that are not the first of their kind."""
+    texts = next(T.grouped_texts(rows["string"], 1 << 62, 1 << 62))
+    number, tag, start = (np.asarray(rows[name]) for name in ("number", "tag", "start"))
+    words = T.words(texts)
+    hashes, at = T.SpanHasher(texts.data)(words.starts, words.ends), T.windows_inside(words, size)
+    row = words.rows[at]
+    _, first, which = np.unique(T.window_hashes(hashes, size)[at], return_index=True, return_inverse=True)
+    earliest, check = first[which], T.window_hashes(hashes, size, 1)[at]
+    gone = (number[row] > number[row[earliest]]) & (check == check[earliest])
+    at, row = at[gone], row[gone]
+    begins = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0))
+    ends = np.append(begins[1:], len(at)) - 1
+    row, begin, end = row[begins], at[begins], at[ends] + size if len(at) else at
+    shift = start[row] - words.first[row]
+    return T.batch(schema, number[row], tag[row], begin + shift, end + shift)
 
 
 def drop_earlier_passages(documents: DataFrame, size: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS) -> DataFrame:
@@ -113,11 +128,12 @@ def drop_earlier_passages(documents: DataFrame, size: int = WINDOW_WORDS, phrase
     share an id never remove each other's words. Texts that are null, empty or
     shorter than a window lose nothing. Other columns are ignored.
     """
+    buckets = BUCKETS_A_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     documents = numbered(documents)
     marks = (
-        packed_windows(documents, size, phrase)
-        .repartition("minimiser")
-        .sortWithinPartitions("minimiser", "number")
+        packed_windows(documents, size, phrase, buckets)
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
         .mapInArrow(lambda batches: repeated_windows(batches, size), MARKS)
         .groupBy("number", "tag")
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
