@@ -45,7 +45,7 @@ def ngram_sets(texts: T.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
             whole = words.counts[row] == n
             at, row = at[whole], row[whole]
         found.append(row.astype(np.uint64) << np.uint64(VALUE_BITS) | T.window_hashes(hashes, n)[at] >> np.uint64(64 - VALUE_BITS))
-    both = np.unique(np.concatenate(found))
+    both = T.distinct(np.concatenate(found))
     return (both >> np.uint64(VALUE_BITS)).astype(np.int64), both & np.uint64((1 << VALUE_BITS) - 1)
 
 
@@ -132,8 +132,10 @@ def first_with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             first[0] = last_first
         last_key, last_first = key[-1], first[-1]
         first = np.repeat(first, np.diff(np.append(head, len(key))))
-        pairs = np.unique(np.stack([first, number])[:, first != number], axis=1)
-        yield T.batch(schema, *pairs)
+        order = np.lexsort((number, first))
+        first, number = first[order], number[order]
+        new = np.append(True, (first[1:] != first[:-1]) | (number[1:] != number[:-1])) & (first != number)
+        yield T.batch(schema, first[new], number[new])
 
 
 def block_links(sizes: np.ndarray, values: np.ndarray, percent: int) -> list[tuple[int, int]]:

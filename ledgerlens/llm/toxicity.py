@@ -88,11 +88,11 @@ def toxicity_model(documents: DataFrame, labels: DataFrame, away: F.Column) -> T
 
 def log_ratios(known: Vocabulary, labels: np.ndarray, use: np.ndarray) -> np.ndarray:
     """Smoothed log ratio of the shares of toxic and of other documents that have a feature."""
-    pairs = np.unique(known.words.rows * len(known.first) + known.which)
+    pairs = T.distinct(known.words.rows * len(known.first) + known.which)
     row, word = pairs // len(known.first), pairs % len(known.first)
     row, word = row[use[row]], word[use[row]]
     count = np.diff(known.first)[word]
-    both = np.unique(np.repeat(row, count) << BITS | known.ids[T.gathered(known.first[word], count)])
+    both = T.distinct(np.repeat(row, count) << BITS | known.ids[T.gathered(known.first[word], count)])
     label, feature = labels[both >> BITS], both & ((1 << BITS) - 1)
     shares = [(np.bincount(feature[label == value], minlength=1 << BITS) + SMOOTHING) / (((labels == value) & use).sum() + SMOOTHING) for value in (0, 1)]
     return np.log(shares[1] / shares[0]).astype(np.float32)
