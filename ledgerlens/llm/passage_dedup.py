@@ -49,7 +49,7 @@ def packed_windows(documents: DataFrame, size: int, phrase: int, buckets: int) -
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema, sent = T.arrow_schema(PACKED), T.arrow_schema(SENT)
-        for rows in batches:
+        for rows in T.sliced(batches, 2):
             numbers, tags = (np.asarray(rows.column(i)) for i in (0, 1))
             found = [runs(texts, size, phrase) for texts in T.grouped_texts(rows.column(2))]
             if not found:

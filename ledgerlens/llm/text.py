@@ -83,6 +83,13 @@ def grouped_texts(column: pa.Array, group_bytes: int = GROUP_BYTES, group_rows:
         row = end
 
 
+def sliced(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 8 * GROUP_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most_bytes`` of text."""
+    for rows in batches:
+        for texts in grouped_texts(rows.column(column), most_bytes):
+            yield rows.slice(texts.first_row, len(texts))
+
+
 def words(texts: Texts, breaks: np.ndarray = WHITE_SPACE) -> Spans:
     """Maximal runs of bytes that are not breaks; runs never cross rows."""
     n = len(texts.data)

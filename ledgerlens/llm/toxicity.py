@@ -23,7 +23,7 @@ from ledgerlens.llm.subwords import Vocabulary, labelled_sample, vocabulary
 
 WINDOW_WORDS, STEP_WORDS = 48, 32
 #: The network learns from at most so many documents of each class, of up to so many bytes.
-SAMPLE_EACH, SAMPLE_BYTES = 3_000, 8_000
+SAMPLE_EACH, SAMPLE_BYTES = 2_000, 6_000
 #: Features are hashed into 2^BITS places. A document more or less counts little against SMOOTHING.
 BITS, SMOOTHING, INPUTS = 20, 2.0, 3
 REJECT_FROM = 0.7
