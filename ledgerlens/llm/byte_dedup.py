@@ -23,8 +23,6 @@ from ledgerlens.llm.suffixes import repeated_starts
 
 STRING_BYTES = 400
 PHRASE_BYTES = 32
-#: Strings whose phrase lies this close together share a core. Shorter blocks make longer cores and more rows.
-BLOCK = 128
 #: Suffixes are sorted for about this many bytes at a time.
 SORTED_BYTES = 1 << 18
 
@@ -33,18 +31,24 @@ STRETCHES = "core bigint, whole bigint, row_key bigint, start int, n int, state
 
 
 def stretches(texts: T.Texts, length: int) -> tuple[np.ndarray, ...]:
-    """Per stretch: hash of the core, hash of the whole, row, start in the row, number of strings."""
+    """Per stretch: hash of the core, hash of the whole, row, start in the row, number of strings.
+
+    Stretches end where the phrase changes, and after a third of ``length`` at
+    most, so a core has two thirds. Shorter ones would have longer cores, but
+    there would be more of them.
+    """
+    reach = length // 3
     hasher = T.SpanHasher(texts.data)
     each = np.arange(max(len(texts.data) - PHRASE_BYTES + 1, 0))
     keys = (hasher(each, each + PHRASE_BYTES) & np.uint64(0xFFFFFFFF00000000)) | each.astype(np.uint64)
     counts = np.maximum(np.diff(texts.offsets) - length + 1, 0)
     at = T.gathered(texts.offsets[:-1], counts)
     chosen = (T.sliding_minimum(keys, length - PHRASE_BYTES + 1)[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    block = (chosen - at) // BLOCK
+    block = (chosen - at) // reach
     begins = np.flatnonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
     n = np.diff(np.append(begins, len(at)))
     start, chosen, block = at[begins], chosen[begins], block[begins]
-    core = hasher(chosen - block * BLOCK, chosen - (block + 1) * BLOCK + 1 + length)
+    core = hasher(chosen - block * reach, chosen - (block + 1) * reach + 1 + length)
     row = np.repeat(np.arange(len(texts)), counts)[begins]
     return core, hasher(start, start + n + length - 1), row + texts.first_row, start - texts.offsets[row], n
 

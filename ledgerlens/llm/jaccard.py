@@ -3,9 +3,10 @@
 Overlaps are products of the sparse table of documents by n-grams, computed in
 blocks. Two bounds from the sizes of the sets keep the blocks small:
 
-- Similar sets differ in few n-grams, so when the n-grams are dealt into a few
-  more parts than that, some part is equal in both. Only documents that are
-  connected by equal parts get into a block together.
+- Similar sets differ in few n-grams, so when the n-grams are dealt into half as
+  many parts again, a third of the parts are equal in both. A document with fewer
+  parts that any other one has is similar to none. Of the rest, only those that
+  are connected by equal parts get into a block together.
 - Within a block, overlap counts below what the two sizes need are discarded.
 
 Equal sets count as one from the start. Blocks return the links that hold their
@@ -29,9 +30,11 @@ from ledgerlens.llm.documents import read_documents, stored
 #: n-grams are told apart by 50 bits of their hash.
 VALUE_BITS = 50
 #: A block has at most about so many n-grams and documents in each of its two halves.
-BLOCK_NGRAMS, BLOCK_DOCUMENTS = 1 << 20, 1 << 12
-#: Spare parts, and how often documents with more empty parts than that are dealt anew.
-SPARE_PARTS, DEALS = 2, 4
+BLOCK_NGRAMS, BLOCK_DOCUMENTS = 1 << 21, 1 << 12
+#: needed is twice the number of keys that a document must share, plus 1 if it was dealt for the next size class.
+KEYS = "key bigint, number bigint, needed int"
+#: How often documents with more empty parts than there are spare ones are dealt anew.
+DEALS = 4
 
 
 def ngram_sets(texts: T.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,8 +53,8 @@ def ngram_sets(texts: T.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache
-def size_classes(percent: int, most: int = 1 << 31) -> tuple[np.ndarray, np.ndarray]:
-    """Where each class of set sizes begins, and into how many parts its sets are dealt.
+def size_classes(percent: int, most: int = 1 << 31) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each class of set sizes begins, into how many parts its sets are dealt, and how many of these are spare.
 
     Sets at least ``percent`` similar are in the same class or in adjacent ones.
     """
@@ -60,19 +63,20 @@ def size_classes(percent: int, most: int = 1 << 31) -> tuple[np.ndarray, np.ndar
         begins.append(max((begins[-1] - 1) * 100 // percent + 1, begins[-1] + 1))
     largest = np.array(begins[1:]) - 1
     differing = 2 * largest * (100 - percent) // (100 + percent)
-    return np.array(begins), np.where(differing > 0, differing + 1 + SPARE_PARTS, 0)
+    spare = 2 + differing // 2
+    return np.array(begins), np.where(differing > 0, differing + 1 + spare, 0), spare
 
 
-def part_keys(rows: np.ndarray, values: np.ndarray, count: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and key of each part of each set. Similar but unequal sets have a key in common.
+def part_keys(rows: np.ndarray, values: np.ndarray, count: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and key of each part of each set, and how many of the keys dealt with it two similar sets share at least.
 
     A document is dealt for its own class and for the next one. Equal empty
     parts say little; they are left out unless both documents may have more of
     them than there are spare parts, and those documents are dealt once more.
     """
-    begins, parts = size_classes(percent)
+    begins, parts, spare = size_classes(percent)
     own = np.searchsorted(begins, np.bincount(rows, minlength=count), side="right") - 1
-    out_rows, out_keys = [], []
+    out = []
     for step in (0, 1):
         group = own + step
         dealt = np.where(own >= 0, parts[group], 0)
@@ -88,37 +92,81 @@ def part_keys(rows: np.ndarray, values: np.ndarray, count: int, percent: int) ->
             tag = (group[owner] << 40) + (deal << 36) + np.arange(len(owner)) - first[owner]
             keys = T.mix(sums[bounds[1:]] - sums[bounds[:-1]] + T.mix(tag.astype(np.uint64)))
             empty = np.diff(bounds) == 0
-            sparse = np.bincount(owner[empty], minlength=count) > SPARE_PARTS
+            missing = np.bincount(owner[empty], minlength=count)
+            sparse = missing > spare[group]
+            needed = np.where(sparse | (deal > 0), 1, 1 + spare[group] - missing) * 2 + step
             use = ~empty | (sparse[owner] & (deal == DEALS - 1))
-            out_rows.append(owner[use])
-            out_keys.append(keys[use])
+            out.append((owner[use], keys[use], needed[owner[use]]))
             dealt = np.where(sparse, dealt, 0)
             if not dealt.any():
                 break
-    return np.concatenate(out_rows), np.concatenate(out_keys)
+    return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def set_features(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: number, doc_id, n (set size), two hashes of the whole set, and the keys of its parts."""
-    declared = "number bigint, doc_id bigint, n bigint, set1 bigint, set2 bigint, keys array<bigint>"
+def set_hashes(rows: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Size and two hashes of each set; equal sets have all three in common."""
+    n = np.bincount(rows, minlength=count)
+    first = np.append(0, np.cumsum(n))
+    return n, *(np.diff(np.append(np.uint64(0), np.cumsum(T.mix(values + np.uint64(i << 60))))[first]) for i in (1, 2))
+
+
+def set_features(documents: DataFrame, size: int) -> DataFrame:
+    """Per document: number, doc_id, n (set size) and two hashes of the whole set."""
+    declared = "number bigint, doc_id bigint, n bigint, set1 bigint, set2 bigint"
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = T.arrow_schema(declared)
         for rows in batches:
             for texts in T.grouped_texts(rows.column(2)):
-                row, value = ngram_sets(texts, size)
-                n = np.bincount(row, minlength=len(texts))
-                first = np.append(0, np.cumsum(n))
-                sets = [np.diff(np.append(np.uint64(0), np.cumsum(T.mix(value + np.uint64(i << 60))))[first]) for i in (1, 2)]
-                owner, keys = part_keys(row, value, len(texts), percent)
-                keys = keys[np.argsort(owner, kind="stable")].view(np.int64)
-                offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts)))).astype(np.int32)
                 part = rows.slice(texts.first_row, len(texts))
-                yield T.batch(schema, part.column(0), part.column(1), n, *sets, pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys)))
+                yield T.batch(schema, part.column(0), part.column(1), *set_hashes(*ngram_sets(texts, size), len(texts)))
 
     return documents.select("number", "doc_id", "text").mapInArrow(features, declared)
 
 
+def dealt_parts(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """key, number and needed for each part of each set. Of equal sets close together, only the first document's is dealt."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = T.arrow_schema(KEYS)
+        for rows in batches:
+            for texts in T.grouped_texts(rows.column(1)):
+                number = np.asarray(rows.column(0).slice(texts.first_row, len(texts)))
+                row, value = ngram_sets(texts, size)
+                order = np.lexsort((number, *(same := set_hashes(row, value, len(texts)))))
+                new = np.append(True, np.any([x[order][1:] != x[order][:-1] for x in same], axis=0))
+                use = np.zeros(len(texts), dtype=bool)
+                use[order[new]] = True
+                owner, keys, needed = part_keys(row[use[row]], value[use[row]], len(texts), percent)
+                yield T.batch(schema, keys, number[owner], needed)
+
+    return documents.select("number", "text").mapInArrow(deal, KEYS)
+
+
+def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose key another row has too. Rows come by key; the last one waits for the next batch."""
+    waiting, matched = None, False
+    for rows in batches:
+        if not rows.num_rows:
+            continue
+        rows = pa.concat_batches([waiting, rows]) if waiting else rows
+        key = np.asarray(rows.column(0))
+        same = key[1:] == key[:-1]
+        found = np.append(matched and waiting is not None, same) | np.append(same, False)
+        waiting, matched = rows.slice(len(key) - 1), bool(found[-1])
+        yield rows.slice(0, len(key) - 1).filter(pa.array(found[:-1]))
+    if waiting and matched:
+        yield waiting
+
+
+def candidate_links(dealt: DataFrame) -> DataFrame:
+    """Links that connect the documents with equal parts, without documents that share too few."""
+    shared = stored(dealt.repartition("key").sortWithinPartitions("key").mapInArrow(shared_keys, KEYS), "shared-parts")
+    enough = shared.groupBy("number", "needed").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.shiftright("needed", 1))
+    kept = shared.join(enough.select("number", "needed"), ["number", "needed"]).select("key", "number")
+    return kept.repartition("key").sortWithinPartitions("key", "number").mapInArrow(first_with_key, "a bigint, b bigint")
+
+
 def first_with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links from each document to the first one with the same key. Rows come by key, then number."""
     schema, last_key, last_first = T.arrow_schema("a bigint, b bigint"), None, None
@@ -228,13 +276,12 @@ def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """
     text = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     documents = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("number"), "doc_id", text.alias("text"))
-    features = stored(set_features(documents, size, percent), "ngram-sets")
+    features = stored(set_features(documents, size), "ngram-sets")
     same = features.where("n > 0").groupBy("n", "set1", "set2").agg(F.min("number").alias("first"))
-    members = stored(features.drop("keys").join(same, ["n", "set1", "set2"], "left").select("number", "doc_id", "n", F.coalesce("first", "number").alias("first")), "equal-sets")
-    firsts = members.where("n > 0 AND number = first").select("number")
-    keys = features.select("number", "n", "keys").join(firsts.hint("shuffle_hash"), "number", "left_semi").select(F.explode("keys").alias("key"), "number")
-    shared = keys.repartition("key").sortWithinPartitions("key", "number").mapInArrow(first_with_key, "a bigint, b bigint")
-    placed = stored(blocks(features, connected_components(shared)), "blocks")
+    members = features.join(same, ["n", "set1", "set2"], "left").select("number", "doc_id", "n", F.coalesce("first", "number").alias("first"))
+    members = stored(members, "equal-sets")
+    firsts = members.where("n > 0 AND number = first")
+    placed = stored(blocks(firsts, connected_components(candidate_links(dealt_parts(documents, size, percent)))), "blocks")
     links = similar_pairs(documents, placed, size, percent).union(members.where("number != first").select("number", "first"))
     found = connected_components(links).withColumnRenamed("node", "number")
     return members.join(found, "number", "left").select(

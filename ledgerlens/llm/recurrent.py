@@ -87,8 +87,9 @@ class AttentiveReader:
             out |= {f"{way}.input": to_input, f"{way}.state": to_state, f"{way}.bias": to_bias}
         return out
 
-    def train(self, vectors: np.ndarray, words: np.ndarray, labels: np.ndarray, epochs: int = 3, batch: int = 128, rate: float = 0.01) -> None:
+    def train(self, vectors: np.ndarray, words: np.ndarray, labels: np.ndarray, epochs: int = 3, rate: float = 0.01) -> None:
         """Stochastic gradient descent with a step size for each weight from its slopes so far."""
+        batch = min(max(len(labels) // 100, 16), 128)
         random, turn = np.random.default_rng(5), 0
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
         square = {name: np.zeros_like(value) for name, value in self.weights.items()}
