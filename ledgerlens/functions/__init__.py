@@ -4,6 +4,7 @@ from ledgerlens.functions.expressions import (
     exact_share,
     hashed_uniform,
     hashed_uniform_bits,
+    instant,
     nan_to_null,
     round_half_even,
     safe_ratio,
@@ -15,6 +16,7 @@ __all__ = [
     "exact_share",
     "hashed_uniform",
     "hashed_uniform_bits",
+    "instant",
     "nan_to_null",
     "round_half_even",
     "safe_ratio",

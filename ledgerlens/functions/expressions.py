@@ -6,6 +6,8 @@ inside whole-stage codegen on the executors.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,13 @@ def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.timestamp_diff("DAY", _col(start), _col(end))
 
 
+def instant(value: datetime | str | Column) -> Column:
+    """A point in time without a zone. Datetimes go by their text, so no machine's time zone shifts them."""
+    if isinstance(value, Column):
+        return value
+    return F.lit(value.isoformat(sep=" ") if isinstance(value, datetime) else value).cast("timestamp_ntz")
+
+
 def zero_if_null(c: ColumnOrName) -> Column:
     """A sum over no values is 0, as in pandas, rather than NULL."""
     return F.coalesce(_col(c), F.lit(0))

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import exact_share, nan_to_null, round_half_even
+from ledgerlens.functions import exact_share, instant, nan_to_null, round_half_even
 from ledgerlens.operators.distribution import join_on_keys, running_sum
 from ledgerlens.schemas import MONEY_SUM, MONEY_TOTAL
 
@@ -41,7 +41,7 @@ def product_period_metrics(
     if as_of is None:
         d = tx.select(F.max("transaction_date")).scalar()
     else:
-        d = F.lit(as_of).cast("timestamp_ntz")
+        d = instant(as_of)
     one = F.make_dt_interval(F.lit(period_days))
     two = F.make_dt_interval(F.lit(2 * period_days))
     ts = F.col("transaction_date")

@@ -154,14 +154,12 @@ def enrich_with_catalog(tx: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("category").alias("catalog_category"),
         F.lit(True).alias("__listed"),
     )
-    joined = tx.join(lookup, "product_id", "left")
-    checked_price = F.when(
-        F.col("__listed").isNull(),
-        F.raise_error(F.concat(F.lit("product missing from the catalog: "), F.col("product_id"))),
-    ).otherwise(F.col("list_price"))
+    missing = F.raise_error(F.concat(F.lit("product missing from the catalog: "), F.col("product_id"))).cast("boolean")
+    # In a filter the check runs whichever columns are read.
+    joined = tx.join(lookup, "product_id", "left").where(F.when(F.col("__listed").isNull(), missing).otherwise(True))
     return joined.select(
         *TRANSACTIONS.fieldNames(),
-        checked_price.cast("decimal(18,2)").alias("list_price"),
+        F.col("list_price").cast("decimal(18,2)").alias("list_price"),
         "catalog_cost",
         "catalog_category",
     )

@@ -97,7 +97,7 @@ def repeated_transaction_rows(tx: DataFrame) -> DataFrame:
     """
     others = [c for c in TRANSACTIONS.fieldNames() if c != "transaction_id"]
     body = F.struct(*others)
-    grouped = tx.groupBy("transaction_id").agg(
+    grouped = tx.repartition("transaction_id").groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("loaded_at").alias("loads"),
         F.min("loaded_at").alias("first_loaded_at"),
@@ -118,7 +118,7 @@ def repeated_transaction_rows(tx: DataFrame) -> DataFrame:
 def distinct_transactions(tx: DataFrame) -> DataFrame:
     """One row per transaction ID: the copy loaded first, all columns unchanged."""
     others = [c for c in SALE_RECORDS.fieldNames() if c not in ("transaction_id", "loaded_at")]
-    first = tx.groupBy("transaction_id").agg(F.min(F.struct("loaded_at", *others)).alias("__first"))
+    first = tx.repartition("transaction_id").groupBy("transaction_id").agg(F.min(F.struct("loaded_at", *others)).alias("__first"))
     return first.select("transaction_id", *[F.col(f"__first.{c}").alias(c) for c in others], F.col("__first.loaded_at").alias("loaded_at")).select(
         *SALE_RECORDS.fieldNames()
     )

@@ -152,10 +152,8 @@ def _score_columns(
         if c in reverse:
             score = (F.lit(QUINTILES + 1) - score).cast("int")
         if on_duplicate_edges == "raise":
-            score = F.when(
-                F.col(f"{c}__repeated"),
-                F.raise_error(F.lit(f"quintile edges of {c} repeat; qcut cannot form five bins")),
-            ).otherwise(score)
+            failure = F.raise_error(F.lit(f"quintile edges of {c} repeat; qcut cannot form five bins")).cast("boolean")
+            out = out.where(F.when(F.col(f"{c}__repeated"), failure).otherwise(True))
         out = out.withColumn(f"{c[0]}_score", score.cast("int"))
     return out
 

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import whole_days_between
+from ledgerlens.functions import instant, whole_days_between
 from ledgerlens.operators.quantiles import quantile_scores
 from ledgerlens.schemas import MONEY_SUM
 
@@ -106,7 +106,7 @@ def rfm_metrics(tx: DataFrame, as_of: datetime | str | None = None) -> DataFrame
     """
     if as_of is None:
         return customer_metrics(tx, analysis_date(tx).scalar())
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = instant(as_of)
     return customer_metrics(tx.where(F.col("transaction_date") <= cutoff), cutoff)
 
 

@@ -87,7 +87,7 @@ def distinct_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.customer_kpis(scored_customers(spark, data_dir))
+    return segments.customer_kpis(rfm_metrics(spark, data_dir))
 
 
 def segment_drilldown(spark: SparkSession, data_dir: str, segment: str | None = DRILLDOWN_SEGMENT) -> DataFrame:

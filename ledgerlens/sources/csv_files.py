@@ -41,12 +41,12 @@ _READ_OPTIONS = {
 
 
 def write_transactions_csv(tx: DataFrame, path: str) -> None:
-    """Write sale lines as headed CSV ordered by transaction_date across files.
+    """Write sale lines as headed CSV ordered by transaction_date, then ID, across files.
 
     The sort is a range-partitioned shuffle, so part files hold consecutive
     date ranges and no single task sorts the whole table.
     """
-    tx.select(*SALES_CSV_COLUMNS).orderBy("transaction_date").write.options(**_WRITE_OPTIONS).csv(path)
+    tx.select(*SALES_CSV_COLUMNS).orderBy("transaction_date", "transaction_id").write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -17,11 +17,11 @@ from ledgerlens.schemas import MONEY_COLUMNS, SALES_CSV_COLUMNS, TRANSACTIONS
 HEADER = ",".join(SALES_CSV_COLUMNS)
 N_FIELDS = len(SALES_CSV_COLUMNS)
 
-# A comma outside double quotes: followed by an even number of quotes.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
-_DIGITS = r"^[0-9]+$"
-_MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+# A comma and the field after it, read forward: commas inside double quotes belong to it, and an unclosed quote runs to the end.
+_FIELD = r'\G,((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
+_DIGITS = r"^[0-9]+\z"
+_MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 # decimal(18,2) holds 16 digits before the point.
 _MONEY_INT_DIGITS = 16
 
@@ -30,12 +30,12 @@ SKIPPED, VALID, REJECTED = "skipped", "valid", "rejected"
 
 def _strip_line(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\uFEFF", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\uFEFF", ""), r"\r\z", "")
 
 
 def _clean_field(raw: Column) -> Column:
     """Trim spaces, remove one surrounding pair of double quotes, trim again; '' is NULL."""
-    unquoted = F.trim(F.regexp_replace(F.trim(raw), '^"(.*)"$', "$1"))
+    unquoted = F.trim(F.regexp_replace(F.trim(raw), r'(?s)^"(.*)"\z', "$1"))
     return F.when(unquoted == "", F.lit(None).cast("string")).otherwise(unquoted)
 
 
@@ -55,7 +55,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     places; and unit_price is not negative.
     """
     text = _strip_line(F.col("line"))
-    parts = F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
     fields = {
         name: _clean_field(F.try_element_at(F.col("__parts"), F.lit(i + 1)))
         for i, name in enumerate(SALES_CSV_COLUMNS)

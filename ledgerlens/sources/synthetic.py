@@ -17,14 +17,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import hashed_uniform_bits
+from ledgerlens.functions import hashed_uniform_bits, instant
 from ledgerlens.functions.expressions import UNIFORM_BITS
 from ledgerlens.operators.distribution import running_sum
 from ledgerlens.operators.products import line_measures
 from ledgerlens.schemas import SALES_CSV_COLUMNS, TRANSACTIONS
 
-# Weights are compared in integer millionths, so cumulative sums are exact.
-WEIGHT_UNITS = 1_000_000
+# Weights are whole units, so cumulative sums are exact. The largest has this many, the smallest at least one.
+WEIGHT_UNITS = 1_000_000_000
 
 
 def _int_div(numerator: Column, denominator: Column) -> Column:
@@ -57,9 +57,9 @@ def weight_intervals(
     items get no interval and are never drawn. ``carry`` columns ride along.
     """
     w = F.col(weight).cast("double")
-    units = F.when(w.isNull() | F.isnan(w) | (w <= 0), F.lit(0)).otherwise(
-        F.round(w * F.lit(float(WEIGHT_UNITS))).cast("long")
-    )
+    drawn = w.isNotNull() & ~F.isnan(w) & (w > 0)
+    largest = catalog.agg(F.max(F.when(drawn, w))).first()[0] or 1.0
+    units = F.when(drawn, F.greatest(F.round(w / F.lit(largest) * F.lit(float(WEIGHT_UNITS))).cast("long"), F.lit(1))).otherwise(F.lit(0))
     items = (
         catalog.select(key, *carry, units.alias("w"))
         .where(F.col("w") > 0)
@@ -145,7 +145,7 @@ def generate_transactions(
         F.format_string("TRX_%05d", F.col("id")).alias("transaction_id"),
         F.format_string("CUST_%04d", _uniform_index(seed, "customer", F.col("id"), n_customers)).alias("customer_id"),
         (
-            F.lit(end).cast("timestamp_ntz")
+            instant(end)
             - F.make_dt_interval(F.lit(days))
             + F.make_dt_interval(_uniform_index(seed, "day", F.col("id"), days + 1).cast("int"))
         ).alias("transaction_date"),

@@ -38,7 +38,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from ledgerlens.functions import whole_days_between
+from ledgerlens.functions import instant, whole_days_between
 from ledgerlens.operators.rfm import SCORED_COLUMNS, score_metrics
 from ledgerlens.schemas import MONEY_SUM, SALE_RECORDS, SCORED_CUSTOMERS
 from ledgerlens.session import checkpoint_dir
@@ -423,7 +423,7 @@ class FeedBatchProcessor:
         state = self._version(self.paths.customers, CUSTOMER_STATE, batch_id)
         metrics = state.select(
             "customer_id",
-            whole_days_between("last_purchase", F.lit(analysis_date).cast("timestamp_ntz")).cast("long").alias("recency"),
+            whole_days_between("last_purchase", instant(analysis_date)).cast("long").alias("recency"),
             "frequency",
             "monetary",
         ).persist()

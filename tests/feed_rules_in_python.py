@@ -30,17 +30,6 @@ def split_outside_quotes(text: str) -> list[str]:
     return fields
 
 
-def _split_like_lookahead(text: str) -> list[str]:
-    """A comma splits when an even number of quotes follows it."""
-    fields, start = [], 0
-    for i, ch in enumerate(text):
-        if ch == "," and text[i + 1 :].count('"') % 2 == 0:
-            fields.append(text[start:i])
-            start = i + 1
-    fields.append(text[start:])
-    return fields
-
-
 def clean(field: str) -> str | None:
     f = field.strip(" ")
     if len(f) >= 2 and f.startswith('"') and f.endswith('"'):
@@ -69,7 +58,7 @@ def classify(line: str):
     text = text[:-1] if text.endswith("\r") else text
     if text == "" or text == HEADER:
         return "skipped", None
-    parts = _split_like_lookahead(text)
+    parts = split_outside_quotes(text)
     if len(parts) != len(COLUMNS):
         return "rejected", None
     f = dict(zip(COLUMNS, (clean(p) for p in parts)))
