@@ -33,9 +33,11 @@ class Vocabulary:
 
 
 def vocabulary(texts: T.Texts, bits: int) -> Vocabulary:
-    words, hasher = T.words(texts), T.SpanHasher(texts.data)
-    hashes, first, which = np.unique(hasher(words.starts, words.ends), return_index=True, return_inverse=True)
-    starts, lengths = words.starts[first], (words.ends - words.starts)[first]
+    words = T.words(texts)
+    hashes, first, which = np.unique(T.word_hashes(texts, words), return_index=True, return_inverse=True)
+    lengths = (words.ends - words.starts)[first]
+    hasher = T.SpanHasher(texts.data[T.gathered(words.starts[first], lengths)])
+    starts = np.cumsum(lengths) - lengths
     owner, features = [np.arange(len(first))], [hashes]
     for n in NGRAM_SIZES:
         count = np.maximum(lengths - n + 1, 0)

@@ -154,6 +154,17 @@ class SpanHasher:
         return mix(value + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(texts: Texts, words: Spans) -> np.ndarray:
+    """Hashes of all words, a stretch of the text at a time, so that long input takes no more memory."""
+    cuts = np.searchsorted(words.starts, np.arange(0, len(texts.data) + GROUP_BYTES, GROUP_BYTES))
+    parts = [np.zeros(0, dtype=np.uint64)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            low, high = words.starts[a], words.ends[b - 1]
+            parts.append(SpanHasher(texts.data[low:high])(words.starts[a:b] - low, words.ends[a:b] - low))
+    return np.concatenate(parts)
+
+
 def window_hashes(values: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     """Order-sensitive hashes of each ``size`` consecutive values; windows may cross rows."""
     count = len(values) - size + 1

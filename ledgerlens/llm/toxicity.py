@@ -23,7 +23,7 @@ from ledgerlens.llm.subwords import Vocabulary, labelled_sample, vocabulary
 
 WINDOW_WORDS, STEP_WORDS = 48, 32
 #: The network learns from at most so many documents of each class, of up to so many bytes.
-SAMPLE_EACH, SAMPLE_BYTES = 2_000, 6_000
+SAMPLE_EACH, SAMPLE_BYTES = 3_000, 8_000
 #: Features are hashed into 2^BITS places. A document more or less counts little against SMOOTHING.
 BITS, SMOOTHING, INPUTS = 20, 2.0, 3
 REJECT_FROM = 0.7
@@ -90,11 +90,15 @@ def log_ratios(known: Vocabulary, labels: np.ndarray, use: np.ndarray) -> np.nda
     """Smoothed log ratio of the shares of toxic and of other documents that have a feature."""
     pairs = T.distinct(known.words.rows * len(known.first) + known.which)
     row, word = pairs // len(known.first), pairs % len(known.first)
-    row, word = row[use[row]], word[use[row]]
-    count = np.diff(known.first)[word]
-    both = T.distinct(np.repeat(row, count) << BITS | known.ids[T.gathered(known.first[word], count)])
-    label, feature = labels[both >> BITS], both & ((1 << BITS) - 1)
-    shares = [(np.bincount(feature[label == value], minlength=1 << BITS) + SMOOTHING) / (((labels == value) & use).sum() + SMOOTHING) for value in (0, 1)]
+    having = np.zeros((2, 1 << BITS))
+    for begin in range(0, len(labels), 500):  # so that few documents' features are spread out at once
+        some = slice(*np.searchsorted(row, [begin, begin + 500]))
+        of, words = row[some][use[row[some]]], word[some][use[row[some]]]
+        count = np.diff(known.first)[words]
+        both = T.distinct(np.repeat(of, count) << BITS | known.ids[T.gathered(known.first[words], count)])
+        for value in (0, 1):
+            having[value] += np.bincount(both[labels[both >> BITS] == value] & ((1 << BITS) - 1), minlength=1 << BITS)
+    shares = [(having[value] + SMOOTHING) / (((labels == value) & use).sum() + SMOOTHING) for value in (0, 1)]
     return np.log(shares[1] / shares[0]).astype(np.float32)
 
 
