@@ -214,6 +214,18 @@ def abc_revenue_mix(abc: DataFrame) -> DataFrame:
     return _class_mix(abc, ["abc_class"], with_margin=True)
 
 
+def category_revenue_mix(products: DataFrame) -> DataFrame:
+    """Products, revenue, margin, units and revenue share per category of ``products``."""
+    mix = products.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"),
+        *(_sum0(name, MONEY_TOTAL).alias(name) for name in ("total_amount", "margin")),
+        _sum0("quantity", "bigint").alias("quantity"),
+    )
+    # A catalog has few categories, so their total fits in one task.
+    overall = F.sum("total_amount").over(Window.partitionBy())
+    return mix.withColumn("revenue_pct", exact_share("total_amount", overall, 100.0))
+
+
 def bcg_quadrant_summary(bcg: DataFrame) -> DataFrame:
     """Products, revenue and revenue share per growth-share quadrant."""
     return _class_mix(bcg, ["bcg_category"], with_margin=False)

@@ -80,6 +80,13 @@ def abc_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.abc_revenue_mix(portfolio.abc_classify(metrics))
 
 
+def category_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each catalog category (trimmed, upper-cased) sells; products that the catalog lacks share a null one."""
+    metrics = products.product_metrics(read_sale_records(spark, data_dir))
+    categories = read_product_catalog(spark, data_dir).select("product_id", F.upper(F.trim("category")).alias("category"))
+    return portfolio.category_revenue_mix(metrics.join(categories, "product_id", "left"))
+
+
 def abc_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pareto classes within each catalog category (trimmed, upper-cased)."""
     metrics = products.product_metrics(read_sale_records(spark, data_dir))

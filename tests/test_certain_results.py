@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from ledgerlens.functions import instant
+from ledgerlens.operators.portfolio import category_revenue_mix
 from ledgerlens.operators.products import enrich_with_catalog
 from ledgerlens.operators.quantiles import quantile_scores
 from ledgerlens.sources.feed import classify_lines
@@ -50,3 +51,11 @@ def test_unclosed_quote_and_spare_returns_are_rejected(spark):
     lines = [f'"T1,{rest}', f"T2,{rest}\r\r", f"T3,{rest}\r", f",{rest}"]
     rows = spark.createDataFrame([("f", i, line, None) for i, line in enumerate(lines)], "file_name string, line_no long, line string, received_at timestamp_ntz")
     assert [r.status for r in classify_lines(rows).orderBy("line_no").collect()] == ["rejected", "rejected", "valid", "rejected"]
+
+
+def test_category_mix_adds_up(spark):
+    rows = [("P1", "A", "30.00", "3.00", 2), ("P2", "A", "45.00", "5.00", 1), ("P3", None, "25.00", None, 4)]
+    sold = spark.createDataFrame(rows, "product_id string, category string, total_amount string, margin string, quantity long")
+    mix = {r.category: r for r in category_revenue_mix(sold.withColumns({c: sold[c].cast("decimal(28,2)") for c in ("total_amount", "margin")})).collect()}
+    assert (mix["A"].products, float(mix["A"].total_amount), float(mix["A"].margin), mix["A"].quantity, mix["A"].revenue_pct) == (2, 75.0, 8.0, 3, 75.0)
+    assert (float(mix[None].margin), mix[None].revenue_pct) == (0.0, 25.0)
