@@ -131,28 +131,33 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 INGESTED_COLUMNS = [*SALES_CSV_COLUMNS, "loaded_at", "file_name", "line_no"]
 
 
-def first_deliveries(classified: DataFrame) -> DataFrame:
-    """One row per transaction ID among valid lines: the line received first
-    (then by file name and line number), with ``loaded_at`` = received_at.
+_PAYLOAD = [c for c in SALES_CSV_COLUMNS if c != "transaction_id"]
 
-    A min over a struct keyed by arrival order; the aggregation is partial,
-    so a transaction ID delivered many times never gathers its lines.
-    """
-    payload = [c for c in SALES_CSV_COLUMNS if c != "transaction_id"]
-    first = (
-        classified.where(F.col("status") == VALID)
-        .groupBy("transaction_id")
-        .agg(F.min(F.struct("received_at", "file_name", "line_no", *payload)).alias("__first"))
-    )
+
+def first_line() -> Column:
+    """Aggregate over the lines of one transaction ID: the line received first,
+    then by file name and line number. It combines partial results, so an ID
+    delivered many times never gathers its lines."""
+    return F.min(F.struct("received_at", "file_name", "line_no", *_PAYLOAD))
+
+
+def sales_of_first_lines(first: DataFrame) -> DataFrame:
+    """Sale rows from ``transaction_id`` and its ``first_line`` in column ``first``."""
     return first.select(
         "transaction_id",
-        *[F.col(f"__first.{c}").alias(c) for c in payload],
-        F.col("__first.received_at").alias("loaded_at"),
-        F.col("__first.file_name").alias("file_name"),
-        F.col("__first.line_no").alias("line_no"),
+        *[F.col(f"first.{c}").alias(c) for c in _PAYLOAD],
+        F.col("first.received_at").alias("loaded_at"),
+        F.col("first.file_name").alias("file_name"),
+        F.col("first.line_no").alias("line_no"),
     ).select(*INGESTED_COLUMNS)
 
 
+def first_deliveries(classified: DataFrame) -> DataFrame:
+    """One row per transaction ID among valid lines, with ``loaded_at`` = received_at."""
+    valid = classified.where(F.col("status") == VALID)
+    return sales_of_first_lines(valid.groupBy("transaction_id").agg(first_line().alias("first")))
+
+
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """Lines that are neither skipped nor valid, with the first rule they fail."""
     return classified.where(F.col("status") == REJECTED).select(

@@ -1,36 +1,27 @@
-"""Continuous ingestion of delivered sales CSV files with Structured Streaming.
-
-Files land under a folder; each arrives whole. The stream reads each file as
-one text value (``wholetext``), splits it into numbered lines, classifies
-them with the batch rules (``sources.feed``) and passes the valid ones
-through ``dropDuplicates`` on the transaction ID. Spark's state store thus
-remembers every ID ever ingested, and a batch looks up only its own IDs
-instead of re-reading the stored sales. Each micro-batch then goes to
-``FeedBatchProcessor``, which
-
-1. writes the new sales and the rejected lines as partitions of two tables,
-2. folds the new sales into per-customer, per-product and per-day state
-   (the day totals read only the sale days the batch touches) and rescores
-   all customers,
-3. appends the batch to a commit log.
-
-Every write targets the partition of its own batch ID and overwrites it, and
-a batch already in the commit log is skipped, so a replay after a stop
-neither loses nor repeats a row. Spark's checkpoint records which files each
-batch read. States are versioned by batch ID; each version is written and
-read back, which keeps lineage short.
+"""Continuous ingestion of delivered sales lines with Structured Streaming.
+
+The stream reads the table of delivered lines (file name, line number, text,
+arrival time) as Parquet files are added to it, and checks the lines with the
+batch rules (``sources.feed``). A streaming aggregation keeps the first line of
+every transaction ID in the state store, so an ID is taken once, ever, and a
+batch looks up only its own IDs. ``FeedBatches`` stores each batch's new sales
+and folds them into the totals asked for.
+
+Every write goes to the partition of its own batch and replaces it, and a batch
+in the commit log is skipped, so a replay after a stop neither loses nor repeats
+a sale. Totals are versioned by batch; the last two versions stay.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -39,457 +30,243 @@ from pyspark.sql.types import (
 )
 
 from ledgerlens.functions import instant, whole_days_between
+from ledgerlens.operators.history import SNAPSHOT, totals_per_snapshot
 from ledgerlens.operators.rfm import SCORED_COLUMNS, score_metrics
-from ledgerlens.schemas import MONEY_SUM, SALE_RECORDS, SCORED_CUSTOMERS
+from ledgerlens.schemas import MONEY_SUM, SALE_RECORDS, SCORED_CUSTOMERS, TRANSACTION_FEED
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import feed
 
 BATCH = "batch_id"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-COMMITS = StructType(
-    [
-        StructField(BATCH, LongType()),
-        StructField("analysis_date", TimestampNTZType()),
-        StructField("new_sales", LongType()),
-        StructField("rejected", LongType()),
-    ]
-)
 
-CUSTOMER_STATE = StructType(
-    [
-        StructField("customer_id", StringType()),
-        StructField("last_purchase", TimestampNTZType()),
-        StructField("frequency", LongType()),
-        StructField("monetary", MONEY_SUM),
-    ]
-)
+def _schema(*fields: tuple) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in fields])
 
-PRODUCT_STATE = StructType(
-    [
-        StructField("product_id", StringType()),
-        StructField("lines", LongType()),
-        StructField("quantity", LongType()),
-        StructField("total_amount", MONEY_SUM),
-        StructField("margin", MONEY_SUM),
-    ]
-)
 
-DAILY_STATE = StructType(
-    [
-        StructField("sale_date", DateType()),
-        StructField("lines", LongType()),
-        StructField("customers", LongType()),
-        StructField("quantity", LongType()),
-        StructField("total_amount", MONEY_SUM),
-    ]
+COMMITS = _schema((BATCH, LongType()), ("files", IntegerType()), ("analysis_date", TimestampNTZType()))
+SALES = StructType(SALE_RECORDS.fields + _schema(("file_name", StringType()), ("line_no", LongType())).fields)
+CUSTOMERS = _schema(
+    ("customer_id", StringType()), ("last_purchase", TimestampNTZType()), ("frequency", LongType()), ("monetary", MONEY_SUM)
 )
-
-# Customers seen per sale day, for exact distinct counts without re-reading sales.
-DAY_CUSTOMERS = StructType([StructField("customer_id", StringType())])
-
-INGESTED = StructType(
-    SALE_RECORDS.fields + [StructField("file_name", StringType()), StructField("line_no", LongType())]
+PRODUCTS = _schema(
+    ("product_id", StringType()), ("lines", LongType()), ("quantity", LongType()), ("total_amount", MONEY_SUM), ("margin", MONEY_SUM)
 )
-
-QUARANTINE = StructType(
-    [
-        StructField("file_name", StringType()),
-        StructField("line_no", LongType()),
-        StructField("line", StringType()),
-        StructField("received_at", TimestampNTZType()),
-        StructField("reason", StringType()),
-    ]
+DAYS = _schema(
+    ("sale_date", DateType()), ("lines", LongType()), ("customers", LongType()), ("quantity", LongType()), ("total_amount", MONEY_SUM)
 )
+# Who bought on which day: distinct customers per day stay exact without reading the sales again.
+DAY_CUSTOMERS = _schema(("customer_id", StringType()), ("sale_date", DateType()))
+# Customers as scored after each delivered file; snapshot is the file's place in its batch, from 0.
+SCORES = StructType([StructField(SNAPSHOT, IntegerType()), *SCORED_CUSTOMERS.fields])
 
-SCORED = SCORED_CUSTOMERS
+#: Totals that can be kept, by table name. Scores need the customers' totals.
+TOTALS = {"customers": CUSTOMERS, "products": PRODUCTS, "days": DAYS, "scores": SCORES}
 
 
-def landing_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """A stream of raw lines from files landing under ``landing_dir``.
-
-    Columns: file_name (path relative to the landing folder), line_no
-    (from 1), line (without its newline) and received_at (the file's arrival
-    time). A final newline does not make an extra empty line. Files are
-    taken one per micro-batch, oldest first, and each file is read whole by
-    one task, so its lines stay in order up to the deduplication.
-    """
-    root = landing_dir.rstrip("/")
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1)
-        .load(root)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("modified"),
-        )
-    )
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    arrived = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("modified").cast("timestamp_ntz"))
-    relative = F.regexp_extract(F.col("path"), r"^.*?" + _escape(root.split("://")[-1]) + r"/(.*)$", 1)
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    return files.select(
-        relative.alias("file_name"),
-        arrived.alias("received_at"),
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "received_at")
-
-
-_SEEN_KIND, _SEEN_KEY = "__seen_valid", "__seen_key"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+def delivered_lines(spark: SparkSession, feed_path: str) -> DataFrame:
+    """Stream of checked lines from the Parquet files under ``feed_path`` (a pattern may name a single file)."""
+    return feed.classify_lines(spark.readStream.schema(TRANSACTION_FEED).parquet(feed_path))
 
 
-def first_delivered_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Classified landing lines in which each transaction ID appears once, ever.
+def new_sales(lines: DataFrame) -> DataFrame:
+    """Sales whose transaction ID no earlier batch had; the first delivered line of a batch counts.
 
-    Valid lines are deduplicated on their transaction ID in the streaming
-    state store; the state survives restarts through the checkpoint. The
-    first line that reaches the deduplication wins: files come one per
-    batch in arrival order, and a file's lines reach it in line order, so
-    that is the first delivery. Rejected and skipped lines are keyed by
-    file and line number, so every one of them passes.
+    The time of a batch is the same for all its rows, so an ID is new as long
+    as the first and the latest batch that had it are one.
     """
-    classified = feed.classify_lines(landing_lines(spark, landing_dir))
-    valid = F.col("status") == F.lit(feed.VALID)
-    line_key = F.concat_ws(":", F.col("line_no").cast("string"), F.col("file_name"))
-    return (
-        classified.withColumn(_SEEN_KIND, valid)
-        .withColumn(_SEEN_KEY, F.when(valid, F.col("transaction_id")).otherwise(line_key))
-        .dropDuplicates([_SEEN_KIND, _SEEN_KEY])
-        .drop(_SEEN_KIND, _SEEN_KEY)
-    )
-
-
-def _escape(text: str) -> str:
-    special = set(r"\.^$|?*+()[]{}")
-    return "".join("\\" + ch if ch in special else ch for ch in text)
-
-
-def _ensure(spark: SparkSession, path: str, schema: StructType, partition: str | None = BATCH) -> DataFrame:
-    """Read a table, creating it empty on first use (an empty append changes nothing)."""
-    empty = spark.createDataFrame([], schema if partition is None else StructType(schema.fields + [StructField(partition, LongType())]))
-    writer = empty.write.mode("append")
-    if partition is not None:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
-    full = schema if partition is None else StructType(schema.fields + [StructField(partition, LongType())])
-    return spark.read.schema(full).parquet(path)
-
-
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Overwrite this batch's partition only, so a replay rewrites the same rows."""
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
+    per_id = (
+        lines.where(F.col("status") == feed.VALID)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("transaction_id")
+        .agg(feed.first_line().alias("first"), F.min("batch_time").alias("since"), F.max("batch_time").alias("until"))
     )
+    return feed.sales_of_first_lines(per_id.where(F.col("since") == F.col("until")))
 
 
-@dataclass
-class FeedPaths:
-    root: str
+def _sum(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0))
 
-    @property
-    def sales(self) -> str:
-        return f"{self.root}/sales"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+class FeedBatches:
+    """The ``foreachBatch`` function of the sales stream; see the module docstring."""
 
-    @property
-    def customers(self) -> str:
-        return f"{self.root}/customer_state"
-
-    @property
-    def products(self) -> str:
-        return f"{self.root}/product_state"
-
-    @property
-    def daily(self) -> str:
-        return f"{self.root}/daily_state"
-
-    @property
-    def day_customers(self) -> str:
-        return f"{self.root}/day_customers"
-
-    @property
-    def scored(self) -> str:
-        return f"{self.root}/scored_customers"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/commits"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-
-def _with_batch(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField(BATCH, LongType())])
-
-
-def _with_day_batch(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField("sale_date", DateType()), StructField(BATCH, LongType())])
-
-
-class FeedBatchProcessor:
-    """The ``foreachBatch`` function of the feed stream; see the module docstring.
-
-    The three state folds are independent Spark jobs and run concurrently
-    from driver threads; customer rescoring follows the customer fold.
-    """
-
-    def __init__(self, spark: SparkSession, paths: FeedPaths, score_customers: bool = True):
-        self.spark = spark
-        self.paths = paths
-        self.score_customers = score_customers
+    def __init__(self, spark: SparkSession, work_dir: str, totals: Sequence[str]):
+        self.spark, self.work_dir, self.totals = spark, work_dir, totals
+        self.versions: list[int] = []
         checkpoint_dir(spark)
-        _ensure(spark, paths.commits, COMMITS, partition=None)
-        for path, schema in (
-            (paths.sales, INGESTED),
-            (paths.quarantine, QUARANTINE),
-            (paths.customers, CUSTOMER_STATE),
-            (paths.products, PRODUCT_STATE),
-            (paths.daily, DAILY_STATE),
-            (paths.scored, SCORED),
-        ):
-            _ensure(spark, path, schema)
-        day_pairs = StructType(DAY_CUSTOMERS.fields + [StructField("sale_date", DateType())])
-        _ensure(spark, paths.day_customers, day_pairs)
-
-    def _table(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(_with_batch(schema)).parquet(path)
-
-    def _version(self, path: str, schema: StructType, version: int | None) -> DataFrame:
-        """A state table as of a committed batch (empty before the first one)."""
-        table = self._table(path, schema)
-        if version is None:
-            return table.where(F.lit(False)).drop(BATCH)
-        return table.where(F.col(BATCH) == F.lit(version)).drop(BATCH)
-
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        commits = spark.read.schema(COMMITS).parquet(self.paths.commits)
-        log = commits.agg(
-            F.max(F.when(F.col(BATCH) < batch_id, F.col(BATCH))).alias("previous"),
-            F.max(F.when(F.col(BATCH) < batch_id, F.col("analysis_date"))).alias("previous_date"),
-            F.count_if(F.col(BATCH) == batch_id).alias("done"),
+        # An empty append creates the log on first use and changes nothing later.
+        spark.createDataFrame([], COMMITS).write.mode("append").parquet(f"{work_dir}/commits")
+
+    def __call__(self, sales: DataFrame, batch_id: int) -> None:
+        commits = self.spark.read.schema(COMMITS).parquet(f"{self.work_dir}/commits")
+        earlier = F.col(BATCH) < batch_id
+        previous, latest_sale, done = commits.agg(
+            F.max(F.when(earlier, F.col(BATCH))), F.max(F.when(earlier, F.col("analysis_date"))), F.count_if(F.col(BATCH) == batch_id)
         ).first()
-        if log["done"] > 0:
+        if done:
             return
-        previous, previous_date = log["previous"], log["previous_date"]
-
-        classified = lines.persist()
-        _write_partition(feed.first_deliveries(classified), self.paths.sales, batch_id)
-        rejects = feed.rejected_lines(classified)
-        _write_partition(rejects, self.paths.quarantine, batch_id)
-        rejected = rejects.count()
-        classified.unpersist()
-
-        added = self._table(self.paths.sales, INGESTED).where(F.col(BATCH) == batch_id).drop(BATCH).persist()
-        summary = added.agg(F.count(F.lit(1)), F.max("transaction_date")).first()
-        new_sales, latest_sale = summary[0], summary[1]
-        known = [d for d in (previous_date, latest_sale) if d is not None]
-        analysis_date = max(known) if known else None
-
-        def customers_then_scores() -> None:
-            self._fold_customers(added, batch_id, previous)
-            if self.score_customers and analysis_date is not None:
-                self._rescore(batch_id, analysis_date)
-
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            futures = [
-                pool.submit(customers_then_scores),
-                pool.submit(self._fold_products, added, batch_id, previous),
-                pool.submit(self._fold_days, added, batch_id, previous),
-            ]
-            for future in futures:
-                future.result()
-        added.unpersist()
-        spark.createDataFrame([(batch_id, analysis_date, new_sales, rejected)], COMMITS).write.mode(
-            "append"
-        ).parquet(self.paths.commits)
-
-    def _fold_customers(self, added: DataFrame, batch_id: int, previous: int | None) -> None:
-        delta = (
-            added.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(
-                F.max("transaction_date").alias("last_purchase"),
-                F.count(F.lit(1)).alias("frequency"),
-                F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM).alias("monetary"),
-            )
-        )
-        merged = (
-            self._version(self.paths.customers, CUSTOMER_STATE, previous)
-            .unionByName(delta)
-            .groupBy("customer_id")
-            .agg(
-                F.max("last_purchase").alias("last_purchase"),
-                F.sum("frequency").cast("long").alias("frequency"),
-                F.sum("monetary").cast(MONEY_SUM).alias("monetary"),
+        self._write(sales, "sales", batch_id)
+        added = stored_table(self.spark, self.work_dir, "sales", SALES, batch_id).persist()
+        by_arrival = Window.orderBy("loaded_at", "file_name")
+        # One row per delivered file of the batch.
+        files = (
+            added.groupBy("loaded_at", "file_name")
+            .agg(F.max("transaction_date").alias("latest"))
+            .select(
+                "file_name",
+                "loaded_at",
+                (F.row_number().over(by_arrival) - 1).alias(SNAPSHOT),
+                F.greatest(F.max("latest").over(by_arrival), instant(latest_sale)).alias("analysis_date"),
             )
+            .persist()
         )
-        _write_partition(merged, self.paths.customers, batch_id)
+        count, analysis_date = files.agg(F.count(F.lit(1)), F.max("analysis_date")).first()
+        if count:
+            for name in self.totals:
+                getattr(self, f"_add_{name}")(added, files, count, batch_id, previous)
+            self.spark.createDataFrame([(batch_id, count, analysis_date)], COMMITS).write.mode("append").parquet(f"{self.work_dir}/commits")
+            self._drop_old_versions(batch_id)
+        files.unpersist()
+        added.unpersist()
 
-    def _fold_products(self, added: DataFrame, batch_id: int, previous: int | None) -> None:
-        delta = added.groupBy("product_id").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
-            F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM).alias("total_amount"),
-            F.coalesce(F.sum("margin"), F.lit(0)).cast(MONEY_SUM).alias("margin"),
-        )
-        merged = (
-            self._version(self.paths.products, PRODUCT_STATE, previous)
-            .unionByName(delta)
-            .groupBy("product_id")
-            .agg(
-                F.sum("lines").cast("long").alias("lines"),
-                F.sum("quantity").cast("long").alias("quantity"),
-                F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"),
-                F.sum("margin").cast(MONEY_SUM).alias("margin"),
-            )
-        )
-        _write_partition(merged, self.paths.products, batch_id)
-
-    def _fold_days(self, added: DataFrame, batch_id: int, previous: int | None) -> None:
-        """Add the batch to the totals of the sale days it touches, late lines
-        included; other days carry over unchanged.
-
-        Lines, units and revenue simply add up. Distinct customers stay exact
-        through a table of (sale day, customer) pairs partitioned by day: the
-        batch reads only the days it touches and counts the pairs not seen
-        before. The pairs are written under (day, batch) partitions, so a
-        replay of the batch rewrites the same files.
-        """
-        sale_date = F.to_date("transaction_date").alias("sale_date")
-        # The distinct sale days of one delivered file: a short list.
-        touched = [r[0] for r in added.select(sale_date).distinct().collect()]
-        pairs = added.where(F.col("customer_id").isNotNull()).select(sale_date, "customer_id").distinct()
-        seen = (
-            self.spark.read.schema(_with_day_batch(DAY_CUSTOMERS))
-            .parquet(self.paths.day_customers)
-            .where(F.col("sale_date").isin(touched) & (F.col(BATCH) < batch_id))
-            .select("sale_date", "customer_id")
-        )
-        # Checkpointed, so the write below never reads the table it writes into.
-        first_seen = pairs.join(seen, ["sale_date", "customer_id"], "left_anti").checkpoint()
-        # One file per touched day: the pairs of one delivered file are few.
+    def _write(self, rows: DataFrame, table: str, batch_id: int, *partitions: str) -> None:
+        """Replace this batch's partition only, so a replay writes the same rows again."""
         (
-            first_seen.repartition("sale_date")
-            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+            rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_date", BATCH)
-            .parquet(self.paths.day_customers)
-        )
-        new_customers = first_seen.groupBy("sale_date").agg(F.count(F.lit(1)).alias("customers"))
-        delta = (
-            added.groupBy(sale_date)
-            .agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
-                F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM).alias("total_amount"),
-            )
-            .join(new_customers, "sale_date", "left")
-            .select(
-                "sale_date",
-                "lines",
-                F.coalesce("customers", F.lit(0)).alias("customers"),
-                "quantity",
-                "total_amount",
-            )
+            .partitionBy(*partitions, BATCH)
+            .parquet(f"{self.work_dir}/{table}")
         )
+
+    def _merge(self, delta: DataFrame, table: str, batch_id: int, previous: int | None) -> None:
+        """Write the next version: the previous one plus ``delta``, added up by the first column."""
+        key, *values = TOTALS[table].fields
         merged = (
-            self._version(self.paths.daily, DAILY_STATE, previous)
+            stored_table(self.spark, self.work_dir, table, TOTALS[table], previous)
             .unionByName(delta)
-            .groupBy("sale_date")
+            .groupBy(key.name)
             .agg(
-                F.sum("lines").cast("long").alias("lines"),
-                F.sum("customers").cast("long").alias("customers"),
-                F.sum("quantity").cast("long").alias("quantity"),
-                F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"),
+                *[
+                    (F.max if isinstance(v.dataType, TimestampNTZType) else F.sum)(v.name).cast(v.dataType).alias(v.name)
+                    for v in values
+                ]
             )
         )
-        _write_partition(merged, self.paths.daily, batch_id)
-
-    def _rescore(self, batch_id: int, analysis_date) -> None:
-        state = self._version(self.paths.customers, CUSTOMER_STATE, batch_id)
-        metrics = state.select(
-            "customer_id",
-            whole_days_between("last_purchase", instant(analysis_date)).cast("long").alias("recency"),
-            "frequency",
-            "monetary",
-        ).persist()
-        _write_partition(score_metrics(metrics, "keep"), self.paths.scored, batch_id)
-        metrics.unpersist()
+        self._write(merged, table, batch_id)
 
+    def _add_customers(self, added: DataFrame, files: DataFrame, count: int, batch_id: int, previous: int | None) -> None:
+        self._merge(_customer_changes(added, "customer_id"), "customers", batch_id, previous)
 
-def start_feed_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    work_dir: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start (or resume from its checkpoint) the ingestion stream.
+    def _add_products(self, added: DataFrame, files: DataFrame, count: int, batch_id: int, previous: int | None) -> None:
+        delta = added.groupBy("product_id").agg(
+            F.count(F.lit(1)).alias("lines"), *[_sum(c).alias(c) for c in ("quantity", "total_amount", "margin")]
+        )
+        self._merge(delta, "products", batch_id, previous)
+
+    def _add_days(self, added: DataFrame, files: DataFrame, count: int, batch_id: int, previous: int | None) -> None:
+        """Late lines count for the day of their sale. Only the days that the batch touches are read."""
+        sales = added.withColumn("sale_date", F.to_date("transaction_date"))
+        # The calendar days of the batch: a short list.
+        touched = [day for (day,) in sales.select("sale_date").distinct().collect()]
+        known = (
+            stored_table(self.spark, self.work_dir, "day_customers", DAY_CUSTOMERS, None if previous is None else range(previous + 1))
+            .where(F.col("sale_date").isin(touched))
+        )
+        pairs = sales.where(F.col("customer_id").isNotNull()).select("sale_date", "customer_id").distinct()
+        # Checkpointed, because the next write goes to the table that this reads.
+        first_seen = pairs.join(known, ["sale_date", "customer_id"], "left_anti").checkpoint()
+        self._write(first_seen.repartition("sale_date"), "day_customers", batch_id, "sale_date")
+        customers = first_seen.groupBy("sale_date").agg(F.count(F.lit(1)).alias("customers"))
+        delta = sales.groupBy("sale_date").agg(
+            F.count(F.lit(1)).alias("lines"), *[_sum(c).alias(c) for c in ("quantity", "total_amount")]
+        )
+        delta = delta.join(customers, "sale_date", "left").fillna(0, ["customers"])
+        self._merge(delta, "days", batch_id, previous)
+
+    def _add_scores(self, added: DataFrame, files: DataFrame, count: int, batch_id: int, previous: int | None) -> None:
+        """Score all customers as they stood after each delivered file."""
+        placed = added.join(files.select("loaded_at", "file_name", SNAPSHOT), ["loaded_at", "file_name"])
+        changes = _customer_changes(placed, SNAPSHOT, "customer_id")
+        before = stored_table(self.spark, self.work_dir, "customers", CUSTOMERS, previous).withColumn(SNAPSHOT, F.lit(-1))
+        metrics = (
+            totals_per_snapshot(changes.unionByName(before), 0, count - 1)
+            .join(files.select(SNAPSHOT, "analysis_date"), SNAPSHOT)
+            .withColumn("recency", whole_days_between("last_purchase", "analysis_date").cast("long"))
+            .select(SNAPSHOT, "customer_id", "recency", "frequency", "monetary")
+            .persist()
+        )
+        self._write(score_metrics(metrics, "keep", by=[SNAPSHOT]), "scores", batch_id)
+        metrics.unpersist()
 
-    The seen-ID state grows with every sale ever ingested, so a session
-    still on the in-memory default state store is switched to RocksDB,
-    which keeps state on executor disk and in the checkpoint.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if "HDFSBackedStateStoreProvider" in (spark.conf.get(key, None) or "HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-    paths = FeedPaths(work_dir)
-    writer = (
-        first_delivered_lines(spark, landing_dir)
-        .writeStream.foreachBatch(FeedBatchProcessor(spark, paths))
-        .option("checkpointLocation", paths.checkpoint)
+    def _drop_old_versions(self, batch_id: int) -> None:
+        """Remove the totals that this object wrote before the last two batches."""
+        self.versions.append(batch_id)
+        if len(self.versions) > 2:
+            old = self.versions.pop(0)
+            jvm = self.spark.sparkContext._jvm
+            for table in self.totals:
+                path = jvm.org.apache.hadoop.fs.Path(f"{self.work_dir}/{table}/{BATCH}={old}")
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _customer_changes(sales: DataFrame, *keys: str) -> DataFrame:
+    return sales.where(F.col("customer_id").isNotNull()).groupBy(*keys).agg(
+        F.max("transaction_date").alias("last_purchase"),
+        F.count(F.lit(1)).alias("frequency"),
+        _sum("total_amount").cast(MONEY_SUM).alias("monetary"),
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
 
 
-def _latest_version(spark: SparkSession, paths: FeedPaths, path: str, schema: StructType) -> DataFrame:
-    last = spark.read.schema(COMMITS).parquet(paths.commits).agg(F.max(BATCH)).first()[0]
-    table = spark.read.schema(StructType(schema.fields + [StructField(BATCH, LongType())])).parquet(path)
-    return table.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+def stored_table(spark: SparkSession, work_dir: str, table: str, schema: StructType, batches: int | range | None) -> DataFrame:
+    """The rows that one batch, or a range of batches, wrote to a table; none for None."""
+    if batches is None:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(f"{work_dir}/{table}")
+    first, last = (batches[0], batches[-1]) if isinstance(batches, range) else (batches, batches)
+    return rows.where(F.col(BATCH).between(first, last)).select(*schema.fieldNames())
 
 
-def ingested_sales(spark: SparkSession, work_dir: str) -> DataFrame:
-    """All sales the stream has stored, one row per transaction ID."""
-    paths = FeedPaths(work_dir)
-    committed = spark.read.schema(COMMITS).parquet(paths.commits).select(BATCH)
-    table = spark.read.schema(StructType(INGESTED.fields + [StructField(BATCH, LongType())])).parquet(paths.sales)
-    return table.join(committed, BATCH, "left_semi").select(*feed.INGESTED_COLUMNS)
-
+def start_sales(
+    spark: SparkSession, feed_path: str, work_dir: str, totals: Sequence[str] = tuple(TOTALS), every: str | None = None
+) -> StreamingQuery:
+    """Start, or resume, the stream of new sales and the ``totals`` kept from them.
 
-def customer_metrics(spark: SparkSession, work_dir: str) -> DataFrame:
-    paths = FeedPaths(work_dir)
-    state = _latest_version(spark, paths, paths.customers, CUSTOMER_STATE)
-    return state.select("customer_id", F.col("last_purchase"), "frequency", "monetary")
+    It takes what is there and ends, or looks again ``every`` so often (such as
+    '30 seconds'). The seen IDs grow with the sales, so they are kept in
+    RocksDB, on the executors' disks and in the checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    # Scores start from the customers' totals before the batch.
+    kept = [name for name in TOTALS if name in totals or (name == "customers" and "scores" in totals)]
+    writer = new_sales(delivered_lines(spark, feed_path)).writeStream.outputMode("update")
+    writer = writer.foreachBatch(FeedBatches(spark, work_dir, kept)).option("checkpointLocation", f"{work_dir}/_sales_checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def product_revenue(spark: SparkSession, work_dir: str) -> DataFrame:
-    paths = FeedPaths(work_dir)
-    return _latest_version(spark, paths, paths.products, PRODUCT_STATE).select(
-        "product_id", "lines", "quantity", "total_amount", "margin"
-    )
+def start_quarantine(spark: SparkSession, feed_path: str, work_dir: str, every: str | None = None) -> StreamingQuery:
+    """Start, or resume, the stream that appends rejected lines and their reasons to ``work_dir``/quarantine."""
+    writer = feed.rejected_lines(delivered_lines(spark, feed_path)).writeStream.format("parquet")
+    writer = writer.option("path", f"{work_dir}/quarantine").option("checkpointLocation", f"{work_dir}/_quarantine_checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def daily_revenue(spark: SparkSession, work_dir: str) -> DataFrame:
-    paths = FeedPaths(work_dir)
-    return _latest_version(spark, paths, paths.daily, DAILY_STATE).select(
-        "sale_date", "lines", "customers", "quantity", "total_amount"
-    )
+def _last_commit(spark: SparkSession, work_dir: str) -> tuple[int | None, int | None]:
+    last = spark.read.schema(COMMITS).parquet(f"{work_dir}/commits").agg(F.max(F.struct(BATCH, "files"))).first()[0]
+    return tuple(last) if last else (None, None)
 
 
-def scored_customers(spark: SparkSession, work_dir: str) -> DataFrame:
-    paths = FeedPaths(work_dir)
-    return _latest_version(spark, paths, paths.scored, SCORED).select(*SCORED_COLUMNS)
+def ingested_sales(spark: SparkSession, work_dir: str) -> DataFrame:
+    """All sales taken so far, one row per transaction ID."""
+    last, _ = _last_commit(spark, work_dir)
+    return stored_table(spark, work_dir, "sales", SALES, None if last is None else range(last + 1)).select(*feed.INGESTED_COLUMNS)
+
+
+def current_totals(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
+    """The latest totals of a table named in ``TOTALS``; of the scores, those after the last file."""
+    last, files = _last_commit(spark, work_dir)
+    rows = stored_table(spark, work_dir, table, TOTALS[table], last)
+    if table == "scores":
+        rows = rows.where(F.col(SNAPSHOT) == (files or 0) - 1).select(*SCORED_COLUMNS)
+    return rows
