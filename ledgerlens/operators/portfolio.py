@@ -98,7 +98,11 @@ def quadrant(high_share: Column, high_growth: Column, low_growth: Column) -> Col
 
 
 def _with_total(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``__total``, the sum of total_amount over all rows (or per ``by`` group)."""
+    """Add ``__total``, the sum of total_amount over all rows (or per ``by`` group).
+
+    ``df`` is kept in the cache, so the sales behind it are read and grouped once.
+    """
+    df = df.persist()
     if not by:
         return df.withColumn("__total", df.select(_sum0("total_amount", MONEY_TOTAL)).scalar())
     totals = df.groupBy(*by).agg(_sum0("total_amount", MONEY_TOTAL).alias("__total"))
@@ -153,7 +157,7 @@ def abc_classify(products: DataFrame, a: float = 80, b: float = 95, by: Sequence
     percentages are NULL and every class is C. With ``by`` the classes are
     formed within each group.
     """
-    base = _with_total(products, by).persist()
+    base = _with_total(products, by)
     ranked = running_sum(
         base, "total_amount", "total_amount", descending=True, tiebreak=["product_id"], by=by, out="__running"
     )

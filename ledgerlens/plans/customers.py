@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import portfolio, products, quantiles, rfm, segments
 from ledgerlens.plans.sql_parts import ABC_CTE, METRICS_CTE, SCORED_CTE, SEGMENT_STATS_CTE
+from ledgerlens.schemas import SCORED_CUSTOMERS
+from ledgerlens.session import new_run_dir
 from ledgerlens.sources.tables import read_sale_records
 
 # The drill-down shows this segment unless another is chosen.
@@ -18,9 +20,20 @@ DRILLDOWN_SEGMENT = "Champions"
 METRICS_AS_OF = "2024-07-01 00:00:00"
 
 
-def scored_customers(spark: SparkSession, data_dir: str, on_duplicate_edges: str = "raise") -> DataFrame:
-    """Customers of the sales table, scored and segmented."""
-    return rfm.rfm_segmentation(read_sale_records(spark, data_dir), on_duplicate_edges=on_duplicate_edges)
+def scored_customers(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    """Customers scored and segmented: those saved under ``scores_dir``, or scored anew from the sales table."""
+    if scores_dir:
+        return spark.read.schema(SCORED_CUSTOMERS).parquet(f"{scores_dir}/customers")
+    return rfm.rfm_segmentation(read_sale_records(spark, data_dir))
+
+
+def save_scores(scored: DataFrame, scores_dir: str) -> None:
+    """Write the scored customers, customers per segment and means per segment under ``scores_dir``."""
+    spark = scored.sparkSession
+    scored.write.mode("overwrite").parquet(f"{scores_dir}/customers")
+    saved = spark.read.schema(SCORED_CUSTOMERS).parquet(f"{scores_dir}/customers")
+    segments.segment_counts(saved).write.mode("overwrite").parquet(f"{scores_dir}/segment_counts")
+    segments.segment_stats(saved).write.mode("overwrite").parquet(f"{scores_dir}/segment_means")
 
 
 def analysis_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +61,18 @@ def quantile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles.quantile_scores(metrics).select("customer_id", "r_score", "f_score", "m_score")
 
 
-def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_customers(spark, data_dir)
+def rfm_segmentation(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    """Score all customers and save them with their segment report, for the report jobs to read.
+
+    The tables go under ``scores_dir``, or a folder of this run.
+    """
+    scores_dir = scores_dir or new_run_dir(spark, "rfm_segmentation")
+    save_scores(scored_customers(spark, data_dir), scores_dir)
+    return scored_customers(spark, data_dir, scores_dir)
 
 
 def rfm_segmentation_keep_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_customers(spark, data_dir, on_duplicate_edges="keep")
+    return rfm.rfm_segmentation(read_sale_records(spark, data_dir), on_duplicate_edges="keep")
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,40 +81,42 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.assign_segments(rfm.rfm_code(scored)).select(*rfm.SCORED_COLUMNS)
 
 
-def rfm_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.rfm_code_counts(scored_customers(spark, data_dir))
+def rfm_code_counts(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    return segments.rfm_code_counts(scored_customers(spark, data_dir, scores_dir))
 
 
-def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_counts(scored_customers(spark, data_dir))
+def segment_counts(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    return segments.segment_counts(scored_customers(spark, data_dir, scores_dir))
 
 
-def segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_stats(scored_customers(spark, data_dir))
+def segment_stats(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    return segments.segment_stats(scored_customers(spark, data_dir, scores_dir))
 
 
-def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_report(segments.segment_stats(scored_customers(spark, data_dir)))
+def segment_report(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    return segments.segment_report(segments.segment_stats(scored_customers(spark, data_dir, scores_dir)))
 
 
-def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_profile(segments.segment_stats(scored_customers(spark, data_dir)))
+def segment_profile(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    return segments.segment_profile(segments.segment_stats(scored_customers(spark, data_dir, scores_dir)))
 
 
-def distinct_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.distinct_segments(scored_customers(spark, data_dir))
+def distinct_segments(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    return segments.distinct_segments(scored_customers(spark, data_dir, scores_dir))
 
 
 def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_kpis(rfm_metrics(spark, data_dir))
 
 
-def segment_drilldown(spark: SparkSession, data_dir: str, segment: str | None = DRILLDOWN_SEGMENT) -> DataFrame:
-    return segments.customers_in_segment(scored_customers(spark, data_dir), segment)
+def segment_drilldown(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, segment: str | None = DRILLDOWN_SEGMENT
+) -> DataFrame:
+    return segments.customers_in_segment(scored_customers(spark, data_dir, scores_dir), segment)
 
 
-def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_revenue_share(scored_customers(spark, data_dir))
+def segment_revenue_share(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    return segments.segment_revenue_share(scored_customers(spark, data_dir, scores_dir))
 
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,12 @@ def test_late_row_changes_equal_two_scorings(spark, sf001):
         for r in history.late_row_segment_changes(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_month_end_counts_equal_a_scoring_of_that_month(spark, sf001):
+    tx = read_sale_records(spark, sf001)
+    end = "2023-07-31 23:59:59.999999"
+    then = tx.where(F.col("transaction_date") <= F.lit(end).cast("timestamp_ntz"))
+    want = Counter(_segments(rfm.rfm_segmentation(then, as_of=end, on_duplicate_edges="keep")).values())
+    got = history.monthly_segment_counts(spark, sf001).where("month = '2023-07'").collect()
+    assert {r.segment: r.customers for r in got} == dict(want)

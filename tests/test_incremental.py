@@ -35,3 +35,25 @@ def test_stopped_refresh_resumes_to_the_batch_result(spark, sf0001, scratch_dir)
     got = spark.read.parquet(f"{work}/scored").where(F.col("load_day") == F.lit(day)).select(*SCORED_COLUMNS)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_sales_loaded_later_on_a_committed_day_are_merged(spark, sf0001, scratch_dir):
+    tx = read_sale_records(spark, sf0001)
+    last = tx.agg(F.max("loaded_at")).first()[0]
+    morning = tx.where(F.col("loaded_at") < F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz"))
+    evening = tx.limit(5).withColumn("loaded_at", F.lit(f"{last.date()} 23:59:59").cast("timestamp_ntz")).persist()
+    work = f"{scratch_dir}/refresh"
+    refresh_by_load_day(spark, morning, work, days_per_job=1000)
+    got = refresh_by_load_day(spark, tx.unionByName(evening), work)
+    want = rfm.rfm_segmentation(tx.unionByName(evening), on_duplicate_edges="keep").select(*SCORED_COLUMNS)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_reports_read_saved_scores(spark, sf001, scratch_dir):
+    saved = customers.rfm_segmentation(spark, sf001, scratch_dir)
+    assert saved.columns[0] == "customer_id"
+    for job, table in ((customers.segment_counts, "segment_counts"), (customers.segment_stats, "segment_means")):
+        anew, report = job(spark, sf001), job(spark, "no-such-folder", scratch_dir)
+        written = spark.read.parquet(f"{scratch_dir}/{table}")
+        assert sorted(anew.collect()) == sorted(report.collect()) == sorted(written.collect())
