@@ -53,7 +53,7 @@ def quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quantiles.approx_quantile_edges(rfm.rfm_metrics(read_sale_records(spark, data_dir)))
+    return quantiles.approx_quantile_edges(rfm.rfm_metrics(read_sale_records(spark, data_dir)).persist())
 
 
 def quantile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def rfm_segmentation_keep_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    metrics = rfm.rfm_metrics(read_sale_records(spark, data_dir))
+    metrics = rfm.rfm_metrics(read_sale_records(spark, data_dir)).persist()
     scored = quantiles.approx_quantile_scores(metrics)
     return rfm.assign_segments(rfm.rfm_code(scored)).select(*rfm.SCORED_COLUMNS)
 
