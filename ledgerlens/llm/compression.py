@@ -3,12 +3,13 @@ text that hardly packs at all is noise.
 
 Every document is compressed with zstandard as a whole and in fixed chunks.
 A ratio is compressed size over text size; short texts pack worse than long
-ones, so the allowed band depends on the length. A few plain counts (symbols,
+ones, so the limits depend on the length. A few plain counts (symbols,
 repeated lines, repeated phrases) come with the verdict.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,15 +20,30 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.llm import text as T
 from ledgerlens.llm.documents import read_documents
 
-#: From how many bytes on a band holds, its lowest and its highest ratio.
-BANDS = (
-    (0, 0.0, 9.9),
-    (200, 0.25, 0.98),
-    (500, 0.30, 0.88),
-    (1_000, 0.30, 0.80),
-    (4_000, 0.27, 0.74),
-    (16_000, 0.24, 0.72),
+#: Bytes, and the lowest and highest ratio of a text of that length. Between two lengths
+#: the limits go straight with the logarithm of the length. They lie some 3 % outside the
+#: ratios of texts labelled good; another kind of text may need limits of its own.
+#: Below 130 bytes zstandard packs good text no better than noise.
+LIMITS = (
+    (1, 0.0, 10.0),
+    (20, 0.0, 1.5),
+    (60, 0.70, 1.20),
+    (100, 0.65, 1.12),
+    (150, 0.60, 0.985),
+    (200, 0.58, 0.88),
+    (300, 0.565, 0.80),
+    (500, 0.545, 0.75),
+    (700, 0.505, 0.70),
+    (1_000, 0.468, 0.645),
+    (1_500, 0.452, 0.61),
+    (2_000, 0.446, 0.58),
+    (4_000, 0.428, 0.53),
+    (8_000, 0.408, 0.49),
+    (16_000, 0.392, 0.465),
+    (32_000, 0.370, 0.455),
+    (128_000, 0.340, 0.43),
 )
+LOG_BYTES, LOWEST, HIGHEST = np.log([n for n, _, _ in LIMITS]), [low for _, low, _ in LIMITS], [high for _, _, high in LIMITS]
 CHUNK_BYTES = 8_192
 PHRASE_WORDS = 5
 SYMBOLS = b"#*$%&|<>"
@@ -76,17 +92,13 @@ def text_counts(texts: T.Texts) -> dict[str, np.ndarray]:
     }
 
 
-def band(size: int) -> tuple[float, float]:
-    return next((low, high) for least, low, high in reversed(BANDS) if size >= least)
-
-
 def outside(ratio: float, size: int) -> bool:
-    low, high = band(size)
-    return not low <= ratio <= high
+    at = math.log(size)
+    return not np.interp(at, LOG_BYTES, LOWEST) <= ratio <= np.interp(at, LOG_BYTES, HIGHEST)
 
 
 def ratios(packer: zstandard.ZstdCompressor, data: bytes) -> tuple[float, float, bool]:
-    """Ratio of the whole text, the share of its bytes in chunks outside their band, and whether it passes."""
+    """Ratio of the whole text, the share of its bytes in chunks outside their limits, and whether it passes."""
     if not data:
         return 1.0, 0.0, True
     whole = len(packer.compress(data)) / len(data)
@@ -103,7 +115,7 @@ def compression_rules(documents: DataFrame, level: int = 3) -> DataFrame:
 
     A document is kept unless it has under ten words, over a fifth of its words
     stand in phrases that it repeats, its compression ratio lies outside the
-    band for its length, or chunks outside theirs make up over half of it.
+    limits for its length, or chunks outside theirs make up over half of it.
     Null and empty texts have no words and are not kept. Repeated rows are
     judged one by one; columns other than doc_id and text are ignored.
     """

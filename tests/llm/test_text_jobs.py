@@ -181,6 +181,24 @@ def test_compression_rules_and_counts(docs, rows, nothing):
     assert compression.compression_rules(nothing).count() == 0
 
 
+def test_compression_tells_text_from_noise(spark):
+    """Prose is kept; noise made up for the test is not, from 150 bytes on."""
+    prose = (
+        "The shop opens at nine and closes when the last customer has left. On Mondays a van brings bread, milk and vegetables "
+        "from two farms nearby, and whoever comes early can choose. My aunt used to work there before she moved to the coast; "
+        "she still asks about the old scales, the cat in the window, and whether anybody has repaired the bell above the door. "
+        "Nobody has, of course. People knock on the counter instead, which seems to suit everyone except the owner's brother."
+    )
+    rng = random.Random(5)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    noise = " ".join("".join(rng.choices(signs, k=9)) for _ in range(400))
+    sizes = (150, 200, 300, 450)
+    texts = [(n, prose[:n]) for n in sizes] + [(-n, noise[:n]) for n in (*sizes, 700, 1_500, 3_900)]
+    got = compression.compression_rules(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if r.kept} == set(sizes)
+
+
 def test_reader_slopes_match_differences():
     rng, reader = np.random.default_rng(0), AttentiveReader(3, 2)
     reader.weights = {k: v.astype(np.float64) for k, v in reader.weights.items()}
