@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import text as T
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.documents import read_documents, stored
+from ledgerlens.llm.documents import packed, read_documents, stored, unpacked
 
 #: n-grams are told apart by 50 bits of their hash.
 VALUE_BITS = 50
@@ -265,17 +265,12 @@ def similar_pairs(documents: DataFrame, placed: DataFrame, size: int, percent: i
     return texts.mapInArrow(spread, declared).repartition("block").sortWithinPartitions("block").mapInArrow(multiply, "a bigint, b bigint")
 
 
-def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
+def linked_documents(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """number, doc_id, n (how many n-grams) and component, the smallest number reachable by links.
 
-    Two documents link if ``percent`` % of the ``size``-word n-grams that either
-    has are in both. Words are cut at white space, A-Z in lower case. Texts
-    without words, null ones too, have no n-grams and link with nothing. Rows
-    that share a doc_id are linked with each other; so are rows with a null one.
-    Other columns are ignored.
+    ``documents`` has number, doc_id and text. Rows with one number are linked.
     """
-    text = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    documents = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("number"), "doc_id", text.alias("text"))
+    documents = documents.withColumn("text", F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
     features = stored(set_features(documents, size), "ngram-sets")
     same = features.where("n > 0").groupBy("n", "set1", "set2").agg(F.min("number").alias("first"))
     members = features.join(same, ["n", "set1", "set2"], "left").select("number", "doc_id", "n", F.coalesce("first", "number").alias("first"))
@@ -284,16 +279,39 @@ def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     placed = stored(blocks(firsts, connected_components(candidate_links(dealt_parts(documents, size, percent)))), "blocks")
     links = similar_pairs(documents, placed, size, percent).union(members.where("number != first").select("number", "first"))
     found = connected_components(links).withColumnRenamed("node", "number")
-    return members.join(found, "number", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "number")).alias("component_id")
+    return members.join(found, "number", "left").select("number", "doc_id", "n", F.coalesce("component", "number").alias("component"))
+
+
+def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
+
+    Two documents link if ``percent`` % of the ``size``-word n-grams that either
+    has are in both. Words are cut at white space, A-Z in lower case. Texts
+    without words, null ones too, have no n-grams and link with nothing. Rows
+    that share a doc_id are linked with each other; so are rows with a null one.
+    Other columns are ignored.
+    """
+    number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("number")
+    return linked_documents(documents.select(number, "doc_id", "text"), size, percent).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component_id")
     )
 
 
 def one_of_each_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that are similar to one with a smaller doc_id, directly or over others."""
-    groups = similar_groups(documents, size, percent)
-    gone = groups.where("component_id != doc_id").select("doc_id")
-    return documents.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(*documents.columns)
+    """One row of each group of similar texts, that with the smallest doc_id, and all texts without words.
+
+    Rows are told apart by doc_id and text, so ids may repeat or be null. Of
+    rows equal in both, one stays.
+    """
+    rows = packed(documents)
+    linked = linked_documents(rows.select(F.col("row_key").alias("number"), "rest.doc_id", "text"), size, percent).where("n > 0")
+    keys = linked.groupBy("number").agg(F.min("doc_id").alias("doc_id"), F.min("component").alias("component"), F.count(F.lit(1)).alias("times"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "number", "times")).alias("first")
+    firsts = stored(keys.groupBy("component").agg(first).select(F.col("first.number").alias("row_key"), "first.times"), "group-firsts")
+    gone = keys.select(F.col("number").alias("row_key")).join(firsts.where("times = 1"), "row_key", "left_anti")
+    repeated = stored(firsts.where("times > 1").select("row_key"), "repeated-firsts")  # few as a rule, then found without a shuffle
+    once = rows.join(gone.hint("shuffle_hash"), "row_key", "left_anti")
+    return unpacked(once.union(rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])), documents)
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

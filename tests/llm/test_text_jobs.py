@@ -129,6 +129,19 @@ def test_jaccard_groups(docs, rows, nothing, size, percent):
     assert jaccard.similar_groups(nothing, size, percent).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Copies with one id or none, and two texts under one id."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(1, a), (2, a + " more"), (2, b), (3, c), (3, c), (None, d), (None, d), (None, d + " more"), (None, b), (4, ""), (4, ""), (None, None)]
+    docs = spark.createDataFrame([(i, text, "own") for i, text in rows], "doc_id bigint, text string, row_key string").repartition(3)
+    got = jaccard.one_of_each_group(docs)
+    assert got.columns == docs.columns
+    kept = Counter((r.doc_id, r.text) for r in got.where("row_key = 'own'").collect())
+    last = next(text for i, text in kept if i is None and text)
+    assert last in (d, d + " more")
+    assert kept == Counter([(1, a), (2, b), (3, c), (None, last), (4, ""), (4, ""), (None, None)])
+
+
 def test_contamination_counts_words_in_shared_windows(spark, docs, rows, nothing):
     passage = rows[-2][1]
     bench = spark.createDataFrame([(1, passage[40:200]), (10, "a B"), (2, None), (None, "x"), (3, "")], "item_id int, text string")
