@@ -109,11 +109,11 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int = WINDO
                         yield T.batch(schema, key, none[row], at - words.first[row], np.full(len(at), n), T.window_hashes(hashes, n)[at], T.window_hashes(hashes, n, 1)[at])
 
     found = documents.select("row_key", "text").mapInArrow(candidates, declared)
-    items = windows.select("words", "hash", "hash2", "item_id")
-    hit = F.when(F.col("item_id").isNotNull(), F.struct("at", "words", "item_id"))
+    matched = F.col("phrase").isNotNull()  # each benchmark window has a phrase, but not each an item_id
+    hit = F.when(matched, F.struct("at", "words", "item_id"))
     return (
-        found.join(items, ["words", "hash", "hash2"], "left")
-        .where("words = 0 OR item_id IS NOT NULL")
+        found.join(windows, ["words", "hash", "hash2"], "left")
+        .where((F.col("words") == 0) | matched)
         .groupBy("row_key")
         .agg(F.max("n_words").alias("n_words"), F.collect_set(hit).alias("hits"))
     )
@@ -134,13 +134,13 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, n_words, n_hit (words inside benchmark windows) and items (sorted ids of the items found).
 
     Words are letters and digits, A-Z in lower case. Null and empty texts have
-    no words, and items without words or with a null id find nothing. Repeated
-    rows each get a result. Columns other than doc_id and text are ignored.
+    no words, and items without words find nothing. Words found in an item with a
+    null id count, but items leaves it out. Repeated rows each get a result. Columns other than doc_id and text are ignored.
     """
     documents = documents.select("doc_id", "text")
     hits = benchmark_hits(packed(documents), benchmark)
     counted = hits.select(
-        "row_key", "n_words", hit_words(F.col("hits")).alias("n_hit"), F.array_sort(F.array_distinct(F.col("hits.item_id"))).alias("items")
+        "row_key", "n_words", hit_words(F.col("hits")).alias("n_hit"), F.array_sort(F.array_distinct(F.array_compact(F.col("hits.item_id")))).alias("items")
     )
     return packed(documents).select("row_key", "rest.doc_id").join(counted, "row_key").drop("row_key")
 

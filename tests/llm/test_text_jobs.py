@@ -146,24 +146,28 @@ def test_contamination_counts_words_in_shared_windows(spark, docs, rows, nothing
     passage = rows[-2][1]
     bench = spark.createDataFrame([(1, passage[40:200]), (10, "a B"), (2, None), (None, "x"), (3, "")], "item_id int, text string")
     letters = lambda t: "".join(c if c.isalnum() or ord(c) > 127 else " " for c in (t or "").lower()).split()
-    windows = {}
+    windows = {("x",): set()}  # of the item without an id
     for item, text in ((1, passage[40:200]), (10, "a b")):
         w = letters(text)
         for i in range(max(len(w) - 10, 0) + 1):
             windows.setdefault(tuple(w[i : i + 10]), set()).add(str(item))
-    want = Counter()
+    want, untouched = Counter(), Counter()
     for doc, text in rows:
         w, hit, items = letters(text), set(), set()
         for n in {len(x) for x in windows}:
             for i in range(len(w) - n + 1):
-                if found := windows.get(tuple(w[i : i + n])):
+                if (found := windows.get(tuple(w[i : i + n]))) is not None:
                     hit.update(range(i, i + n))
                     items |= found
         want[doc, len(w), len(hit), tuple(sorted(items))] += 1
+        if not hit:
+            untouched[doc, text] += 1
     got = decontamination.contamination(docs, bench).collect()
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in got) == want
     assert decontamination.contamination(nothing, bench).count() == 0
-    assert decontamination.clean_documents(docs, bench).columns == docs.columns
+    clean = decontamination.clean_documents(docs, bench)
+    assert clean.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in clean.collect()) == untouched
 
 
 def test_packing_is_gapless_and_whole(docs, rows, nothing):
