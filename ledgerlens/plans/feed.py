@@ -1,9 +1,9 @@
 """Batch ingestion of delivered sales CSV lines into the sales table.
 
 ``ingest_feed`` parses and validates every line, writes the clean rows and a
-quarantine table of rejected lines, and returns the clean rows. A rerun over
-the same lines writes the same rows again into its own fresh folder, so
-nothing is appended twice. ``merge_into_sales`` adds to an existing sales
+quarantine table of rejected lines, and returns the clean rows. Only sales and
+rejected lines that the tables do not hold yet are appended, so a rerun into the
+same folder adds nothing, and a stopped run can go on. ``merge_into_sales`` adds to an existing sales
 table only the sales it does not hold yet; running it again adds nothing.
 """
 
@@ -35,8 +35,8 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> IngestRe
     """
     classified = feed.classify_lines(lines).persist()
     sales_path, quarantine_path = f"{out_dir}/sales", f"{out_dir}/quarantine"
-    feed.first_deliveries(classified).write.mode("errorifexists").parquet(sales_path)
-    feed.rejected_lines(classified).write.mode("errorifexists").parquet(quarantine_path)
+    _append_missing(feed.first_deliveries(classified), sales_path, ["transaction_id"])
+    _append_missing(feed.rejected_lines(classified), quarantine_path, ["file_name", "line_no"])
     classified.unpersist()
     return IngestResult(
         sales_path,
@@ -46,6 +46,14 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> IngestRe
     )
 
 
+def _append_missing(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose keys the table at ``path`` does not hold."""
+    # An empty append creates the folder on first use and changes nothing later.
+    rows.sparkSession.createDataFrame([], rows.schema).write.mode("append").parquet(path)
+    held = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*keys).distinct()
+    rows.join(held, keys, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+
+
 def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sale rows from the delivered files, written with a quarantine table."""
     lines = read_transaction_feed(spark, data_dir)

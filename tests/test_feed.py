@@ -99,3 +99,13 @@ def test_merge_adds_only_new_ids_and_is_idempotent(spark, sf001, scratch_dir):
     assert n_once == base.count() + new_ids
     twice = feed_jobs.merge_into_sales(spark, base, table, incoming)
     assert twice.count() == n_once
+
+
+def test_ingest_goes_on_and_a_rerun_adds_nothing(spark, sf0001, scratch_dir):
+    lines = read_transaction_feed(spark, sf0001)
+    whole = feed_jobs.ingest_feed(spark, lines, f"{scratch_dir}/whole")
+    want = [sorted(map(str, frame.collect())) for frame in (whole.sales, whole.quarantine)]
+    first_file = lines.orderBy("received_at", "file_name").first().file_name
+    for part in (lines.where(lines.file_name == first_file), lines, lines):
+        result = feed_jobs.ingest_feed(spark, part, f"{scratch_dir}/parts")
+    assert [sorted(map(str, frame.collect())) for frame in (result.sales, result.quarantine)] == want
