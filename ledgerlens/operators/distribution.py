@@ -1,32 +1,23 @@
-"""Running totals, shares of a total and min-max scaling.
+"""Running totals, positions in a sort order, shares of a total and min-max scaling.
 
 A window with an ORDER BY but no PARTITION BY moves every row into one task.
-``running_sum`` avoids that: it splits the rows into ranges of the sort key
-(ties always share a range), runs the window per range, and adds to each range
-the total of the ranges before it. The split points come from an approximate
-quantile pass; they only affect balance, never the result.
+``running_sum`` deals the rows out in ranges of the whole sort order instead, runs
+the window within each range, and adds the total of the ranges before it. Rows
+that are equal in the first sort column may lie in several ranges, so no value
+is too frequent.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import safe_ratio
+from ledgerlens.session import kept
 
-# Up to this many rows are ordered in a single task without splitting.
-SINGLE_TASK_ROWS = 250_000
-# Target rows per key range when the input is split.
-ROWS_PER_RANGE = 250_000
-# The range totals are broadcast; this caps their number.
-MAX_RANGES = 4096
-
-_BUCKET = "__range"
-_KEY = "__range_key"
+RANGE = "__range"
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,107 +35,32 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.join(renamed, cond).drop(*[f"__right_{k}" for k in keys])
 
 
-def _key_ranges(df: DataFrame, order_key: str, rows: int) -> list[float]:
-    """Approximate split points of ``order_key`` giving about ROWS_PER_RANGE rows each."""
-    ranges = min(MAX_RANGES, max(1, math.ceil(rows / ROWS_PER_RANGE)))
-    if ranges == 1:
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    splits = df.select(F.col(order_key).cast("double").alias(_KEY)).approxQuantile(
-        _KEY, probs, 1.0 / (4 * ranges)
-    )
-    return sorted({s for s in splits if s is not None and not math.isnan(s) and not math.isinf(s)})
+def in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows with the number of the stretch of the sort order that they lie in; stretches have about equal numbers of rows."""
+    return kept(df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
 
 
 def running_sum(
-    df: DataFrame,
-    value: str,
-    order_key: str,
-    *,
-    descending: bool = False,
-    tiebreak: Sequence[str] = (),
-    by: Sequence[str] = (),
-    inclusive: bool = True,
-    out: str = "running",
+    df: DataFrame, value: Column | str, order: Sequence[Column | str], by: Sequence[str] = (), inclusive: bool = True, out: str = "running"
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the rows ordered before each row.
+    """Add ``out``: the sum of ``value`` over the rows before each row in ``order``.
 
-    Rows are ordered by ``order_key`` (descending if asked), then by
-    ``tiebreak`` ascending, and the sum restarts for each ``by`` group. With
-    ``inclusive`` the row's own value is included. ``order_key`` must be
-    numeric; the result is exact for integer and decimal values.
-
-    Two passes run eagerly over ``df`` (a count, and split points when a
-    group is large), so persist ``df`` first if it is expensive to compute.
-    With ``by`` groups the window already runs per group, so the input is
-    split into key ranges only when the largest group is too big for a task.
+    With ``inclusive`` the row's own value is included. The sum restarts for
+    each ``by`` group; NULLs count as 0. It is exact for integer and decimal
+    values. ``df`` is computed at once and kept as a checkpoint, so that every
+    later step, and every repeated task, sees the same ranges.
     """
-    if by:
-        sizes = df.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
-        largest, rows = sizes[0] or 0, sizes[1] or 0
-    else:
-        largest = rows = df.count()
-    splits = _key_ranges(df, order_key, rows) if largest > SINGLE_TASK_ROWS else []
-
-    if splits:
-        bucketizer = Bucketizer(
-            splits=[-math.inf, *splits, math.inf],
-            inputCol=_KEY,
-            outputCol=_BUCKET,
-            handleInvalid="keep",
-        )
-        ranged = bucketizer.transform(df.withColumn(_KEY, F.col(order_key).cast("double"))).drop(_KEY)
-        ranged = ranged.withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
-    else:
-        ranged = df.withColumn(_BUCKET, F.lit(0))
-
-    key_order: Column = F.col(order_key).desc() if descending else F.col(order_key).asc()
-    ordering = [key_order, *[F.col(c).asc() for c in tiebreak]]
-    upper = Window.currentRow if inclusive else -1
-    within = (
-        Window.partitionBy(*by, _BUCKET)
-        .orderBy(*ordering)
-        .rowsBetween(Window.unboundedPreceding, upper)
-    )
-    local = F.sum(value).over(within)
-    if not inclusive:
-        local = F.coalesce(local, F.lit(0))
-    result = ranged.withColumn(out, local)
-
-    if splits:
-        bucket_order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
-        before = (
-            Window.partitionBy(*by)
-            .orderBy(bucket_order)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        offsets = (
-            ranged.groupBy(*by, _BUCKET)
-            .agg(F.sum(value).alias("__range_total"))
-            .withColumn("__offset", F.coalesce(F.sum("__range_total").over(before), F.lit(0)))
-            .drop("__range_total")
-        )
-        # Without groups there is one row per key range, at most MAX_RANGES.
-        if not by:
-            offsets = F.broadcast(offsets)
-        result = join_on_keys(result, offsets, [*by, _BUCKET]).withColumn(
-            out, F.col(out) + F.col("__offset")
-        ).drop("__offset")
-    return result.drop(_BUCKET)
-
-
-def grand_total(df: DataFrame, value: str, alias: str = "grand_total") -> Column:
-    """The sum of ``value`` over ``df`` as a scalar subquery (0 for no rows)."""
-    return df.select(F.coalesce(F.sum(value), F.lit(0)).alias(alias)).scalar()
-
-
-def share_of_total(df: DataFrame, value: str, out: str = "share", scale: float = 1.0) -> DataFrame:
-    """Add ``out`` = scale * value / (sum of value over all rows), NULL if the total is 0."""
-    total = grand_total(df, value)
-    share = F.when(total == 0, F.lit(None).cast("double")).otherwise(
-        F.col(value).cast("double") * F.lit(float(scale)) / total.cast("double")
-    )
-    return df.withColumn(out, share)
+    ranged = in_ranges(df, [*by, *order])
+    value = F.coalesce(value if isinstance(value, Column) else F.col(value), F.lit(0))
+    upto = Window.currentRow if inclusive else -1
+    within = Window.partitionBy(*by, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    before = Window.partitionBy(*by).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    # A row for each range, and one more for each group that begins within a range.
+    offsets = ranged.groupBy(*by, RANGE).agg(F.sum(value).alias("__total")).select(*by, RANGE, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
+    if not by:
+        offsets = F.broadcast(offsets)
+    summed = ranged.withColumn(out, F.coalesce(F.sum(value).over(within), F.lit(0)))
+    return join_on_keys(summed, offsets, [*by, RANGE]).withColumn(out, F.col(out) + F.col("__offset")).drop("__offset", RANGE)
 
 
 def minmax_normalize(

@@ -8,20 +8,26 @@ percentages that are returned are doubles, for display.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import exact_share, instant, nan_to_null, round_half_even
 from ledgerlens.operators.distribution import join_on_keys, running_sum
 from ledgerlens.schemas import MONEY_SUM, MONEY_TOTAL
+from ledgerlens.session import kept
 
 # Growth-share quadrant labels: star, cash cow, question mark, dog.
 STAR, CASH_COW, QUESTION_MARK, DOG = "Estrella", "Vaca", "Interrogante", "Perro"
 
+# A revenue band that holds too much is split into so many.
+BAND_PARTS = 64
+
 
 def _sum0(c: Column | str, dtype) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(dtype)
@@ -100,9 +106,9 @@ def quadrant(high_share: Column, high_growth: Column, low_growth: Column) -> Col
 def _with_total(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``__total``, the sum of total_amount over all rows (or per ``by`` group).
 
-    ``df`` is kept in the cache, so the sales behind it are read and grouped once.
+    ``df`` is computed first, so the sales behind it are read and grouped once.
     """
-    df = df.persist()
+    df = kept(df)
     if not by:
         return df.withColumn("__total", df.select(_sum0("total_amount", MONEY_TOTAL)).scalar())
     totals = df.groupBy(*by).agg(_sum0("total_amount", MONEY_TOTAL).alias("__total"))
@@ -127,7 +133,7 @@ def bcg_classify(
     df = _with_total(products)
     total = F.col("__total")
     if share == "mean":
-        n = products.select(F.count(F.lit(1))).scalar()
+        n = df.select(F.count(F.lit(1))).scalar()
         high_share = F.col("total_amount") * n >= total
     else:
         high_share = F.col("total_amount") >= total * F.lit(Decimal(str(share)))
@@ -158,9 +164,7 @@ def abc_classify(products: DataFrame, a: float = 80, b: float = 95, by: Sequence
     formed within each group.
     """
     base = _with_total(products, by)
-    ranked = running_sum(
-        base, "total_amount", "total_amount", descending=True, tiebreak=["product_id"], by=by, out="__running"
-    )
+    ranked = running_sum(base, "total_amount", [F.desc("total_amount"), "product_id"], by, out="__running")
     total = F.col("__total")
     running = F.col("__running")
     positive = total > 0
@@ -180,6 +184,55 @@ def abc_classify(products: DataFrame, a: float = 80, b: float = 95, by: Sequence
     ).drop("__total", "__running")
 
 
+def revenue_bands(products: DataFrame, widest: float) -> list[tuple[float, Decimal]]:
+    """Bounds of revenue bands in ascending order, each with the revenue of all products in its band or above.
+
+    No band holds more than ``widest`` of all revenue, unless its products all
+    sell the same. Each pass adds up the bands and splits those that hold more,
+    so products are neither sorted nor shuffled, and the bands are some hundred
+    to some ten thousand, however many products there are.
+    """
+    amount, bounds = F.col("total_amount"), [-math.inf, 0.0]
+    while True:
+        banded = Bucketizer(splits=[*bounds, math.inf], inputCol="amount", outputCol="band").transform(products.select("total_amount", amount.cast("double").alias("amount")))
+        sums = banded.groupBy("band").agg(F.sum("total_amount").alias("sum"), F.sum(F.abs(amount)).alias("size"), F.min("amount").alias("low"), F.max("amount").alias("high"))
+        bands = sorted(sums.collect(), key=lambda band: band.band)
+        most = float(sum(band.sum for band in bands)) * widest
+        wide = [band for band in bands if band.size > most and band.low < band.high]
+        if not wide:
+            break
+        steps = [i / BAND_PARTS for i in range(1, BAND_PARTS)]
+        bounds = sorted({*bounds, *(band.low + (band.high - band.low) * step for band in wide for step in steps), *(band.high for band in wide)})
+    upward, above = [], Decimal(0)
+    for band in reversed(bands):
+        above += band.sum
+        upward.append((band.low, above))
+    return upward[::-1]
+
+
+def approx_abc_classify(products: DataFrame, a: float = 80, b: float = 95, error: float = 0.1) -> DataFrame:
+    """Like ``abc_classify``, but cumulative_pct may be ``error`` percentage points off, which saves sorting the products.
+
+    Products that sell the same share a value. The class follows from it.
+    """
+    products = kept(products)
+    bands = revenue_bands(products, error / 100)
+    total = bands[0][1] if bands else Decimal(0)
+    null = F.lit(None).cast("double")
+    if total <= 0:
+        return products.withColumns({"revenue_pct": null, "cumulative_pct": null, "abc_class": F.lit("C")})
+    lows = [low for low, _ in bands]
+    shares = F.array(*(F.lit(float(above * 100 / total)) for _, above in bands))
+    banded = Bucketizer(splits=[-math.inf, *lows, math.inf], inputCol="__amount", outputCol="__band").transform(products.withColumn("__amount", F.col("total_amount").cast("double")))
+    share = F.col("cumulative_pct")
+    return banded.withColumn("cumulative_pct", F.element_at(shares, F.col("__band").cast("int"))).withColumns(
+        {
+            "revenue_pct": exact_share("total_amount", F.lit(total), 100.0),
+            "abc_class": F.when(share <= a, "A").when(share <= b, "B").otherwise("C"),
+        }
+    ).drop("__amount", "__band")
+
+
 ABC_COLUMNS = ["product_id", "total_amount", "margin", "quantity", "revenue_pct", "cumulative_pct", "abc_class"]
 BCG_COLUMNS = ["product_id", "total_amount", "margin", "quantity", "market_share", "growth_rate", "bcg_category"]
 PORTFOLIO_COLUMNS = [*ABC_COLUMNS, "market_share", "growth_rate", "bcg_category"]
@@ -275,3 +328,31 @@ def growth_band_disagreements(growth: DataFrame, estimates: DataFrame, high: flo
         )
         .where(F.col("measured_band") != F.col("supplied_band"))
     )
+
+
+def growth_estimate_check(estimates: DataFrame, periods: DataFrame, tx: DataFrame, high: float = 20, low: float = 10) -> DataFrame:
+    """Each supplied growth rate beside the growth measured over the very period that it describes.
+
+    ``periods`` has a start (included) and an end (excluded) for a product.
+    Prior revenue is that of the same period 365 days earlier. Without a whole
+    period nothing is measured. same_band tells whether both rates are at least
+    ``high``, both from ``low`` up to it, or both below.
+    """
+    start, end, sold = F.col("period_start"), F.col("period_end"), F.col("transaction_date")
+    year = F.make_dt_interval(F.lit(365))
+    periods = periods.select("product_id", "period_start", "period_end")
+    current, prior = (sold >= start) & (sold < end), (sold >= start - year) & (sold < end - year)
+    lines = tx.select("product_id", "transaction_date", "total_amount").join(periods.where(start < end), "product_id").where(current | prior)
+    revenue = lines.groupBy("product_id").agg(
+        *(_sum0(F.when(inside, F.col("total_amount")), MONEY_SUM).alias(name) for name, inside in (("current_revenue", current), ("prior_revenue", prior)))
+    )
+    rates = estimates.select("product_id", nan_to_null(F.col("growth_rate")).alias("supplied_growth"))
+    rows = rates.join(periods, "product_id", "left").join(revenue, "product_id", "left")
+    for name in ("current_revenue", "prior_revenue"):
+        rows = rows.withColumn(name, F.when(start < end, F.coalesce(F.col(name), F.lit(0).cast(MONEY_SUM))))
+    supplied, both = F.col("supplied_growth"), F.col("supplied_growth").isNotNull() & (F.col("prior_revenue") > 0)
+    same = (measured_growth_at_least(high) == (supplied >= high)) & (measured_growth_at_least(low) == (supplied >= low))
+    return rows.select(
+        "product_id", "period_start", "period_end", "current_revenue", "prior_revenue", "supplied_growth",
+        growth_rate().alias("measured_growth"), F.when(both, same).alias("same_band"),
+    )

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.distribution import running_sum
 from ledgerlens.schemas import MONEY_SUM, MONEY_TOTAL, TRANSACTIONS
 
 
@@ -93,19 +94,6 @@ def top_products_by_units(summary: DataFrame, k: int = 10) -> DataFrame:
     return top_k(summary, "quantity", k).select("rank", "product_id", "total_amount", "quantity")
 
 
-def top_k_per_group(
-    df: DataFrame, group: Sequence[str], by: str, k: int = 10, key: str = "product_id", rank_col: str = "rank"
-) -> DataFrame:
-    """The k best rows of each group by ``by`` descending, ties to the lower ``key``.
-
-    Spark applies the ``rank <= k`` limit on the map side as well
-    (``WindowGroupLimit``), so a group that holds most of the rows still
-    sends only k rows per partition through the shuffle.
-    """
-    order = Window.partitionBy(*group).orderBy(F.desc(by), F.asc(key))
-    return df.withColumn(rank_col, F.row_number().over(order).cast("int")).where(F.col(rank_col) <= k)
-
-
 def sorted_page(
     df: DataFrame,
     order: Sequence[Column],
@@ -122,6 +110,30 @@ def sorted_page(
     )
 
 
+def table_pages(df: DataFrame, columns: Sequence[str], key: str = "product_id", size: int = 10) -> DataFrame:
+    """Every row of ``df`` once for each sort order a reader can choose: any of ``columns``, up or down.
+
+    Adds sort_by, direction (asc or desc), position from 1 and page from 0.
+    Equal values go by ``key`` ascending and NULLs come last, in both
+    directions. Numbers are compared to the cent. All orders are numbered in
+    one pass.
+    """
+    kinds, rising = dict(df.dtypes), F.col("direction") == "asc"
+    number, text = F.lit(None).cast("decimal(38,2)"), F.lit(None).cast("string")
+    for name in columns:
+        if kinds[name] == "string":
+            text = F.when(F.col("sort_by") == name, F.col(name)).otherwise(text)
+        else:
+            number = F.when(F.col("sort_by") == name, F.col(name).cast("decimal(38,2)")).otherwise(number)
+    orders = F.array(*(F.struct(F.lit(name).alias("sort_by"), F.lit(way).alias("direction")) for name in columns for way in ("asc", "desc")))
+    rows = df.withColumn("__order", F.explode(orders)).select("__order.*", *df.columns)
+    rows = rows.withColumns({"__number": F.when(rising, number).otherwise(-number), "__up": F.when(rising, text), "__down": F.when(~rising, text)})
+    order = [F.asc_nulls_last("__number"), F.asc_nulls_last("__up"), F.desc_nulls_last("__down"), F.asc(key)]
+    placed = running_sum(rows, F.lit(1), order, by=["sort_by", "direction"], out="position")
+    page = F.floor((F.col("position") - 1) / size)
+    return placed.select("sort_by", "direction", F.col("position").cast("long"), page.cast("long").alias("page"), *df.columns)
+
+
 def earliest_transactions(tx: DataFrame, n: int = 5) -> DataFrame:
     """The first n sale lines by date, then ID, then load time."""
     order = [F.asc("transaction_date"), F.asc("transaction_id"), F.asc("loaded_at")]

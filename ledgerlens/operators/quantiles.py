@@ -46,13 +46,11 @@ def order_statistics(metrics: DataFrame, cols: Sequence[str] = RFM_METRICS, by:
     v[floor((n-1)k/5)], exact), repeated_edges (two of the six edges equal,
     compared exactly).
     """
-    hist = metric_histogram(metrics, cols, by).persist()
     groups = [*by, "metric"]
-    ranked = running_sum(hist, "cnt", "value", by=groups, inclusive=False, out="below")
-    sizes = hist.groupBy(*groups).agg(F.sum("cnt").alias("n"))
-    if not by:
-        sizes = F.broadcast(sizes)  # one row per metric
-    ranked = ranked.join(sizes, groups)
+    ranked = running_sum(metric_histogram(metrics, cols, by), "cnt", ["value"], groups, inclusive=False, out="below")
+    sizes = ranked.groupBy(*groups).agg(F.max(F.col("below") + F.col("cnt")).alias("n"))
+    # A row for each metric and group.
+    ranked = ranked.join(F.broadcast(sizes), groups)
 
     wanted = []
     for k in range(QUINTILES + 1):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import instant, whole_days_between
 from ledgerlens.operators.quantiles import quantile_scores
 from ledgerlens.schemas import MONEY_SUM
+from ledgerlens.session import kept
 
 
 @dataclass(frozen=True)
@@ -165,5 +166,5 @@ def rfm_segmentation(
     rules: Sequence[SegmentRule] = DEFAULT_RULES,
 ) -> DataFrame:
     """Transactions to scored, segmented customers (one row per customer)."""
-    metrics = rfm_metrics(tx, as_of).persist()
+    metrics = kept(rfm_metrics(tx, as_of))
     return score_metrics(metrics, on_duplicate_edges, rules)

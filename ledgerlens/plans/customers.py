@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import portfolio, products, quantiles, rfm, segments
 from ledgerlens.plans.sql_parts import ABC_CTE, METRICS_CTE, SCORED_CTE, SEGMENT_STATS_CTE
 from ledgerlens.schemas import SCORED_CUSTOMERS
-from ledgerlens.session import new_run_dir
+from ledgerlens.session import kept, new_run_dir
 from ledgerlens.sources.tables import read_sale_records
 
 # The drill-down shows this segment unless another is chosen.
@@ -49,15 +49,15 @@ def rfm_metrics_as_of(spark: SparkSession, data_dir: str, as_of: str = METRICS_A
 
 
 def quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quantiles.quantile_edges(rfm.rfm_metrics(read_sale_records(spark, data_dir)).persist())
+    return quantiles.quantile_edges(kept(rfm.rfm_metrics(read_sale_records(spark, data_dir))))
 
 
 def approx_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quantiles.approx_quantile_edges(rfm.rfm_metrics(read_sale_records(spark, data_dir)).persist())
+    return quantiles.approx_quantile_edges(kept(rfm.rfm_metrics(read_sale_records(spark, data_dir))))
 
 
 def quantile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    metrics = rfm.rfm_metrics(read_sale_records(spark, data_dir)).persist()
+    metrics = kept(rfm.rfm_metrics(read_sale_records(spark, data_dir)))
     return quantiles.quantile_scores(metrics).select("customer_id", "r_score", "f_score", "m_score")
 
 
@@ -76,7 +76,7 @@ def rfm_segmentation_keep_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    metrics = rfm.rfm_metrics(read_sale_records(spark, data_dir)).persist()
+    metrics = kept(rfm.rfm_metrics(read_sale_records(spark, data_dir)))
     scored = quantiles.approx_quantile_scores(metrics)
     return rfm.assign_segments(rfm.rfm_code(scored)).select(*rfm.SCORED_COLUMNS)
 

@@ -16,6 +16,7 @@ from ledgerlens.plans.sql_parts import (
     bcg_cte,
 )
 from ledgerlens.sources.tables import (
+    read_estimate_periods,
     read_growth_estimates,
     read_product_catalog,
     read_sale_records,
@@ -27,7 +28,7 @@ PREVIEW_ROWS = 5
 
 
 def _period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return portfolio.product_period_metrics(read_sale_records(spark, data_dir)).persist()
+    return portfolio.product_period_metrics(read_sale_records(spark, data_dir))
 
 
 def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,12 @@ def sorted_product_page(spark: SparkSession, data_dir: str, page: int = PAGE, si
     )
 
 
+def product_table_pages(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
+    """All pages of the product table in all ten orders that a reader can choose."""
+    summary = products.product_summary(read_sale_records(spark, data_dir))
+    return products.table_pages(summary, summary.columns, size=size)
+
+
 def earliest_transactions(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
     return products.earliest_transactions(read_sale_records(spark, data_dir), n)
 
@@ -75,6 +82,12 @@ def abc_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.abc_classify(metrics).select(*portfolio.ABC_COLUMNS)
 
 
+def approx_abc_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pareto classes whose running share may be 0.1 percentage points off, for catalogs too large to sort."""
+    metrics = products.product_metrics(read_sale_records(spark, data_dir))
+    return portfolio.approx_abc_classify(metrics).select(*portfolio.ABC_COLUMNS)
+
+
 def abc_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = products.product_metrics(read_sale_records(spark, data_dir))
     return portfolio.abc_revenue_mix(portfolio.abc_classify(metrics))
@@ -136,6 +149,12 @@ def growth_band_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.growth_band_disagreements(metrics, read_growth_estimates(spark, data_dir))
 
 
+def growth_estimate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied growth rates against the growth of sales in the periods that they describe."""
+    estimates, periods = read_growth_estimates(spark, data_dir), read_estimate_periods(spark, data_dir)
+    return portfolio.growth_estimate_check(estimates, periods, read_sale_records(spark, data_dir))
+
+
 # DuckDB statements of what the jobs above return, over views named after the
 # tables; tests compare each job with its statement.
 
@@ -309,3 +328,35 @@ SELECT product_id, measured_growth, supplied_growth, measured_band,
 FROM banded
 WHERE measured_band <> supplied_band
 """
+
+PRODUCT_TABLE_PAGES_SQL = f"WITH {SUMMARY_CTE}, pages AS (" + " UNION ALL ".join(
+    f"SELECT '{name}' AS sort_by, '{way}' AS direction, row_number() OVER (ORDER BY {name} {way} NULLS LAST, product_id) AS position, * FROM summary"
+    for name in ("product_id", "quantity", "total_amount", "num_sales", "avg_price")
+    for way in ("asc", "desc")
+) + f""")
+SELECT sort_by, direction, position, (position - 1) // {PAGE_SIZE} AS page, product_id, quantity, total_amount, num_sales, avg_price
+FROM pages"""
+
+GROWTH_ESTIMATE_CHECK_SQL = """
+WITH sums AS (
+    SELECT p.product_id,
+           coalesce(sum(total_amount) FILTER (WHERE transaction_date >= period_start AND transaction_date < period_end), 0) AS cur,
+           coalesce(sum(total_amount) FILTER (
+               WHERE transaction_date + INTERVAL 365 DAY >= period_start AND transaction_date + INTERVAL 365 DAY < period_end), 0) AS pri
+    FROM estimate_periods p LEFT JOIN sale_records s ON s.product_id = p.product_id
+    WHERE period_start < period_end
+    GROUP BY p.product_id
+),
+rates AS (
+    SELECT e.product_id, period_start, period_end, cur, pri,
+           CASE WHEN NOT isnan(growth_rate) THEN growth_rate END AS supplied,
+           CASE WHEN pri > 0 THEN CAST(cur - pri AS DOUBLE) * 100 / CAST(pri AS DOUBLE) END AS measured
+    FROM growth_estimates e LEFT JOIN estimate_periods USING (product_id) LEFT JOIN sums USING (product_id)
+)
+SELECT product_id, period_start, period_end,
+       CAST(cur AS DECIMAL(28,2)) AS current_revenue, CAST(pri AS DECIMAL(28,2)) AS prior_revenue,
+       supplied AS supplied_growth, measured AS measured_growth,
+       CASE WHEN supplied IS NOT NULL AND measured IS NOT NULL THEN
+           (CASE WHEN supplied >= 20 THEN 2 WHEN supplied >= 10 THEN 1 ELSE 0 END)
+           = (CASE WHEN (cur - pri) * 100 >= pri * 20 THEN 2 WHEN (cur - pri) * 100 >= pri * 10 THEN 1 ELSE 0 END) END AS same_band
+FROM rates"""

@@ -80,6 +80,14 @@ GROWTH_ESTIMATES = StructType(
     ]
 )
 
+ESTIMATE_PERIODS = StructType(
+    [
+        StructField("product_id", StringType()),
+        StructField("period_start", TimestampNTZType()),
+        StructField("period_end", TimestampNTZType()),
+    ]
+)
+
 TRANSACTION_FEED = StructType(
     [
         StructField("file_name", StringType()),

@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.ledgerlens.output.dir"
 
@@ -47,6 +47,21 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it from the checkpoint folder from then on.
+
+    Unlike a cached table it takes no memory and outlives lost executors. Spark can
+    remove it once nothing refers to it (``spark.cleaner.referenceTracking.cleanCheckpoints``).
+    """
+    checkpoint_dir(df.sparkSession)
+    # Writing a checkpoint computes the rows a second time unless they are cached meanwhile.
+    cached = df.persist()
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
+
+
 def build_session(app_name: str = "ledgerlens", master: str | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC, ANSI, adaptive execution."""
     builder = SparkSession.builder.appName(app_name)

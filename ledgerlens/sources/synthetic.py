@@ -22,6 +22,7 @@ from ledgerlens.functions.expressions import UNIFORM_BITS
 from ledgerlens.operators.distribution import running_sum
 from ledgerlens.operators.products import line_measures
 from ledgerlens.schemas import SALES_CSV_COLUMNS, TRANSACTIONS
+from ledgerlens.session import kept
 
 # Weights are whole units, so cumulative sums are exact. The largest has this many, the smallest at least one.
 WEIGHT_UNITS = 1_000_000_000
@@ -64,9 +65,8 @@ def weight_intervals(
         catalog.select(key, *carry, units.alias("w"))
         .where(F.col("w") > 0)
         .withColumn("__order", F.xxhash64(key))
-        .persist()
     )
-    ranked = running_sum(items, "w", "__order", tiebreak=[key], out="hi")
+    ranked = running_sum(items, "w", ["__order", key], out="hi")
     return ranked.select(key, *carry, (F.col("hi") - F.col("w")).alias("lo"), "hi")
 
 
@@ -87,7 +87,7 @@ def draw_weighted(
     a grid cell: each cell covers total / items units of weight, so a draw
     meets the one or two intervals overlapping its cell.
     """
-    intervals = weight_intervals(items, weight, key, carry).persist()
+    intervals = kept(weight_intervals(items, weight, key, carry))
     cells = intervals.count()
     total = intervals.select(F.max("hi")).first()[0]
     if not total:

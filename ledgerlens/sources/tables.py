@@ -26,6 +26,11 @@ def read_growth_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "growth_estimates", schemas.GROWTH_ESTIMATES)
 
 
+def read_estimate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period that each supplied growth rate describes."""
+    return read_table(spark, data_dir, "estimate_periods", schemas.ESTIMATE_PERIODS)
+
+
 def read_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered sales CSV files, one row per raw line."""
     return read_table(spark, data_dir, "transaction_feed", schemas.TRANSACTION_FEED)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("sale_records", "product_catalog", "growth_estimates", "transaction_feed")
+TABLES = ("sale_records", "product_catalog", "growth_estimates", "estimate_periods", "transaction_feed")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,10 +1,11 @@
-"""The range-partitioned running sum equals a plain window, whatever the split."""
+"""The running sum over ranges of the sort order equals a plain window, however many rows are equal."""
 
 from __future__ import annotations
 
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,52 +13,36 @@ from ledgerlens.operators import distribution
 
 
 def _frame(spark, n=3000, groups=3):
+    """Made-up rows, half of them with one value, so that several ranges hold it."""
     rng = random.Random(11)
     rows = [
-        (f"K{i:05d}", f"G{rng.randrange(groups)}" if i % 17 else None, Decimal(rng.randrange(0, 400)) / 4)
+        (f"K{i:05d}", f"G{rng.randrange(groups)}" if i % 17 else None, Decimal(rng.randrange(0, 400)) / 4 if i % 2 else Decimal(50))
         for i in range(n)
     ]
-    return spark.createDataFrame(rows, "key string, grp string, value decimal(18,2)")
+    return spark.createDataFrame([*rows, ("K99999", "G0", None)], "key string, grp string, value decimal(18,2)")
 
 
-def _plain(df, descending, by, inclusive):
-    order = [F.col("value").desc() if descending else F.col("value").asc(), F.col("key").asc()]
+@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("by", [(), ("grp",)])
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_running_sum_matches_window(spark, descending, by, inclusive):
+    df = _frame(spark)
+    order = [F.desc("value") if descending else F.asc("value"), F.asc("key")]
     frame = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    total = F.sum("value").over(frame)
-    return df.withColumn("expected", F.coalesce(total, F.lit(0)) if not inclusive else total)
-
-
-def test_split_running_sum_matches_window(spark, monkeypatch):
-    df = _frame(spark).persist()
-    monkeypatch.setattr(distribution, "SINGLE_TASK_ROWS", 100)
-    monkeypatch.setattr(distribution, "ROWS_PER_RANGE", 150)
-    for descending in (False, True):
-        for by in ((), ("grp",)):
-            for inclusive in (True, False):
-                got = distribution.running_sum(
-                    df, "value", "value", descending=descending, tiebreak=["key"], by=by, inclusive=inclusive, out="got"
-                )
-                want = _plain(df, descending, by, inclusive).select("key", "expected")
-                joined = got.join(want, "key")
-                assert joined.count() == df.count()
-                assert joined.where(F.col("got") != F.col("expected")).count() == 0
-
-
-def test_running_sum_ignores_partitioning(spark, monkeypatch):
-    df = _frame(spark, n=1200)
-    monkeypatch.setattr(distribution, "SINGLE_TASK_ROWS", 50)
-    monkeypatch.setattr(distribution, "ROWS_PER_RANGE", 80)
-    a = distribution.running_sum(df.repartition(7), "value", "value", tiebreak=["key"], out="r")
-    b = distribution.running_sum(df.coalesce(1), "value", "value", tiebreak=["key"], out="r")
-    assert sorted(a.select("key", "r").collect()) == sorted(b.select("key", "r").collect())
-
-
-def test_small_groups_of_a_large_input_need_no_split(spark, monkeypatch):
-    df = _frame(spark).persist()
-    monkeypatch.setattr(distribution, "SINGLE_TASK_ROWS", 2000)
-    monkeypatch.setattr(distribution, "ROWS_PER_RANGE", 150)
-    got = distribution.running_sum(df, "value", "value", tiebreak=["key"], by=["grp"], out="got")
-    want = _plain(df, False, ("grp",), True).select("key", "expected")
-    joined = got.join(want, "key")
-    assert joined.count() == df.count()
-    assert joined.where(F.col("got") != F.col("expected")).count() == 0
+    want = df.select("key", F.coalesce(F.sum("value").over(frame), F.lit(0)).alias("sum"))
+    got = distribution.running_sum(df.repartition(5), "value", order, by, inclusive, "sum")
+    assert got.columns == [*df.columns, "sum"]
+    assert {(r.key, r["sum"]) for r in got.collect()} == {(r.key, r["sum"]) for r in want.collect()}
+
+
+def test_equal_values_lie_in_several_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranges = distribution.in_ranges(_frame(spark), ["value", "key"]).where("value = 50")
+        assert ranges.select(distribution.RANGE).distinct().count() > 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_no_rows_have_no_sum(spark):
+    assert distribution.running_sum(_frame(spark).where("false"), "value", ["key"]).count() == 0

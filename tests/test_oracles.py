@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparison import compare
-from ledgerlens.plans import customers, dashboard, export, history, products, quality
+from ledgerlens.plans import customers, dashboard, export, history, products, quality, repeat_purchases
 
 JOBS = {
     "analysis_date": (customers.analysis_date, customers.ANALYSIS_DATE_SQL),
@@ -36,6 +36,8 @@ JOBS = {
     "unsold_products": (products.unsold_products, products.UNSOLD_PRODUCTS_SQL),
     "enrich_with_catalog": (products.enrich_with_catalog, products.ENRICH_WITH_CATALOG_SQL),
     "abc_analysis": (products.abc_analysis, products.ABC_ANALYSIS_SQL),
+    "product_table_pages": (products.product_table_pages, products.PRODUCT_TABLE_PAGES_SQL),
+    "growth_estimate_check": (products.growth_estimate_check, products.GROWTH_ESTIMATE_CHECK_SQL),
     "abc_revenue_mix": (products.abc_revenue_mix, products.ABC_REVENUE_MIX_SQL),
     "abc_by_category": (products.abc_by_category, products.ABC_BY_CATEGORY_SQL),
     "product_growth": (products.product_growth, products.PRODUCT_GROWTH_SQL),
@@ -47,6 +49,9 @@ JOBS = {
     "abc_bcg_matrix": (products.abc_bcg_matrix, products.ABC_BCG_MATRIX_SQL),
     "growth_band_disagreements": (products.growth_band_disagreements, products.GROWTH_BAND_DISAGREEMENTS_SQL),
     "dashboard_refresh": (dashboard.dashboard_refresh, products.PRODUCT_PORTFOLIO_SQL),
+    "cohort_retention": (repeat_purchases.cohort_retention, repeat_purchases.COHORT_RETENTION_SQL),
+    "reorder_intervals": (repeat_purchases.reorder_intervals, repeat_purchases.REORDER_INTERVALS_SQL),
+    "products_bought_together": (repeat_purchases.products_bought_together, repeat_purchases.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "validate_line_totals": (quality.validate_line_totals, quality.VALIDATE_LINE_TOTALS_SQL),
     "transactions_quality_profile": (quality.transactions_quality_profile, quality.TRANSACTIONS_QUALITY_PROFILE_SQL),
     "repeated_transaction_rows": (quality.repeated_transaction_rows, quality.REPEATED_TRANSACTION_ROWS_SQL),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fixtures import hand_sales, sales_frame
 from ledgerlens.operators import portfolio, products
+from ledgerlens.plans import products as products_plan
 
 
 def _products(spark, revenues):
@@ -101,3 +102,54 @@ def test_unknown_product_fails_enrichment(spark):
     )
     with pytest.raises(Exception):
         products.enrich_with_catalog(tx, catalog).collect()
+
+
+def _made_up_products(spark, amounts):
+    rows = [(f"P{i:05d}", Decimal(amount), Decimal(1), i) for i, amount in enumerate(amounts)]
+    return spark.createDataFrame(rows, "product_id string, total_amount decimal(28,2), margin decimal(28,2), quantity bigint")
+
+
+def _share_off(rows) -> float:
+    """By how many percentage points a cumulative share lies outside of what the order of equal products allows."""
+    total, above, off = sum(r.total_amount for r in rows), {}, 0.0
+    running = Decimal(0)
+    for amount in sorted({r.total_amount for r in rows}, reverse=True):
+        tied = amount * sum(r.total_amount == amount for r in rows)
+        above[amount] = running, running + tied
+        running += tied
+    for r in rows:
+        low, high = (above[r.total_amount][0] + r.total_amount) * 100 / total, above[r.total_amount][1] * 100 / total
+        off = max(off, float(min(low, high)) - r.cumulative_pct, r.cumulative_pct - float(max(low, high)))
+    return off
+
+
+@pytest.mark.parametrize(
+    "amounts",
+    [
+        [round(1e7 / (i + 1) ** 1.3, 2) for i in range(1500)],
+        [5] * 400 + [5.01] * 300 + [1000] + [0] * 20,
+        [100 + i / 100 for i in range(1200)],
+        [-3, -3, 8, 20, 0.01],
+        [7],
+    ],
+)
+def test_approximate_shares_stay_within_their_error(spark, amounts):
+    got = portfolio.approx_abc_classify(_made_up_products(spark, [str(a) for a in amounts])).collect()
+    assert len(got) == len(amounts) and _share_off(got) <= 0.1 + 1e-9
+    for r in got:
+        assert r.abc_class == ("A" if r.cumulative_pct <= 80 else "B" if r.cumulative_pct <= 95 else "C")
+
+
+def test_approximate_shares_without_revenue(spark):
+    got = portfolio.approx_abc_classify(_made_up_products(spark, ["-1", "0", "1"])).collect()
+    assert [(r.revenue_pct, r.cumulative_pct, r.abc_class) for r in got] == [(None, None, "C")] * 3
+    assert portfolio.approx_abc_classify(_made_up_products(spark, [])).count() == 0
+
+
+def test_approximate_shares_differ_only_near_a_threshold(spark, sf001):
+    exact = {r.product_id: r for r in products_plan.abc_analysis(spark, sf001).collect()}
+    frame = products_plan.approx_abc_analysis(spark, sf001)
+    got = frame.collect()
+    assert frame.columns == portfolio.ABC_COLUMNS and len(got) == len(exact) and _share_off(got) <= 0.1 + 1e-9
+    assert all(r[:4] == exact[r.product_id][:4] and abs(r.revenue_pct - exact[r.product_id].revenue_pct) < 1e-9 for r in got)
+    assert "Sort" not in frame._jdf.queryExecution().executedPlan().toString()
