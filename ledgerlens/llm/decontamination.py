@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import text as T
-from ledgerlens.llm.documents import packed, read_benchmark, read_documents, stored
+from ledgerlens.llm.documents import packed, read_benchmark, read_documents, stored, unpacked
 
 WINDOW_WORDS = 10
 PHRASE_WORDS = 5
@@ -149,8 +149,7 @@ def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window with any benchmark item, unchanged."""
     hits = benchmark_hits(packed(documents), benchmark)
     keys = hits.where(F.size("hits") > 0).select("row_key")
-    marked = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    return marked.join(keys.hint("shuffle_hash"), "row_key", "left_anti").select(*documents.columns)
+    return unpacked(packed(documents).join(keys.hint("shuffle_hash"), "row_key", "left_anti"), documents)
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import text as T
 
 NGRAM_SIZES = (3, 4, 5)
+#: Features are made for so many distinct words at a time, to save memory.
+SLICE_WORDS = 1 << 15
 
 
 @dataclass
@@ -36,22 +38,29 @@ def vocabulary(texts: T.Texts, bits: int) -> Vocabulary:
     words = T.words(texts)
     hashes, first, which = np.unique(T.word_hashes(texts, words), return_index=True, return_inverse=True)
     lengths = (words.ends - words.starts)[first]
-    hasher = T.SpanHasher(texts.data[T.gathered(words.starts[first], lengths)])
+    ids = [np.zeros(0, dtype=np.int32)]
+    for begin in range(0, len(first), SLICE_WORDS):
+        some = slice(begin, begin + SLICE_WORDS)
+        ids.append((_features(texts, words.starts[first[some]], lengths[some], hashes[some]) >> np.uint64(64 - bits)).astype(np.int32))
+    bounds = np.append(0, np.cumsum(1 + sum(np.maximum(lengths - n + 1, 0) for n in NGRAM_SIZES)))
+    again = np.append(False, which[1:] == which[:-1])[: len(which)]
+    again[words.first[:-1][words.counts > 0]] = False
+    which = np.where(again, len(first), which)
+    ids = np.concatenate([*ids, np.zeros(1, dtype=np.int32)])
+    return Vocabulary(words, which, ids, np.append(bounds, len(ids)))
+
+
+def _features(texts: T.Texts, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes of the words that begin at ``starts`` and of their character n-grams, one word after the other."""
+    hasher = T.SpanHasher(texts.data[T.gathered(starts, lengths)])
     starts = np.cumsum(lengths) - lengths
-    owner, features = [np.arange(len(first))], [hashes]
+    owner, features = [np.arange(len(lengths))], [hashes]
     for n in NGRAM_SIZES:
         count = np.maximum(lengths - n + 1, 0)
         at = T.gathered(starts, count)
-        owner.append(np.repeat(np.arange(len(first)), count))
+        owner.append(np.repeat(np.arange(len(lengths)), count))
         features.append(T.mix(hasher(at, at + n) + np.uint64(n)))
-    owner, features = np.concatenate(owner), np.concatenate(features)
-    order = np.argsort(owner, kind="stable")
-    bounds = np.append(0, np.cumsum(np.bincount(owner, minlength=len(first))))
-    again = np.append(False, which[1:] == which[:-1])[: len(which)]
-    again[words.first[:-1][words.counts > 0]] = False
-    which = np.where(again, len(first), which)
-    ids = np.append((features[order] >> np.uint64(64 - bits)).astype(np.int64), 0)
-    return Vocabulary(words, which, ids, np.append(bounds, len(ids)))
+    return np.concatenate(features)[np.argsort(np.concatenate(owner), kind="stable")]
 
 
 def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -89,10 +98,14 @@ def trained_vectors(texts: T.Texts, rows: np.ndarray, labels: np.ndarray, bits:
     ones have, so single texts aren't learned by heart. The logistic form of a
     softmax over two classes is used. All features of a
     text step along the output weights, so a batch's slopes are counted up by
-    feature first. A feature's steps shorten as its slopes add up.
+    feature first. A feature's steps shorten as its slopes add up. Without any
+    labels every text scores 0.5.
     """
-    random, known = np.random.default_rng(7), vocabulary(texts, bits)
+    random = np.random.default_rng(7)
     model = SubwordVectors(np.zeros((1 << bits, size), dtype=np.float32), random.normal(0, 1, size), 0.0)
+    if not len(labels):
+        return model
+    known = vocabulary(texts, bits)
     per_word = np.diff(known.first)[known.which]
     seen = np.repeat(np.bincount(known.which, minlength=len(known.first) - 1), np.diff(known.first))
     frequent = np.bincount(known.ids, weights=seen, minlength=1 << bits) >= least
@@ -134,12 +147,17 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, held_ou
     """At most ``each`` documents of either class, none held out.
 
     Texts over ``most_bytes`` aren't learned from. Which documents are taken
-    depends on a hash of their ids, so a rerun learns from the same ones.
+    depends on a hash of their ids, so a rerun learns from the same ones. They
+    are chosen by id first, so other texts are read but not moved. Of texts that
+    share an id, the first in order is taken.
     """
     known = labels.where(~held_out & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label")).dropDuplicates(["doc_id"])
-    texts = documents.select("doc_id", "text").where(F.octet_length("text").between(1, most_bytes)).join(known.hint("shuffle_hash"), "doc_id")
-    of = [texts.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "text").limit(each) for value in (0, 1)]
-    table = of[0].union(of[1]).select("text", "label").toArrow()
+    texts = documents.select("doc_id", "text").where(F.octet_length("text").between(1, most_bytes))
+    usable = known.join(texts.select("doc_id"), "doc_id", "left_semi")
+    of = [usable.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(each) for value in (0, 1)]
+    chosen = documents.sparkSession.createDataFrame(of[0].union(of[1]).collect(), known.schema)
+    found = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    table = found.orderBy("label", F.xxhash64("doc_id"), "doc_id").select("text", "label").toArrow()
     found = np.asarray(table.column("label").combine_chunks())
     there = {row.label: row.n for row in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     odds = [(there.get(value, 0) + 1) / ((found == value).sum() + 1) for value in (0, 1)]
