@@ -50,6 +50,20 @@ def test_sales_loaded_later_on_a_committed_day_are_merged(spark, sf0001, scratch
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_sales_with_an_old_load_time_are_counted_once(spark, sf0001, scratch_dir):
+    """Rows arrive late with the load time of the last commit, and of an earlier day; then nothing new arrives."""
+    tx, work = read_sale_records(spark, sf0001).where(F.col("loaded_at") >= F.lit("2024-12-25").cast("timestamp_ntz")), f"{scratch_dir}/refresh"
+    refresh_by_load_day(spark, tx, work, days_per_job=8)
+    versions = [spark.read.parquet(f"{work}/progress").agg(F.max("version")).first()[0]]
+    last, early = tx.orderBy(F.desc("loaded_at")).limit(1), tx.where(F.to_date("loaded_at") == F.lit("2024-12-28").cast("date"))
+    for late in (last, early, early.where("false")):
+        tx = tx.unionByName(late)
+        got, want = refresh_by_load_day(spark, tx, work, days_per_job=1000), rfm.rfm_segmentation(tx, on_duplicate_edges="keep").select(*SCORED_COLUMNS)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        versions.append(spark.read.parquet(f"{work}/progress").agg(F.max("version")).first()[0])
+    assert versions[0] > 1 and versions[1:] == [versions[0] + 1, versions[0] + 2, versions[0] + 2]
+
+
 def test_reports_read_saved_scores(spark, sf001, scratch_dir):
     saved = customers.rfm_segmentation(spark, sf001, scratch_dir)
     assert saved.columns[0] == "customer_id"
