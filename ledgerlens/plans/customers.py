@@ -105,8 +105,8 @@ def distinct_segments(spark: SparkSession, data_dir: str, scores_dir: str | None
     return segments.distinct_segments(scored_customers(spark, data_dir, scores_dir))
 
 
-def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.customer_kpis(rfm_metrics(spark, data_dir))
+def customer_kpis(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    return segments.customer_kpis(scored_customers(spark, data_dir, scores_dir) if scores_dir else rfm_metrics(spark, data_dir))
 
 
 def segment_drilldown(
@@ -115,6 +115,33 @@ def segment_drilldown(
     return segments.customers_in_segment(scored_customers(spark, data_dir, scores_dir), segment)
 
 
+def report_from_saved_scores(spark: SparkSession, scores_dir: str) -> DataFrame:
+    """Build the customer pages from the customers saved under ``scores_dir`` alone; sales are not read.
+
+    Writes segment_report, segment_profile, distinct_segments and customer_kpis
+    under its ``report`` folder. Returns customers and means per segment. The
+    customers of a chosen segment come from ``segment_drilldown`` with the same folder.
+    """
+    saved = scored_customers(spark, "", scores_dir)
+    stats = segments.segment_stats(saved)
+    pages = {
+        "segment_report": segments.segment_report(stats),
+        "segment_profile": segments.segment_profile(stats),
+        "distinct_segments": segments.distinct_segments(saved),
+        "customer_kpis": segments.customer_kpis(saved),
+    }
+    for name, page in pages.items():
+        page.write.mode("overwrite").parquet(f"{scores_dir}/report/{name}")
+    return segments.segment_counts(saved).join(stats, "segment").select("segment", "customers", "recency", "frequency", "monetary")
+
+
+def saved_scores_report(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
+    """Score and save all customers, then build the report from the saved table."""
+    scores_dir = scores_dir or new_run_dir(spark, "saved_scores_report")
+    rfm_segmentation(spark, data_dir, scores_dir)
+    return report_from_saved_scores(spark, scores_dir)
+
+
 def segment_revenue_share(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
     return segments.segment_revenue_share(scored_customers(spark, data_dir, scores_dir))
 
@@ -249,3 +276,7 @@ SELECT c.segment, a.abc_class, count(*) AS lines,
 FROM sale_records s JOIN scored c ON s.customer_id = c.customer_id JOIN abc a ON s.product_id = a.product_id
 GROUP BY c.segment, a.abc_class
 """
+
+SAVED_SCORES_REPORT_SQL = f"""
+WITH {SEGMENT_STATS_CTE}, counts AS (SELECT segment, count(*) AS customers FROM scored GROUP BY segment)
+SELECT segment, customers, recency, frequency, monetary FROM stats JOIN counts USING (segment)"""

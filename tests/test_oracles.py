@@ -22,6 +22,7 @@ JOBS = {
     "segment_profile": (customers.segment_profile, customers.SEGMENT_PROFILE_SQL),
     "distinct_segments": (customers.distinct_segments, customers.DISTINCT_SEGMENTS_SQL),
     "customer_kpis": (customers.customer_kpis, customers.CUSTOMER_KPIS_SQL),
+    "saved_scores_report": (customers.saved_scores_report, customers.SAVED_SCORES_REPORT_SQL),
     "segment_drilldown": (customers.segment_drilldown, customers.SEGMENT_DRILLDOWN_SQL),
     "segment_revenue_share": (customers.segment_revenue_share, customers.SEGMENT_REVENUE_SHARE_SQL),
     "segment_top_products": (customers.segment_top_products, customers.SEGMENT_TOP_PRODUCTS_SQL),
