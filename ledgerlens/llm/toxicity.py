@@ -1,7 +1,7 @@
 """Scores toxicity of whole texts with a recurrent reader over overlapping windows.
 
-For each word the reader gets what the word itself and what its character n-grams
-say, so unseen forms of a known stem still tell. A document is as toxic as its
+For each word the reader gets a vector learned for the word itself and one of its
+character n-grams, so unseen forms of a known stem still tell. A document is as toxic as its
 worst window.
 """
 
@@ -18,22 +18,62 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import text as T
 from ledgerlens.llm.documents import packed, read_documents, read_labels, unpacked
 from ledgerlens.llm.quality import held_out
-from ledgerlens.llm.recurrent import AttentiveReader, sigmoid
-from ledgerlens.llm.subwords import Vocabulary, labelled_sample, vocabulary
+from ledgerlens.llm.recurrent import AttentiveReader, added_up, sigmoid
+from ledgerlens.llm.subwords import SLICE_WORDS, Sample, Vocabulary, labelled_sample, sums, trained_vectors, vocabulary
 
 WINDOW_WORDS, STEP_WORDS = 48, 32
 #: The network learns from at most so many documents of each class, of up to so many bytes.
 SAMPLE_EACH, SAMPLE_BYTES = 3_000, 8_000
-#: Features are hashed into 2^BITS places. A document more or less counts little against SMOOTHING.
-BITS, SMOOTHING, INPUTS = 20, 2.0, 3
+#: Words and their n-grams are hashed into 2^BITS places, each with a vector.
+BITS, VECTOR_SIZE = 18, 8
 REJECT_FROM = 0.7
 
 
+@dataclass
+class SpelledWords:
+    """What the reader gets for the words of a vocabulary: the word's own vector beside the average of its character n-grams'.
+
+    Features without a vector, too rare to learn from, have zeros and keep them.
+    """
+
+    table: np.ndarray
+    known: Vocabulary
+    rate: float = 0.02
+
+    def __post_init__(self) -> None:
+        self.learns = self.table.any(axis=1)
+        self.steepness = np.full(len(self.table), 1e-8)
+
+    def _ngrams(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        count = self.known.first[words + 1] - self.known.first[words] - 1
+        return self.known.ids[T.gathered(self.known.first[words] + 1, count)], count
+
+    def vectors(self, words: np.ndarray) -> np.ndarray:
+        out = np.empty((len(words), 2 * self.table.shape[1]), dtype=np.float32)
+        for begin in range(0, len(words), SLICE_WORDS):
+            some = words[begin : begin + SLICE_WORDS]
+            ngrams, count = self._ngrams(some)
+            average = sums(self.table[ngrams], np.append(0, np.cumsum(count))) / np.maximum(count, 1)[:, None]
+            out[begin : begin + SLICE_WORDS] = np.concatenate([self.table[self.known.ids[self.known.first[some]]], average], axis=1)
+        return out
+
+    def learn(self, words: np.ndarray, slopes: np.ndarray) -> None:
+        ngrams, count = self._ngrams(words)
+        size = self.table.shape[1]
+        shares = np.repeat(slopes[:, size:] / np.maximum(count, 1)[:, None], count, axis=0)
+        features, which = np.unique(np.append(self.known.ids[self.known.first[words]], ngrams), return_inverse=True)
+        slope = added_up(np.concatenate([slopes[:, :size], shares]), which, len(features))
+        use = self.learns[features]
+        features, slope = features[use], slope[use]
+        self.steepness[features] += (slope**2).mean(axis=1)
+        self.table[features] -= (self.rate * slope / np.sqrt(self.steepness[features])[:, None]).astype(np.float32)
+
+
 @dataclass
 class ToxicityModel:
-    """evidence: by hashed feature, how much likelier it is in toxic documents, as a log ratio."""
+    """table: the learned vector of each hashed word and character n-gram."""
 
-    evidence: np.ndarray
+    table: np.ndarray
     reader: AttentiveReader
     shift: float
 
@@ -44,7 +84,8 @@ class ToxicityModel:
         row, words = windows(known, WINDOW_WORDS, STEP_WORDS)
         worst = np.full(len(texts), -np.inf)
         if len(row):
-            np.maximum.at(worst, row, self.reader.log_odds(inputs(self.evidence, known), words) + self.shift)
+            vectors = SpelledWords(self.table, known).vectors(np.arange(len(known.first) - 1))
+            np.maximum.at(worst, row, self.reader.log_odds(vectors, words) + self.shift)
         return sigmoid(np.maximum(worst, -700))
 
 
@@ -60,55 +101,37 @@ def windows(known: Vocabulary, size: int, step: int) -> tuple[np.ndarray, np.nda
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame, away: F.Column) -> ToxicityModel:
-    """Learn the toxic label (1 toxic, 0 not) from documents that aren't held out.
+    """Learn the toxic label (1 toxic, 0 not) from documents that aren't held out."""
+    return trained_reader(labelled_sample(documents, labels, "toxic", away, SAMPLE_EACH, SAMPLE_BYTES))
+
+
+def trained_reader(sample: Sample) -> ToxicityModel:
+    """Two thirds of the documents give the vectors their start, as averages that tell
+    toxic from other documents. The others teach the network, and the vectors with it.
 
-    Two thirds of the documents teach which features tell, the others teach the
-    network how far to trust them. A toxic document has harmless windows too, so
-    of its windows only the worst, and those worse than nearly all harmless
-    ones, go on as toxic.
+    A toxic document has harmless windows too, so of its windows only the worst,
+    and those worse than nearly all harmless ones, go on as toxic.
     """
-    sample = labelled_sample(documents, labels, "toxic", away, SAMPLE_EACH, SAMPLE_BYTES)
     texts = T.Texts(0, T.ASCII_LOWER[sample.texts.data], sample.texts.offsets)
-    known, reader = vocabulary(texts, BITS), AttentiveReader(INPUTS)
+    known, reader = vocabulary(texts, BITS), AttentiveReader(2 * VECTOR_SIZE)
     row, words = windows(known, WINDOW_WORDS, STEP_WORDS)
     if not len(row):
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), reader, 0.0)
-    teaches_features = np.arange(len(texts)) % 3 > 0
-    evidence = log_ratios(known, sample.labels, teaches_features)
-    vectors, toxic = inputs(evidence, known), sample.labels[row] == 1
-    told = np.where(words >= 0, vectors.sum(axis=1)[words], -np.inf).max(axis=1)
+        return ToxicityModel(np.zeros((1 << BITS, VECTOR_SIZE), np.float32), reader, 0.0)
+    starts = np.arange(len(texts)) % 3 > 0
+    lengths = np.diff(texts.offsets)[starts]
+    first_texts = T.Texts(0, texts.data[T.gathered(texts.offsets[:-1][starts], lengths)], np.append(0, np.cumsum(lengths)))
+    first = trained_vectors(first_texts, T.words(first_texts).rows, sample.labels[starts], BITS, VECTOR_SIZE)
+    inputs = SpelledWords(first.table, known)
+    vectors, toxic = inputs.vectors(np.arange(len(known.first) - 1)), sample.labels[row] == 1
+    tells = vectors @ np.tile(first.weights, 2)
+    told = np.where(words >= 0, tells[words], -np.inf).max(axis=1)
     worst = np.full(len(texts), -np.inf)
     np.maximum.at(worst, row, told)
     usual = np.quantile(told[~toxic], 0.99) if (~toxic).any() else 0.0
     toxic &= (told > usual) | (told == worst[row])
-    use = ~teaches_features[row]
-    reader.train(vectors, words[use], toxic[use].astype(np.float32))
-    return ToxicityModel(evidence, reader, sample.shift)
-
-
-def log_ratios(known: Vocabulary, labels: np.ndarray, use: np.ndarray) -> np.ndarray:
-    """Smoothed log ratio of the shares of toxic and of other documents that have a feature."""
-    pairs = T.distinct(known.words.rows * len(known.first) + known.which)
-    row, word = pairs // len(known.first), pairs % len(known.first)
-    having = np.zeros((2, 1 << BITS))
-    for begin in range(0, len(labels), 500):  # so that few documents' features are spread out at once
-        some = slice(*np.searchsorted(row, [begin, begin + 500]))
-        of, words = row[some][use[row[some]]], word[some][use[row[some]]]
-        count = np.diff(known.first)[words]
-        both = T.distinct(np.repeat(of, count) << BITS | known.ids[T.gathered(known.first[words], count)])
-        for value in (0, 1):
-            having[value] += np.bincount(both[labels[both >> BITS] == value] & ((1 << BITS) - 1), minlength=1 << BITS)
-    shares = [(having[value] + SMOOTHING) / (((labels == value) & use).sum() + SMOOTHING) for value in (0, 1)]
-    return np.log(shares[1] / shares[0]).astype(np.float32)
-
-
-def inputs(evidence: np.ndarray, known: Vocabulary) -> np.ndarray:
-    """What the reader gets for each distinct word: the word's evidence, its n-grams' average, and the strongest."""
-    each, first = evidence[known.ids], known.first[:-1]
-    count = np.diff(known.first)
-    word = each[first]
-    ngrams = (np.add.reduceat(each, first) - word) / np.maximum(count - 1, 1)
-    return np.stack([word, ngrams, np.maximum.reduceat(each, first)], axis=1).astype(np.float32) / 2
+    use = ~starts[row]
+    reader.train(inputs, words[use], toxic[use].astype(np.float32))
+    return ToxicityModel(inputs.table, reader, sample.shift)
 
 
 def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:

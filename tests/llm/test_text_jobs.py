@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import byte_dedup, compression, decontamination, jaccard, line_dedup, packing, passage_dedup, quality, token_counts, toxicity
+from ledgerlens.llm import text as T
 from ledgerlens.llm.cuckoo import CuckooFilter
 from ledgerlens.llm.recurrent import AttentiveReader
+from ledgerlens.llm.subwords import vocabulary
 from ledgerlens.llm.suffixes import suffix_array
 
 SCHEMA = "doc_id bigint, text string, row_key string, number string, score string, key int"
@@ -226,7 +228,14 @@ def test_reader_slopes_match_differences():
         odds = reader.log_odds(vectors, words)
         return float(np.mean(np.logaddexp(0, odds) - labels * odds))
 
-    slopes = reader.slopes(vectors, words, labels)
+    slopes, to_vectors = reader.slopes(vectors, words, labels)
+    for word in (words[0, 0], words[1, 5]):
+        vectors[word, 1] += 1e-3
+        up = loss()
+        vectors[word, 1] -= 2e-3
+        slope = (up - loss()) / 2e-3
+        vectors[word, 1] += 1e-3
+        assert slope == pytest.approx(float(to_vectors[words.T == word][:, 1].sum()), abs=1e-4)
     for name, weight in reader.weights.items():
         at = tuple(rng.integers(0, n) for n in weight.shape)
         old = weight[at]
@@ -237,6 +246,22 @@ def test_reader_slopes_match_differences():
         assert slope == pytest.approx(float(slopes[name][at]), abs=1e-4)
 
 
+def test_words_move_down_their_slopes():
+    """A word's vector and its n-grams' average go against the slope; features without a vector stay."""
+    data = np.frombuffer(b"abcd xy", dtype=np.uint8)
+    known = vocabulary(T.Texts(0, data, np.array([0, 7])), 10)
+    table = np.full((1 << 10, 2), 0.5, dtype=np.float32)
+    long, short = known.which
+    table[known.ids[known.first[short]]] = 0
+    words = toxicity.SpelledWords(table, known)
+    before = words.vectors(known.which)
+    assert before.tolist() == [[0.5] * 4, [0] * 4]
+    words.learn(known.which, np.tile([1.0, -1.0, 1.0, -1.0], (2, 1)))
+    after = words.vectors(np.array([long, short]))
+    assert (np.sign(after[0] - before[0]) == [-1, 1, -1, 1]).all()
+    assert after[1].tolist() == [0] * 4
+
+
 def test_classifiers_hold_up_on_unseen_documents(spark):
     """Made-up labels: toxic texts have a word of one stem, bad ones are marked with signs."""
     rng = random.Random(9)
