@@ -51,3 +51,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and segments of all customers, renewed for each delivered file."""
     return _totals(spark, data_dir, "scores")
+
+
+def stream_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per segment, renewed for each delivered file."""
+    return _totals(spark, data_dir, "segments")

@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 
 from ledgerlens.functions import instant, whole_days_between
 from ledgerlens.operators.history import SNAPSHOT, totals_per_snapshot
-from ledgerlens.operators.rfm import SCORED_COLUMNS, score_metrics
+from ledgerlens.operators.rfm import score_metrics
 from ledgerlens.schemas import MONEY_SUM, SALE_RECORDS, SCORED_CUSTOMERS, TRANSACTION_FEED
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import feed
@@ -60,8 +60,11 @@ DAY_CUSTOMERS = _schema(("customer_id", StringType()), ("sale_date", DateType())
 # Customers as scored after each delivered file; snapshot is the file's place in its batch, from 0.
 SCORES = StructType([StructField(SNAPSHOT, IntegerType()), *SCORED_CUSTOMERS.fields])
 
-#: Totals that can be kept, by table name. Scores need the customers' totals.
-TOTALS = {"customers": CUSTOMERS, "products": PRODUCTS, "days": DAYS, "scores": SCORES}
+SEGMENT_SIZES = _schema((SNAPSHOT, IntegerType()), ("segment", StringType()), ("customers", LongType()))
+
+#: Totals that can be kept, by table name, and the others that some of them are made from.
+TOTALS = {"customers": CUSTOMERS, "products": PRODUCTS, "days": DAYS, "scores": SCORES, "segments": SEGMENT_SIZES}
+MADE_FROM = {"scores": {"customers"}, "segments": {"customers", "scores"}}
 
 
 def delivered_lines(spark: SparkSession, feed_path: str) -> DataFrame:
@@ -200,6 +203,12 @@ class FeedBatches:
         self._write(score_metrics(metrics, "keep", by=[SNAPSHOT]), "scores", batch_id)
         metrics.unpersist()
 
+    def _add_segments(self, added: DataFrame, files: DataFrame, count: int, batch_id: int, previous: int | None) -> None:
+        """Customers per segment after each delivered file, from the scores just written."""
+        scores = stored_table(self.spark, self.work_dir, "scores", SCORES, batch_id)
+        sizes = scores.groupBy(SNAPSHOT, "segment").agg(F.count(F.lit(1)).alias("customers"))
+        self._write(sizes, "segments", batch_id)
+
     def _drop_old_versions(self, batch_id: int) -> None:
         """Remove the totals that this object wrote before the last two batches."""
         self.versions.append(batch_id)
@@ -238,8 +247,8 @@ def start_sales(
     RocksDB, on the executors' disks and in the checkpoint.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    # Scores start from the customers' totals before the batch.
-    kept = [name for name in TOTALS if name in totals or (name == "customers" and "scores" in totals)]
+    needed = set(totals).union(*(MADE_FROM.get(name, ()) for name in totals))
+    kept = [name for name in TOTALS if name in needed]
     writer = new_sales(delivered_lines(spark, feed_path)).writeStream.outputMode("update")
     writer = writer.foreachBatch(FeedBatches(spark, work_dir, kept)).option("checkpointLocation", f"{work_dir}/_sales_checkpoint")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -264,9 +273,9 @@ def ingested_sales(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def current_totals(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
-    """The latest totals of a table named in ``TOTALS``; of the scores, those after the last file."""
+    """The latest totals of a table named in ``TOTALS``; of scores and segments, those after the last file."""
     last, files = _last_commit(spark, work_dir)
     rows = stored_table(spark, work_dir, table, TOTALS[table], last)
-    if table == "scores":
-        rows = rows.where(F.col(SNAPSHOT) == (files or 0) - 1).select(*SCORED_COLUMNS)
+    if SNAPSHOT in rows.columns:
+        rows = rows.where(F.col(SNAPSHOT) == (files or 0) - 1).drop(SNAPSHOT)
     return rows

@@ -67,6 +67,7 @@ def test_stream_in_parts_equals_the_batch_results(spark, sf001, scratch_dir):
 
     scored = rfm.rfm_segmentation(batch, on_duplicate_edges="keep")
     _same_rows(feed_stream.current_totals(spark, work, "scores"), scored)
+    _same_rows(feed_stream.current_totals(spark, work, "segments"), scored.groupBy("segment").agg(F.count(F.lit(1)).alias("customers")))
     # Scores are kept for every delivered file, each as of that file.
     second = batch.select("loaded_at").distinct().orderBy("loaded_at").limit(2).agg(F.max("loaded_at")).first()[0]
     by_then = batch.where(F.col("loaded_at") <= F.lit(second.isoformat(sep=" ")).cast("timestamp_ntz"))
