@@ -128,6 +128,24 @@ def test_rank_formula_matches_pandas_qcut(spark):
         assert _bins(spark, values) == expected
 
 
+def test_only_values_near_an_edge_are_sorted(spark, monkeypatch):
+    """Order statistics are exact, with refunds, large sums and no value at all, though few rows get into the running count."""
+    values = [None, -10**12, -250, -3, 0, 0, 10**15, *[7 * i % 20011 for i in range(20000)]]
+    sorted_rows = []
+
+    def counted(df, *args, **kwargs):
+        sorted_rows.append(df.count())
+        return running_sum(df, *args, **kwargs)
+
+    running_sum = quantiles.running_sum
+    monkeypatch.setattr(quantiles, "running_sum", counted)
+    metrics = spark.createDataFrame([(None if v is None else Decimal(v),) for v in values], "monetary decimal(28,2)")
+    got = quantiles.order_statistics(metrics, ["monetary"]).first()
+    ranked = sorted(values, key=lambda v: (v is not None, v))
+    assert [got.n, got.o_1, got.o_2, got.o_3, got.o_4] == [len(values), *[ranked[(len(values) - 1) * k // 5] for k in range(1, 5)]]
+    assert sorted_rows[0] < len(values) / 20
+
+
 def test_reversed_recency_and_equal_values_share_scores(spark):
     df = metrics_frame(spark, {"recency": [5, 5, 1, 9, 3, 3, 7, 0, 2, 8]})
     scored = quantiles.quantile_scores(df, ["recency"], on_duplicate_edges="keep").collect()
