@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +21,22 @@ def test_large_baskets_are_compared_in_slices(spark, sf001, monkeypatch):
     assert not problems, "\n".join(problems)
 
 
+def test_pairs_of_large_baskets_are_not_moved(spark):
+    """Made-up sales: two customers with large baskets and two with small ones. Only lists of their products are dealt out."""
+    baskets = {("A", 1): range(150), ("A", 2): range(100, 250), ("B", 1): range(60), ("C", 1): range(3), ("D", 1): range(1, 4), ("D", 2): [7]}
+    rows = [(f"T{c}{day}{p}", c, f"2024-01-0{day}", f"P{p:03d}", 1, 10, 5) for (c, day), products in baskets.items() for p in products]
+    found = repeat_purchases.products_bought_together(sales_frame(spark, rows))
+    seen, buyers = Counter(), defaultdict(set)
+    for (customer, _), products in baskets.items():
+        for pair in combinations([f"P{p:03d}" for p in products], 2):
+            seen[pair] += 1
+            buyers[pair].add(customer)
+    alone = Counter(f"P{p:03d}" for products in baskets.values() for p in products)
+    assert {tuple(r) for r in found.collect()} == {(a, b, n, len(buyers[a, b]), alone[a], alone[b]) for (a, b), n in seen.items()}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(slice_a" in plan and "hashpartitioning(product_a" not in plan
+
+
 def test_customers_and_repeats_in_small_histories(spark):
     """Made-up sales: repeats on one day are one purchase day, and sales without a customer don't count."""
     rows = [("T1", "A", "2024-01-31", "P", 1, 10, 5), ("T2", "A", "2024-01-31", "P", 1, 10, 5), ("T3", "A", "2024-02-01", "P", 1, 10, 5),
