@@ -33,6 +33,8 @@ VALUE_BITS = 50
 BLOCK_NGRAMS, BLOCK_DOCUMENTS = 1 << 21, 1 << 12
 #: needed is twice the number of keys that a document must share, plus 1 if it was dealt for the next size class.
 KEYS = "key bigint, number bigint, needed int"
+#: Keys are shuffled in 2^BUCKET_BITS buckets, with arrays of the three columns above; about FULL keys are dealt out at a time.
+BUCKETS, BUCKET_BITS, FULL = "bucket int, keys binary, numbers binary, needed binary", 14, 1 << 21
 #: How often documents with more empty parts than there are spare ones are dealt anew.
 DEALS = 4
 
@@ -124,11 +126,25 @@ def set_features(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("number", "doc_id", "text").mapInArrow(features, declared)
 
 
+def in_buckets(keys: np.ndarray, numbers: np.ndarray, needed: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket. The first bits of a key choose its bucket, the last 32 tell it apart there."""
+    bucket = (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
+    order = np.argsort(bucket, kind="stable")
+    counts = np.bincount(bucket, minlength=1 << BUCKET_BITS)
+    used = np.flatnonzero(counts)
+    bounds = np.append(0, np.cumsum(counts[used]))
+    columns = []
+    for values in (keys.astype(np.uint32), numbers.astype(np.int64), needed.astype(np.int32)):
+        offsets = (bounds * values.itemsize).astype(np.int32)
+        columns.append(pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]))
+    return T.batch(T.arrow_schema(BUCKETS), used, *columns)
+
+
 def dealt_parts(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """key, number and needed for each part of each set. Of equal sets close together, only the first document's is dealt."""
+    """Buckets with key, number and needed for each part of each set. Of equal sets close together, only the first document's is dealt."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = T.arrow_schema(KEYS)
+        waiting, count = [], 0
         for rows in batches:
             for texts in T.grouped_texts(rows.column(1)):
                 number = np.asarray(rows.column(0).slice(texts.first_row, len(texts)))
@@ -138,30 +154,34 @@ def dealt_parts(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 use = np.zeros(len(texts), dtype=bool)
                 use[order[new]] = True
                 owner, keys, needed = part_keys(row[use[row]], value[use[row]], len(texts), percent)
-                yield T.batch(schema, keys, number[owner], needed)
+                waiting.append((keys, number[owner], needed))
+                count += len(keys)
+                if count >= FULL:
+                    yield in_buckets(*(np.concatenate(x) for x in zip(*waiting)))
+                    waiting, count = [], 0
+        if count:
+            yield in_buckets(*(np.concatenate(x) for x in zip(*waiting)))
 
-    return documents.select("number", "text").mapInArrow(deal, KEYS)
+    return documents.select("number", "text").mapInArrow(deal, BUCKETS)
 
 
 def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows whose key another row has too. Rows come by key; the last one waits for the next batch."""
-    waiting, matched = None, False
-    for rows in batches:
-        if not rows.num_rows:
-            continue
-        rows = pa.concat_batches([waiting, rows]) if waiting else rows
-        key = np.asarray(rows.column(0))
-        same = key[1:] == key[:-1]
-        found = np.append(matched and waiting is not None, same) | np.append(same, False)
-        waiting, matched = rows.slice(len(key) - 1), bool(found[-1])
-        yield rows.slice(0, len(key) - 1).filter(pa.array(found[:-1]))
-    if waiting and matched:
-        yield waiting
+    """Key, number and needed of the parts whose key another part has too. Rows come by bucket."""
+    schema = T.arrow_schema(KEYS)
+    for rows in T.whole_groups(batches, "bucket"):
+        lengths, keys = T.unpacked_values(rows.column(1), np.uint32)
+        bucket = np.repeat(np.asarray(rows.column(0)).astype(np.uint64), lengths)
+        keys = bucket << np.uint64(32) | keys
+        order = np.argsort(keys)
+        same = keys[order[1:]] == keys[order[:-1]]
+        shared = order[np.append(False, same) | np.append(same, False)]
+        numbers, needed = (T.unpacked_values(rows.column(i), kind)[1][shared] for i, kind in ((2, np.int64), (3, np.int32)))
+        yield T.batch(schema, keys[shared], numbers, needed)
 
 
 def candidate_links(dealt: DataFrame) -> DataFrame:
     """Links that connect the documents with equal parts, without documents that share too few."""
-    shared = stored(dealt.repartition("key").sortWithinPartitions("key").mapInArrow(shared_keys, KEYS), "shared-parts")
+    shared = stored(dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(shared_keys, KEYS), "shared-parts")
     enough = shared.groupBy("number", "needed").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.shiftright("needed", 1))
     kept = shared.join(enough.select("number", "needed"), ["number", "needed"]).select("key", "number")
     return kept.repartition("key").sortWithinPartitions("key", "number").mapInArrow(first_with_key, "a bigint, b bigint")

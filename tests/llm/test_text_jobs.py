@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,20 @@ def test_jaccard_groups(docs, rows, nothing, size, percent):
     assert jaccard.similar_groups(nothing, size, percent).count() == 0
 
 
+def test_parts_with_equal_keys_are_found_in_their_buckets():
+    rng = np.random.default_rng(3)
+    keys = rng.integers(0, 2**64, 60_000, dtype=np.uint64)
+    keys[rng.integers(0, 60_000, 3_000)] = keys[rng.integers(0, 60_000, 3_000)]
+    parts = keys, np.arange(60_000), np.arange(60_000) % 9
+    dealt = pa.Table.from_batches([jaccard.in_buckets(*(x[a : a + 20_000] for x in parts)) for a in (0, 20_000, 40_000)]).sort_by("bucket")
+    assert dealt.num_rows <= 3 << jaccard.BUCKET_BITS
+    found = pa.Table.from_batches(jaccard.shared_keys(dealt.combine_chunks().to_batches(max_chunksize=777)))
+    times = Counter(keys.tolist())
+    wanted = [i for i, key in enumerate(keys.tolist()) if times[key] > 1]
+    assert sorted(zip(found["number"].to_pylist(), found["needed"].to_pylist())) == [(i, i % 9) for i in wanted]
+    assert found["key"].combine_chunks().value_counts().field("counts").to_pylist().count(1) == 0
+
+
 def test_one_row_of_each_group_stays(spark):
     """Copies with one id or none, and two texts under one id."""
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
