@@ -152,27 +152,29 @@ def repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     return found.groupBy("row_key").agg(F.collect_set("line").alias("lines"))
 
 
+def cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed documents without the lines whose numbers come with them. A few megabytes of text are taken apart at a time."""
+    for rows in T.sliced(batches, 1):
+        texts, n_lines, n_dropped = rows.column(1).to_pylist(), [], []
+        for i, dropped in enumerate(rows.column(3)):
+            lines = (texts[i] or "").split("\n")
+            gone = set(dropped.as_py() or ())
+            if gone:
+                texts[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+            n_lines.append(len(lines))
+            n_dropped.append(len(gone))
+        yield pa.RecordBatch.from_arrays(
+            [rows.column(0), pa.array(texts, pa.string()), rows.column(2), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())],
+            names=["row_key", "text", "rest", "n_lines", "n_dropped"],
+        )
+
+
 def without_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     """Packed documents with their repeated lines cut out, n_lines and n_dropped."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            texts, n_lines, n_dropped = rows.column(1).to_pylist(), [], []
-            for i, dropped in enumerate(rows.column(3)):
-                lines = (texts[i] or "").split("\n")
-                gone = set(dropped.as_py() or ())
-                if gone:
-                    texts[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
-                n_lines.append(len(lines))
-                n_dropped.append(len(gone))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(texts, pa.string()), rows.column(2), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())],
-                names=["row_key", "text", "rest", "n_lines", "n_dropped"],
-            )
-
     marked = with_marks(documents, repeated_lines(documents, index)).select("row_key", "text", "rest", "lines")
     rest = documents.schema["rest"].dataType.simpleString()
-    return marked.mapInArrow(cut, f"row_key bigint, text string, rest {rest}, n_lines bigint, n_dropped bigint")
+    return marked.mapInArrow(cut_lines, f"row_key bigint, text string, rest {rest}, n_lines bigint, n_dropped bigint")
 
 
 def drop_shared_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

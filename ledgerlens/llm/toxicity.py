@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from ledgerlens.llm.subwords import SLICE_WORDS, Sample, Vocabulary, labelled_sa
 WINDOW_WORDS, STEP_WORDS = 48, 32
 #: The network learns from at most so many documents of each class, of up to so many bytes.
 SAMPLE_EACH, SAMPLE_BYTES = 3_000, 8_000
+#: Texts are scored in groups of about so many bytes, and their words get vectors so many at a time, to save memory.
+SCORED_BYTES, SCORED_WORDS = 1 << 18, 1 << 12
 #: Words and their n-grams are hashed into 2^BITS places, each with a vector.
 BITS, VECTOR_SIZE = 18, 8
 REJECT_FROM = 0.7
@@ -40,21 +43,25 @@ class SpelledWords:
     known: Vocabulary
     rate: float = 0.02
 
-    def __post_init__(self) -> None:
-        self.learns = self.table.any(axis=1)
-        self.steepness = np.full(len(self.table), 1e-8)
+    @cached_property
+    def learns(self) -> np.ndarray:
+        return self.table.any(axis=1)
+
+    @cached_property
+    def steepness(self) -> np.ndarray:
+        return np.full(len(self.table), 1e-8)
 
     def _ngrams(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         count = self.known.first[words + 1] - self.known.first[words] - 1
         return self.known.ids[T.gathered(self.known.first[words] + 1, count)], count
 
-    def vectors(self, words: np.ndarray) -> np.ndarray:
+    def vectors(self, words: np.ndarray, at_once: int = SLICE_WORDS) -> np.ndarray:
         out = np.empty((len(words), 2 * self.table.shape[1]), dtype=np.float32)
-        for begin in range(0, len(words), SLICE_WORDS):
-            some = words[begin : begin + SLICE_WORDS]
+        for begin in range(0, len(words), at_once):
+            some = words[begin : begin + at_once]
             ngrams, count = self._ngrams(some)
             average = sums(self.table[ngrams], np.append(0, np.cumsum(count))) / np.maximum(count, 1)[:, None]
-            out[begin : begin + SLICE_WORDS] = np.concatenate([self.table[self.known.ids[self.known.first[some]]], average], axis=1)
+            out[begin : begin + at_once] = np.concatenate([self.table[self.known.ids[self.known.first[some]]], average], axis=1)
         return out
 
     def learn(self, words: np.ndarray, slopes: np.ndarray) -> None:
@@ -84,7 +91,7 @@ class ToxicityModel:
         row, words = windows(known, WINDOW_WORDS, STEP_WORDS)
         worst = np.full(len(texts), -np.inf)
         if len(row):
-            vectors = SpelledWords(self.table, known).vectors(np.arange(len(known.first) - 1))
+            vectors = SpelledWords(self.table, known).vectors(np.arange(len(known.first) - 1), SCORED_WORDS)
             np.maximum.at(worst, row, self.reader.log_odds(vectors, words) + self.shift)
         return sigmoid(np.maximum(worst, -700))
 
@@ -134,14 +141,19 @@ def trained_reader(sample: Sample) -> ToxicityModel:
     return ToxicityModel(inputs.table, reader, sample.shift)
 
 
+def with_scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    """Packed documents with their score, a few megabytes of text at a time."""
+    for rows in T.sliced(batches, 1):
+        scores = [model.scores(texts) for texts in T.grouped_texts(rows.column(1), SCORED_BYTES)]
+        yield rows.append_column("score", pa.array(np.concatenate(scores)))
+
+
 def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Packed documents with their score."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            scores = [shared.value.scores(texts) for texts in T.grouped_texts(rows.column("text"))]
-            yield rows.append_column("score", pa.array(np.concatenate([np.zeros(0), *scores])))
+        return with_scores(batches, shared.value)
 
     rest = documents.schema["rest"].dataType.simpleString()
     return documents.mapInArrow(score, f"row_key bigint, text string, rest {rest}, score double")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -305,3 +306,28 @@ def test_without_labels_scores_are_neutral(spark, docs, nothing):
         assert len(scores) == count and {r.score for r in scores} <= {0.5}
         toxic = toxicity.toxicity_scores(texts, toxicity.toxicity_model(texts, marks, F.lit(False))).collect()
         assert len(toxic) == count and all(0 <= r.score < toxicity.REJECT_FROM for r in toxic)
+
+
+def memory_taken(batches) -> float:
+    """Most megabytes of Python and numpy in use while the batches are made and dropped."""
+    tracemalloc.start()
+    try:
+        for _ in batches:
+            pass
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_large_batches_take_little_memory():
+    rng = np.random.default_rng(5)
+    words = ["".join(chr(97 + c) for c in rng.integers(0, 26, 8)) for _ in range(20_000)]
+    text = " ".join(words[i] for i in rng.integers(0, 20_000, 110_000))
+    rest = pa.array([{"doc_id": i} for i in range(40)])
+    rows = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array([text] * 40), rest, pa.array([None] * 40, pa.list_(pa.int32()))], names=["row_key", "text", "rest", "lines"])
+    assert memory_taken(line_dedup.cut_lines(iter([rows]))) < 24
+    model = toxicity.ToxicityModel(np.zeros((1 << toxicity.BITS, toxicity.VECTOR_SIZE), np.float32), AttentiveReader(2 * toxicity.VECTOR_SIZE), 0.0)
+    letters = rng.integers(97, 123, 990_000).astype(np.uint8)
+    letters[::9] = 32
+    short = pa.array([letters[i : i + 10_000].tobytes().decode() for i in range(0, 990_000, 10_000)])
+    assert memory_taken(toxicity.with_scores(iter([pa.RecordBatch.from_arrays([pa.array(range(99)), short], names=["row_key", "text"])]), model)) < 60
