@@ -91,6 +91,16 @@ class SubwordVectors:
         return 1 / (1 + np.exp(-(total / np.maximum(count, 1) + self.bias)))
 
 
+def _times_seen(known: Vocabulary, size: int) -> np.ndarray:
+    """How often each feature occurs in the texts, counted for some words at a time to save memory."""
+    seen, total = np.bincount(known.which, minlength=len(known.first) - 1), np.zeros(size)
+    for begin in range(0, len(seen), SLICE_WORDS):
+        first = known.first[begin : begin + SLICE_WORDS + 1]
+        times = np.repeat(seen[begin : begin + SLICE_WORDS], np.diff(first))
+        total += np.bincount(known.ids[first[0] : first[-1]], weights=times, minlength=size)
+    return total
+
+
 def trained_vectors(texts: T.Texts, rows: np.ndarray, labels: np.ndarray, bits: int = 18, size: int = 8, epochs: int = 6, rate: float = 1.0, least: int = 5) -> SubwordVectors:
     """Learn from pieces of text: word i belongs to piece rows[i], in order, and labels has 0 or 1 for each piece.
 
@@ -107,8 +117,7 @@ def trained_vectors(texts: T.Texts, rows: np.ndarray, labels: np.ndarray, bits:
         return model
     known = vocabulary(texts, bits)
     per_word = np.diff(known.first)[known.which]
-    seen = np.repeat(np.bincount(known.which, minlength=len(known.first) - 1), np.diff(known.first))
-    frequent = np.bincount(known.ids, weights=seen, minlength=1 << bits) >= least
+    frequent = _times_seen(known, 1 << bits) >= least
     first = np.searchsorted(rows, np.arange(len(labels) + 1))
     total = np.maximum(sums(per_word, first), 1)
     steepness = np.full(1 << bits, 10 * np.mean(0.5 / total) ** 2)

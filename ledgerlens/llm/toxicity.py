@@ -108,8 +108,14 @@ def windows(known: Vocabulary, size: int, step: int) -> tuple[np.ndarray, np.nda
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame, away: F.Column) -> ToxicityModel:
-    """Learn the toxic label (1 toxic, 0 not) from documents that aren't held out."""
-    return trained_reader(labelled_sample(documents, labels, "toxic", away, SAMPLE_EACH, SAMPLE_BYTES))
+    """Learn the toxic label (1 toxic, 0 not) from documents that aren't held out.
+
+    Training takes many times the memory of its texts, so a task does it. The driver
+    would keep most of that memory for the rest of the session.
+    """
+    context = documents.sparkSession.sparkContext
+    sample = context.broadcast(labelled_sample(documents, labels, "toxic", away, SAMPLE_EACH, SAMPLE_BYTES))
+    return context.parallelize([0], 1).map(lambda _: trained_reader(sample.value)).first()
 
 
 def trained_reader(sample: Sample) -> ToxicityModel:
@@ -125,11 +131,11 @@ def trained_reader(sample: Sample) -> ToxicityModel:
     if not len(row):
         return ToxicityModel(np.zeros((1 << BITS, VECTOR_SIZE), np.float32), reader, 0.0)
     starts = np.arange(len(texts)) % 3 > 0
-    lengths = np.diff(texts.offsets)[starts]
-    first_texts = T.Texts(0, texts.data[T.gathered(texts.offsets[:-1][starts], lengths)], np.append(0, np.cumsum(lengths)))
+    lengths = np.diff(texts.offsets)
+    first_texts = T.Texts(0, texts.data[np.repeat(starts, lengths)], np.append(0, np.cumsum(lengths[starts])))
     first = trained_vectors(first_texts, T.words(first_texts).rows, sample.labels[starts], BITS, VECTOR_SIZE)
     inputs = SpelledWords(first.table, known)
-    vectors, toxic = inputs.vectors(np.arange(len(known.first) - 1)), sample.labels[row] == 1
+    vectors, toxic = inputs.vectors(np.arange(len(known.first) - 1), SCORED_WORDS), sample.labels[row] == 1
     tells = vectors @ np.tile(first.weights, 2)
     told = np.where(words >= 0, tells[words], -np.inf).max(axis=1)
     worst = np.full(len(texts), -np.inf)

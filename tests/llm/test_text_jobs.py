@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import tracemalloc
 from collections import Counter
@@ -308,6 +309,19 @@ def test_without_labels_scores_are_neutral(spark, docs, nothing):
         assert len(toxic) == count and all(0 <= r.score < toxicity.REJECT_FROM for r in toxic)
 
 
+def test_toxicity_is_learned_in_a_task(spark, monkeypatch):
+    """Training in the driver's process would leave its memory there for all later jobs."""
+    texts = spark.createDataFrame([(1, "made-up text"), (2, "another one")], "doc_id bigint, text string")
+    marks = spark.createDataFrame([(1, 0), (2, 1)], "doc_id bigint, toxic int")
+
+    def where_and_what(sample):
+        return os.getpid(), len(sample.texts)
+
+    monkeypatch.setattr(toxicity, "trained_reader", where_and_what)
+    process, count = toxicity.toxicity_model(texts, marks, F.lit(False))
+    assert process != os.getpid() and count == 2
+
+
 def memory_taken(batches) -> float:
     """Most megabytes of Python and numpy in use while the batches are made and dropped."""
     tracemalloc.start()
