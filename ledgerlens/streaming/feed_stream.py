@@ -30,8 +30,8 @@ from pyspark.sql.types import (
 )
 
 from ledgerlens.functions import instant, whole_days_between
-from ledgerlens.operators.history import SNAPSHOT, totals_per_snapshot
-from ledgerlens.operators.rfm import score_metrics
+from ledgerlens.operators.history import SNAPSHOT, running_totals
+from ledgerlens.operators.score_history import score_stretches, steps_of_stretches
 from ledgerlens.schemas import MONEY_SUM, SALE_RECORDS, SCORED_CUSTOMERS, TRANSACTION_FEED
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import feed
@@ -57,9 +57,15 @@ DAYS = _schema(
 )
 # Who bought on which day: distinct customers per day stay exact without reading the sales again.
 DAY_CUSTOMERS = _schema(("customer_id", StringType()), ("sale_date", DateType()))
-# Customers as scored after each delivered file; snapshot is the file's place in its batch, from 0.
-SCORES = StructType([StructField(SNAPSHOT, IntegerType()), *SCORED_CUSTOMERS.fields])
-
+# The delivered files of a batch that brought new sales; snapshot is the file's place in its batch, from 0.
+FILES = _schema((SNAPSHOT, IntegerType()), ("file_name", StringType()), ("loaded_at", TimestampNTZType()), ("analysis_date", TimestampNTZType()))
+# Scored customers, from the file ``since`` to the file ``until`` of the batch. Recency follows from the analysis date of a file.
+SCORES = StructType(
+    [
+        *_schema(("since", IntegerType()), ("until", IntegerType()), ("last_purchase", TimestampNTZType())).fields,
+        *[field for field in SCORED_CUSTOMERS.fields if field.name != "recency"],
+    ]
+)
 SEGMENT_SIZES = _schema((SNAPSHOT, IntegerType()), ("segment", StringType()), ("customers", LongType()))
 
 #: Totals that can be kept, by table name, and the others that some of them are made from.
@@ -189,25 +195,18 @@ class FeedBatches:
         self._merge(delta, "days", batch_id, previous)
 
     def _add_scores(self, added: DataFrame, files: DataFrame, count: int, batch_id: int, previous: int | None) -> None:
-        """Score all customers as they stood after each delivered file."""
+        """Score all customers after each delivered file, and write the rows that the file changes."""
+        self._write(files.coalesce(1), "files", batch_id)
         placed = added.join(files.select("loaded_at", "file_name", SNAPSHOT), ["loaded_at", "file_name"])
         changes = _customer_changes(placed, SNAPSHOT, "customer_id")
         before = stored_table(self.spark, self.work_dir, "customers", CUSTOMERS, previous).withColumn(SNAPSHOT, F.lit(-1))
-        metrics = (
-            totals_per_snapshot(changes.unionByName(before), 0, count - 1)
-            .join(files.select(SNAPSHOT, "analysis_date"), SNAPSHOT)
-            .withColumn("recency", whole_days_between("last_purchase", "analysis_date").cast("long"))
-            .select(SNAPSHOT, "customer_id", "recency", "frequency", "monetary")
-            .persist()
-        )
-        self._write(score_metrics(metrics, "keep", by=[SNAPSHOT]), "scores", batch_id)
-        metrics.unpersist()
+        totals = running_totals(changes.unionByName(before), 0, count - 1)
+        self._write(score_stretches(totals, files.select(SNAPSHOT, "analysis_date"), count), "scores", batch_id)
 
     def _add_segments(self, added: DataFrame, files: DataFrame, count: int, batch_id: int, previous: int | None) -> None:
         """Customers per segment after each delivered file, from the scores just written."""
         scores = stored_table(self.spark, self.work_dir, "scores", SCORES, batch_id)
-        sizes = scores.groupBy(SNAPSHOT, "segment").agg(F.count(F.lit(1)).alias("customers"))
-        self._write(sizes, "segments", batch_id)
+        self._write(steps_of_stretches(scores, ["segment"], count - 1, "customers"), "segments", batch_id)
 
     def _drop_old_versions(self, batch_id: int) -> None:
         """Remove the totals that this object wrote before the last two batches."""
@@ -272,10 +271,19 @@ def ingested_sales(spark: SparkSession, work_dir: str) -> DataFrame:
     return stored_table(spark, work_dir, "sales", SALES, None if last is None else range(last + 1)).select(*feed.INGESTED_COLUMNS)
 
 
+def scores_after_file(spark: SparkSession, work_dir: str, batch_id: int | None, snapshot: int) -> DataFrame:
+    """All customers as scored after one file of a batch; ``snapshot`` is the file's place in the batch, from 0."""
+    scores = stored_table(spark, work_dir, "scores", SCORES, batch_id).where(F.lit(snapshot).between(F.col("since"), F.col("until")))
+    file = stored_table(spark, work_dir, "files", FILES, batch_id).where(F.col(SNAPSHOT) == snapshot)
+    dated = scores.crossJoin(F.broadcast(file.select("analysis_date")))
+    return dated.withColumn("recency", whole_days_between("last_purchase", "analysis_date").cast("long")).select(*SCORED_CUSTOMERS.fieldNames())
+
+
 def current_totals(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
     """The latest totals of a table named in ``TOTALS``; of scores and segments, those after the last file."""
     last, files = _last_commit(spark, work_dir)
+    latest = (files or 0) - 1
+    if table == "scores":
+        return scores_after_file(spark, work_dir, last, latest)
     rows = stored_table(spark, work_dir, table, TOTALS[table], last)
-    if SNAPSHOT in rows.columns:
-        rows = rows.where(F.col(SNAPSHOT) == (files or 0) - 1).drop(SNAPSHOT)
-    return rows
+    return rows.where(F.col(SNAPSHOT) == latest).drop(SNAPSHOT) if SNAPSHOT in rows.columns else rows

@@ -71,5 +71,5 @@ def test_stream_in_parts_equals_the_batch_results(spark, sf001, scratch_dir):
     # Scores are kept for every delivered file, each as of that file.
     second = batch.select("loaded_at").distinct().orderBy("loaded_at").limit(2).agg(F.max("loaded_at")).first()[0]
     by_then = batch.where(F.col("loaded_at") <= F.lit(second.isoformat(sep=" ")).cast("timestamp_ntz"))
-    scores = spark.read.parquet(f"{work}/scores").where("batch_id = 0 AND snapshot = 1")
+    scores = feed_stream.scores_after_file(spark, work, 0, 1)
     _same_rows(scores, rfm.rfm_segmentation(by_then, on_duplicate_edges="keep"))
