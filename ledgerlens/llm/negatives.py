op13_hard_negative_mining: stop reading lists once few rows are left

Symptom: Hard negative mining took 1183 task seconds per GB of vectors, 919 of them Python CPU, though few vectors are anchors.
Evidence: Most of the time went into reading the sorted lists to their end, long after every vector in them had been met, and into one selection for each window after each step.
Fix: When no more vectors are unmet than the next step has places, they are scored at once. One sort of the scores in range now serves all windows.
Effect: at 0.6 GB of input CPU 247 -> 154 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 10183 -> 2053 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 224 -> 52 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 245 -> 154 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -4,7 +4,8 @@ Candidates lie in blocks that have one sorted list for each component. An anchor
 reads the lists together, from the end that suits the sign of its own component,
 and scores what it meets in whole numbers. What it hasn't met can't score above
 the sum at the places it has reached. Once that falls below the worst row still
-wanted, the rest of the block is left unread.
+wanted, the rest of the block is left unread. Once no more rows are unmet than the
+next step has places, they are scored at once, which costs less than reading on.
 """
 
 from __future__ import annotations
@@ -48,23 +49,24 @@ class SortedLists:
         used = np.flatnonzero(anchor) if anchor.any() else np.arange(len(anchor))
         up, down = used[anchor[used] < 0], used[anchor[used] >= 0]
         count, read, step = len(vectors), 0, FIRST_PLACES
-        seen, scores, least = np.zeros(count, dtype=bool), np.full(count, -np.inf), np.full(len(low), -np.inf)
-        while read < count:
-            after = min(read + step, count)
-            met = np.zeros(count, dtype=bool)
-            met[self.order[read:after, up]] = True
-            met[self.order[count - after : count - read, down]] = True
-            new = np.flatnonzero(met & ~seen & wanted)
-            seen |= met
+        unmet, scores, least = wanted.copy(), np.full(count, -np.inf), low
+        while unmet.any():
+            new, unread = unmet, -np.inf
+            if np.count_nonzero(unmet) > step:
+                after = min(read + step, count)
+                met = np.zeros(count, dtype=bool)
+                met[self.order[read:after, up]] = True
+                met[self.order[count - after : count - read, down]] = True
+                unread = vectors[self.order[after - 1, up], up] @ anchor[up] + vectors[self.order[count - after, down], down] @ anchor[down]
+                new, read, step = met & unmet, after, 2 * step
+            new = np.flatnonzero(new)
+            unmet[new] = False
             scores[new] = vectors[new] @ anchor
-            read, step = after, 2 * step
-            unread = vectors[self.order[read - 1, up], up] @ anchor[up] + vectors[self.order[count - read, down], down] @ anchor[down]
-            for i in range(len(low)):
-                inside = scores[(scores >= low[i]) & (scores <= high[i])]
-                least[i] = np.partition(inside, len(inside) - most)[len(inside) - most] if len(inside) >= most else low[i]
+            known = np.append(np.full(most, -np.inf), np.sort(scores[(scores >= low.min()) & (scores > -np.inf)]))
+            least = np.maximum(known[np.searchsorted(known, high, side="right") - most], low)
             if (unread < least).all():
                 break
-        window, row = np.nonzero((scores >= np.maximum(least, low)[:, None]) & (scores <= high[:, None]) & (scores > -np.inf))
+        window, row = np.nonzero((scores >= least[:, None]) & (scores <= high[:, None]) & (scores > -np.inf))
         return window, row, scores[row]
 
 

@@ -99,3 +99,13 @@ def test_lists_are_left_unread_once_nothing_higher_can_come():
     lists.vectors[lists.order[1000]] = np.nan
     window, row, score = lists.first(np.full(4, 1.0), np.ones(2000, dtype=bool), np.array([-np.inf]), np.array([np.inf]), 1)
     assert (window.tolist(), row.tolist(), score.tolist()) == ([0], [7], [200.0])
+
+
+def test_the_last_unmet_rows_are_scored_without_reading_on():
+    """All scores are wanted, so nothing can be left out; yet the middle of the lists, invalid here, isn't needed."""
+    vectors = np.random.default_rng(3).integers(-99, 100, (2000, 16))
+    rows = pa.record_batch({"vec_id": np.arange(2000), "label": np.zeros(2000, dtype=np.int64), "vector": pa.array(vectors.astype(float).tolist())})
+    lists = negatives.SortedLists(rows)
+    lists.order[500:1500] = len(vectors)
+    _, row, score = lists.first(vectors[0].astype(float), np.ones(2000, dtype=bool), np.array([-np.inf]), np.array([np.inf]), 2000)
+    assert row.tolist() == list(range(2000)) and score.tolist() == (vectors @ vectors[0]).tolist()
