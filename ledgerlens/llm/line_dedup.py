@@ -5,8 +5,11 @@ cuckoo filter per shard with the lines that have reached the limit. Adding
 documents raises counts and removing them lowers counts; lines that cross the
 limit enter or leave the filters, so a removal undoes an addition.
 
-Documents look their lines up in the filters first. Only lines that may be
-repeated are then joined with the exact table, which settles them.
+Documents look their lines up in the filters. The exact table tells which of the
+lines that it holds the filters take for repeated ones by mistake. These are so
+few that documents in the index get them along with the filters and are settled
+where they are read. Otherwise the lines that may be repeated are joined with the
+exact table, and the texts with what it says.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,8 @@ MIN_DOCUMENTS = 10
 #: A shard that runs full sends all its lines to the exact table.
 SHARDS = 64
 BUCKETS = 1 << 15
+#: Up to so many mistakes of the filters go to every task; they take 8 MB.
+MOST_MISTAKES = 1 << 20
 
 
 def line_keys(texts: T.Texts) -> tuple[T.Spans, np.ndarray, np.ndarray]:
@@ -130,19 +136,48 @@ def changed_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield T.batch(schema, np.array([shard]), pa.array([current.to_bytes()]))
 
 
-def repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
+def sent_filters(index: LineIndex) -> Broadcast:
+    """The filters as bytes by shard, for every task."""
+    return index.filters.sparkSession.sparkContext.broadcast({row.shard: row.filter for row in index.filters.collect()})
+
+
+def opened(filters: Broadcast) -> dict[int, CuckooFilter]:
+    return {shard: CuckooFilter(BUCKETS, bytes(table)) for shard, table in filters.value.items()}
+
+
+def in_filters(shards: dict[int, CuckooFilter], keys: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Places, in order, of the keys that the filters hold; only those marked in ``some`` are looked up."""
+    shard = (keys.view(np.int64) >> 20) % SHARDS
+    at = [mine[f.contains(keys[mine])] for x, f in shards.items() if len(mine := np.flatnonzero(some & (shard == x)))]
+    return np.sort(np.concatenate(at)) if at else np.zeros(0, dtype=np.int64)
+
+
+def mistakes(index: LineIndex, filters: Broadcast) -> np.ndarray | None:
+    """Sorted keys of the lines below the limit that the filters hold, or None if they are too many to send to every task."""
+    if b"" in filters.value.values():
+        return None
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = opened(filters)
+        for rows in batches:
+            keys = np.asarray(rows.column(0)).view(np.uint64)
+            yield T.batch(T.arrow_schema("key bigint"), keys[in_filters(shards, keys, np.ones(len(keys), dtype=bool))])
+
+    below = index.counts.where(F.col("n_docs") < index.min_documents).select("key")
+    found = below.mapInArrow(held, "key bigint").limit(MOST_MISTAKES + 1).toArrow().column(0).to_numpy()
+    return np.sort(found.view(np.uint64)) if len(found) <= MOST_MISTAKES else None
+
+
+def repeated_lines(documents: DataFrame, index: LineIndex, filters: Broadcast | None = None) -> DataFrame:
     """row_key and the numbers, from 0, of its lines that the index holds as repeated."""
-    spark = documents.sparkSession
-    filters = spark.sparkContext.broadcast({row.shard: row.filter for row in index.filters.collect()})
+    filters = filters or sent_filters(index)
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = {shard: CuckooFilter(BUCKETS, bytes(table)) for shard, table in filters.value.items()}
+        shards = opened(filters)
         for rows in batches:
             for texts in T.grouped_texts(rows.column(1)):
                 lines, keys, some = line_keys(texts)
-                shard = (keys.view(np.int64) >> 20) % SHARDS
-                at = [mine[f.contains(keys[mine])] for x, f in shards.items() if len(mine := np.flatnonzero(some & (shard == x)))]
-                at = np.sort(np.concatenate(at)) if at else np.zeros(0, dtype=np.int64)
+                at = in_filters(shards, keys, some)
                 row = lines.rows[at]
                 yield T.batch(schema, rows.column(0).take(pa.array(texts.first_row + row)), keys[at], at - lines.first[row])
 
@@ -169,12 +204,36 @@ def cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def without_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
-    """Packed documents with their repeated lines cut out, n_lines and n_dropped."""
+def without_lines(documents: DataFrame, index: LineIndex, added: bool = False) -> DataFrame:
+    """Packed documents with their repeated lines cut out, n_lines and n_dropped.
 
-    marked = with_marks(documents, repeated_lines(documents, index)).select("row_key", "text", "rest", "lines")
+    ``added`` says that the index holds these documents. Then their texts need no
+    shuffle, unless the filters are full or make more than MOST_MISTAKES mistakes.
+    """
+    filters = sent_filters(index)
+    wrong = mistakes(index, filters) if added else None
     rest = documents.schema["rest"].dataType.simpleString()
-    return marked.mapInArrow(cut_lines, f"row_key bigint, text string, rest {rest}, n_lines bigint, n_dropped bigint")
+    declared = f"row_key bigint, text string, rest {rest}, n_lines bigint, n_dropped bigint"
+    if wrong is None:
+        marked = with_marks(documents, repeated_lines(documents, index, filters)).select("row_key", "text", "rest", "lines")
+        return marked.mapInArrow(cut_lines, declared)
+    wrong = documents.sparkSession.sparkContext.broadcast(wrong)
+
+    def repeated_numbers(texts: T.Texts, shards: dict[int, CuckooFilter]) -> pa.ListArray:
+        lines, keys, some = line_keys(texts)
+        at = in_filters(shards, keys, some)
+        at = at[np.searchsorted(wrong.value, keys[at], "left") == np.searchsorted(wrong.value, keys[at], "right")]
+        row = lines.rows[at]
+        return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32), (at - lines.first[row]).astype(np.int32))
+
+    def marked_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = opened(filters)
+        for rows in batches:
+            for texts in T.grouped_texts(rows.column(1)):
+                marked = rows.slice(texts.first_row, len(texts)).append_column("lines", repeated_numbers(texts, shards))
+                yield from cut_lines(iter([marked]))
+
+    return documents.select("row_key", "text", "rest").mapInArrow(marked_and_cut, declared)
 
 
 def drop_shared_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -186,13 +245,13 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS)
     All other columns are returned as they are.
     """
     index = LineIndex.empty(documents.sparkSession, min_documents).add(documents)
-    return unpacked(without_lines(packed(documents), index), documents)
+    return unpacked(without_lines(packed(documents), index, added=True), documents)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document after lines held by ten documents or more are dropped."""
     documents = read_documents(spark, data_dir).select("doc_id", "text")
     index = LineIndex.empty(spark).add(documents)
-    return without_lines(packed(documents), index).select(
+    return without_lines(packed(documents), index, added=True).select(
         "rest.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )

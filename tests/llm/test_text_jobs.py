@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import byte_dedup, compression, decontamination, jaccard, line_dedup, packing, passage_dedup, quality, token_counts, toxicity
 from ledgerlens.llm import text as T
 from ledgerlens.llm.cuckoo import CuckooFilter
+from ledgerlens.llm.documents import packed, unpacked
 from ledgerlens.llm.recurrent import AttentiveReader
 from ledgerlens.llm.subwords import vocabulary
 from ledgerlens.llm.suffixes import suffix_array
@@ -63,6 +64,34 @@ def test_line_dedup_drops_lines_of_many_documents(docs, rows, nothing):
     assert line_dedup.drop_shared_lines(nothing).count() == 0
 
 
+def test_lines_are_dropped_where_documents_are_read(spark, rows):
+    """Neither texts nor marks are shuffled."""
+    plan = line_dedup.drop_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("most", [1 << 20, 0])
+def test_lines_that_the_filters_take_for_repeated_ones_stay(spark, monkeypatch, docs, most):
+    """The filters hold all lines of two documents, but the limit is ten."""
+    monkeypatch.setattr(line_dedup, "MOST_MISTAKES", most)
+    index = line_dedup.LineIndex.empty(spark, 2).add(docs)
+    index = line_dedup.LineIndex(index.counts, index.filters, 10)
+    wrong = line_dedup.mistakes(index, line_dedup.sent_filters(index))
+    assert wrong is None if most == 0 else len(wrong) > 0
+    got = unpacked(line_dedup.without_lines(packed(docs), index, added=True), docs)
+    assert Counter(got.collect()) == Counter(line_dedup.drop_shared_lines(docs).collect())
+
+
+def test_documents_outside_the_index_lose_only_its_repeated_lines(spark, docs):
+    """A filter that runs full holds every line, also those that the index has never met."""
+    index = line_dedup.LineIndex.empty(spark).add(docs)
+    full = spark.createDataFrame([(shard, b"") for shard in range(line_dedup.SHARDS)], "shard int, filter binary")
+    other = spark.createDataFrame([(1, "new\nSHARED line\n"), (2, None), (None, "new")], "doc_id bigint, text string")
+    for filters in (index.filters, full):
+        got = line_dedup.without_lines(packed(other), line_dedup.LineIndex(index.counts, filters, 10))
+        assert {(r.rest.doc_id, r.text, r.n_lines, r.n_dropped) for r in got.collect()} == {(1, "new\n", 3, 1), (2, None, 1, 0), (None, "new", 1, 0)}
+
+
 def test_removing_documents_undoes_adding_them(spark, docs):
     some = docs.where("doc_id < 35")
     before = line_dedup.LineIndex.empty(spark, 3).add(some)
@@ -78,6 +107,10 @@ def test_cuckoo_filter_finds_all_keys_and_forgets_removed_ones():
     assert not table.full and table.contains(keys).all()
     table.discard(keys[:1500])
     assert table.contains(keys[1500:]).all() and table.contains(keys[:1500]).mean() < 0.01
+    saved = table.to_bytes()
+    again = CuckooFilter(1024, saved)
+    again.add(keys[:1500])
+    assert again.contains(keys).all() and CuckooFilter(1024, saved).to_bytes() == table.to_bytes() == saved
 
 
 def test_passage_dedup_keeps_the_earliest(docs, rows, nothing):
